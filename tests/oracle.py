@@ -1,0 +1,80 @@
+"""Compare a Spark DataFrame with DuckDB SQL over the same Parquet tables, as multisets of rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = (
+    "allocations",
+    "allocation_backup",
+    "loan_accounts",
+    "voice_calls",
+    "whatsapp_sends",
+    "blaster_calls",
+    "attempt_responses",
+    "chat_messages",
+    "loan_payments",
+    "disposition_ranks",
+    "disposition_aliases",
+)
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, bool):
+        return bool(v)
+    if isinstance(v, int):
+        return int(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return v
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in columns]
+    return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
+
+
+def diff(df, con, sql: str, limit: int = 5) -> str | None:
+    """None when equal as multisets, else a short description of the difference."""
+    cols = df.columns
+    a = Counter(spark_rows(df))
+    b = Counter(duck_rows(con, sql, cols))
+    if a == b:
+        return None
+    only_spark = list((a - b).elements())[:limit]
+    only_sql = list((b - a).elements())[:limit]
+    return (
+        f"spark rows {sum(a.values())}, sql rows {sum(b.values())}; columns {cols}\n"
+        f"  only in spark: {only_spark}\n  only in sql: {only_sql}"
+    )
