@@ -43,22 +43,18 @@ FUTURE_PAY_CODES = ("futurepay", "ready_to_pay", "willing_to_pay")
 
 @dataclass(frozen=True)
 class TextView:
-    """Normalised forms of one outcome text."""
+    """Normalised forms of one outcome text.
+
+    Built by ``prepare_view``, each form is a column computed once per row,
+    so the many arms of a cascade compare plain column references instead of
+    repeating the normalisation in every arm.
+    """
 
     trimmed: Column  # edge white space removed, null as ''
     duration: Column  # effective call duration (0 as 1, null as 0)
-
-    @property
-    def upper(self) -> Column:
-        return F.upper(self.trimmed)
-
-    @property
-    def lower(self) -> Column:
-        return F.lower(self.trimmed)
-
-    @property
-    def compact(self) -> Column:
-        return carrier_key(self.trimmed)
+    upper: Column = None
+    lower: Column = None
+    compact: Column = None
 
     def has(self, *words: str) -> Column:
         up = self.upper
@@ -337,8 +333,25 @@ def whatsapp_label(v: TextView, raw: Column, paid_f: Column, denied_f: Column, p
     return cascade(arms, _lit("No Answer"))
 
 
-def text_view(text: Column, duration: Column) -> TextView:
-    return TextView(F.coalesce(strip_edges(text), F.lit("")), duration)
+def prepare_view(df: DataFrame, name: str, text: Column, duration: Column) -> tuple[DataFrame, TextView]:
+    """Add the normalised forms of ``text`` as columns ``_{name}_*`` and return a view over them."""
+    p = f"_{name}_"
+    df = df.withColumn(f"{p}t", F.coalesce(strip_edges(text), F.lit("")))
+    df = df.withColumns(
+        {
+            f"{p}u": F.upper(F.col(f"{p}t")),
+            f"{p}l": F.lower(F.col(f"{p}t")),
+            f"{p}c": carrier_key(F.col(f"{p}t")),
+            f"{p}d": duration,
+        }
+    )
+    view = TextView(F.col(f"{p}t"), F.col(f"{p}d"), F.col(f"{p}u"), F.col(f"{p}l"), F.col(f"{p}c"))
+    return df, view
+
+
+def drop_views(df: DataFrame, *names: str) -> DataFrame:
+    prefixes = tuple(f"_{n}_" for n in names)
+    return df.drop(*[c for c in df.columns if c.startswith(prefixes)])
 
 
 def classify_voice(df: DataFrame, rules, brief_seconds: int) -> DataFrame:
@@ -347,22 +360,24 @@ def classify_voice(df: DataFrame, rules, brief_seconds: int) -> DataFrame:
     from duesight.functions.text import effective_duration
 
     dur = effective_duration(F.col("duration"))
-    conn_text = F.coalesce(strip_edges(F.col("text")), strip_edges(F.col("deposition")), F.lit(""))
-    v_conn = TextView(conn_text, dur)
-    v_nc = text_view(F.col("text"), dur)
+    conn_text = F.coalesce(strip_edges(F.col("text")), strip_edges(F.col("deposition")))
+    df, v_conn = prepare_view(df, "vc", conn_text, dur)
+    df, v_nc = prepare_view(df, "vn", F.col("text"), dur)
     raw = F.when(F.col("connected"), voice_connected_label(v_conn, brief_seconds)).otherwise(voice_not_connected_label(v_nc))
-    return rules.resolve(df.withColumn("_dispo_raw", raw), F.col("_dispo_raw"), F.col("connected"), out="dispo_").drop("_dispo_raw")
+    df = drop_views(df.withColumn("_dispo_raw", raw), "vc", "vn")
+    return rules.resolve(df, F.col("_dispo_raw"), F.col("connected"), out="dispo_").drop("_dispo_raw")
 
 
 def classify_blaster(df: DataFrame, rules, brief_seconds: int) -> DataFrame:
     """Label Blaster calls; a ``PTP - ...`` label shows as PTP but keeps its own rank."""
     from duesight.functions.text import clean_label, effective_duration
 
-    v = text_view(F.col("text"), effective_duration(F.col("duration")))
+    df, v = prepare_view(df, "bl", F.col("text"), effective_duration(F.col("duration")))
     raw = F.when(F.col("connected"), blaster_connected_label(v, brief_seconds)).otherwise(
         blaster_not_connected_label(v, F.col("text").isNull())
     )
-    df = rules.resolve(df.withColumn("_dispo_raw", raw), F.col("_dispo_raw"), F.col("connected"), out="dispo_")
+    df = drop_views(df.withColumn("_dispo_raw", raw), "bl")
+    df = rules.resolve(df, F.col("_dispo_raw"), F.col("connected"), out="dispo_")
     cleaned = clean_label(F.col("_dispo_raw"))
     ptp_variant = cleaned.startswith("PTP - ") & (cleaned != "PTP - WhatsApp")
     return df.withColumn("dispo_label", F.when(ptp_variant, F.lit("PTP")).otherwise(F.col("dispo_label"))).drop("_dispo_raw")
@@ -378,10 +393,10 @@ def classify_whatsapp(df: DataFrame, rules, paid_f: Column, denied_f: Column, pt
     """
     from duesight.functions.text import clean_label, label_key
 
-    v = text_view(F.col("text"), F.lit(0))
+    df, v = prepare_view(df, "wt", F.col("text"), F.lit(0))
     raw = whatsapp_label(v, F.col("text"), paid_f, denied_f, ptp_f, responded)
     p = "_wa_"
-    df = df.withColumn(f"{p}raw", raw).withColumn(f"{p}cleaned", clean_label(F.col(f"{p}raw")))
+    df = drop_views(df.withColumn(f"{p}raw", raw), "wt").withColumn(f"{p}cleaned", clean_label(F.col(f"{p}raw")))
     df = rules.with_alias(df, label_key(F.col(f"{p}cleaned")), p)
     ranking = F.coalesce(F.col(f"{p}alias_rank"), F.col(f"{p}cleaned"))
     df = df.withColumn(f"{p}ranking", ranking)
@@ -413,3 +428,146 @@ def classify_whatsapp(df: DataFrame, rules, paid_f: Column, denied_f: Column, pt
     )
     df = df.withColumns({"dispo_label": label, "dispo_rank_val": rank, "dispo_category": category, "dispo_is_ptp_source": F.lit(0)})
     return df.drop(*[c for c in df.columns if c.startswith(p)])
+
+
+def with_cascade_labels(attempts: DataFrame, rules, brief_seconds: int) -> DataFrame:
+    """Attach ``dispo_label``, ``dispo_rank_val``, ``dispo_category`` and ``dispo_is_ptp_source``
+    from each channel's cascade. WhatsApp messages are labelled from their text
+    alone here (reply flags are not part of the period classification)."""
+    from duesight.operators.attempts import BLASTER, VOICE, WHATSAPP
+
+    no = F.lit(False)
+    voice = classify_voice(attempts.where(F.col("channel") == VOICE), rules, brief_seconds)
+    blaster = classify_blaster(attempts.where(F.col("channel") == BLASTER), rules, brief_seconds)
+    wa = classify_whatsapp(attempts.where(F.col("channel") == WHATSAPP), rules, no, no, no, no)
+    return voice.unionByName(wa).unionByName(blaster)
+
+
+def latest_call_code(v: TextView, raw_text: Column, raw_duration: Column, connected: Column, has_promise_time: Column,
+                     brief_seconds: int, category: bool) -> Column:
+    """Code (or, with ``category``, category) shown for a loan's newest voice call.
+
+    Connected calls follow the connected voice cascade without the no-comm,
+    noisy and too-short arms; settlement talk is discounted on the recorded
+    duration; a promise becomes "PTP - Date" when the call's replies carry a
+    promise time. Other calls show their carrier label or their own text.
+    """
+    ptp_label = F.when(has_promise_time, F.lit("PTP - Date")).otherwise(F.lit("PTP"))
+    if category:
+        tok = token(v)
+        sett = settle(v, codes=True)
+    else:
+        tok = [(v.has("TOKEN_AMOUNT") & v.promise, _lit("PTP - Token Amount"))]
+        sett = [(v.has("SETTLEMENT") & (v.promise | v.is_(*FUTURE_PAY_CODES)), _lit("PTP - Settlement"))]
+    ptp_arms = [(t, ptp_label) for t, _ in ptp(v, codes=True)]
+    arms = (
+        [(v.blank, _lit("No Response"))]
+        + paid(v)
+        + refuse(v)
+        + disputes(v)
+        + follow(v)
+        + callback(v)
+        + exact(v)
+        + tok
+        + sett
+        + [(v.has("SETTLEMENT") & (raw_duration < brief_seconds), _lit("Other"))]
+        + ptp_arms
+        + wrong(v, codes=True)
+        + unaware(v)
+        + health(v)
+        + officer(v)
+        + other(v)
+        + neutral(v)
+    )
+    connected_code = cascade(arms, echo(v))
+    raw_key = carrier_key(raw_text)
+    not_connected = F.when(raw_key.isin(*CARRIER_LABELS), carrier_label(raw_key)).otherwise(echo(v))
+    from duesight.functions.text import clean_label
+
+    return clean_label(F.when(connected, connected_code).otherwise(not_connected))
+
+
+def latest_blaster_code(v: TextView, raw_text: Column, raw_duration: Column, connected: Column) -> Column:
+    """Code of a loan's newest Blaster call: discounted settlement talk, else its text."""
+    from duesight.functions.text import clean_label
+
+    brief = v.has("SETTLEMENT") & ~v.promise & (raw_duration < 60)
+    conn = cascade([(brief, _lit("Other")), (~v.blank, v.trimmed)], _lit("No Response"))
+    key = carrier_key(raw_text)
+    not_conn = cascade([(key.isin(*CARRIER_LABELS), carrier_label(key)), (~v.blank, v.trimmed)], _lit("No Communication"))
+    return clean_label(F.when(connected, conn).otherwise(not_conn))
+
+
+# Blaster codes shown in the report under the display vocabulary (exact spellings).
+BLASTER_DISPLAY = {
+    "PTP": "Follow-up Required",
+    "Pending": "Follow-up Required",
+    "Promise to Pay": "Follow-up Required",
+    "PTP (Promise to Pay)": "Follow-up Required",
+    "PTP - Token Amount": "Follow-up Required",
+    "PTP - Settlement": "Follow-up Required",
+    "PTP (Promise to Pay) - Settlement": "Follow-up Required",
+    "Call Back": "Follow-up Required",
+    "Refused to pay": "Denied",
+    "Refused to Pay": "Denied",
+    "Dispute": "Payment Dispute",
+    "Answered": "No Response",
+    "ANSWERED": "No Response",
+    "Blaster Completed": "No Response",
+    "Hang Up / No Response": "Hang Up",
+    "Unaware / Communication Issue": "Communication Issue",
+    "No Communication": "No Answer",
+}
+
+
+def blaster_display(code: Column, has_call: Column, connected: Column) -> Column:
+    """Report vocabulary for a Blaster code; blank codes show by call state."""
+    mapping = F.create_map(*[F.lit(x) for kv in BLASTER_DISPLAY.items() for x in kv])
+    mapped = F.coalesce(F.element_at(mapping, code), code)
+    blank = code.isNull() | (strip_edges(code) == "")
+    return (
+        F.when(~blank, mapped)
+        .when(~has_call, F.lit(""))
+        .when(connected, F.lit("No Response"))
+        .otherwise(F.lit("No Answer"))
+    )
+
+
+def lookback_voice_label(v: TextView, connected: Column, long_call: Column, paid_f: Column, denied_f: Column, ptp_f: Column,
+                         brief_seconds: int) -> Column:
+    """Previous-month voice cascade: replies first (on calls long enough), then the text."""
+    arms = (
+        [
+            (long_call & paid_f, _lit("Already Paid")),
+            (long_call & denied_f, _lit("Refused to pay")),
+            (long_call & ptp_f, _lit("PTP")),
+            (connected & v.blank, _lit("No Response")),
+        ]
+        + paid(v)
+        + refuse(v)
+        + disputes(v)
+        + [(v.is_("follow_up_required"), _lit("Follow-up Required"))]
+        + callback(v)
+        + exact(v)
+        + token(v)
+        + settle(v, codes=True)
+        + brief(v, brief_seconds)
+        + ptp(v, codes=True)
+        + [(v.has("WRONG"), _lit("Wrong Contact"))]
+        + unaware(v)
+        + health(v)
+        + officer(v)
+        + other(v)
+        + noisy(v)
+        + short(v)
+        + neutral(v)
+        + [(~v.blank, v.trimmed)]
+    )
+    return cascade(arms, _lit("No Communication"))
+
+
+def lookback_whatsapp_label(paid_f: Column, denied_f: Column, ptp_f: Column) -> Column:
+    return cascade(
+        [(paid_f, _lit("Already Paid")), (denied_f, _lit("Refused to pay")), (ptp_f, _lit("PTP - WhatsApp"))],
+        _lit("No Answer"),
+    )

@@ -24,10 +24,12 @@ class ReportContext:
     the sources. A lost executor's blocks are recomputed from lineage.
     """
 
-    def __init__(self, sources, request: ReportRequest, persist: bool = False):
+    def __init__(self, sources, request: ReportRequest, persist: bool = False, cascade: bool = False):
         self.sources = sources
         self.request = request
         self.persist = persist
+        # With ``cascade``, attempts also carry the keyword-cascade labels (``dispo_*``) the report shows.
+        self.cascade = cascade
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -58,6 +60,10 @@ class ReportContext:
         """Period attempts of any loan with lookup-only labels, including voice calls
         without a call id (``logged`` false), which only the voice summary counts."""
         labelled = at.with_stand_in_labels(at.period_attempts(self.sources, self.request, with_unlogged=True), self.rules)
+        if self.cascade:
+            from duesight.operators.classify import with_cascade_labels
+
+            labelled = with_cascade_labels(labelled, self.rules, self.request.brief_settlement_seconds)
         return self._keep(labelled)
 
     @cached_property

@@ -349,3 +349,118 @@ def duplicate_queue_ids(spark, root, request=None) -> DataFrame:
 def report_column_widths(spark, root, request=None) -> DataFrame:
     """Export column widths, sized over the allocation table."""
     return qa.column_widths(spark.read.parquet(f"{root.rstrip('/')}/allocations.parquet"))
+
+
+# The report ----------------------------------------------------------------------
+
+
+def _report_ctx(spark, root, request, persist: bool = False) -> ReportContext:
+    from duesight.operators.report import report_context
+
+    return report_context(Sources.from_parquet(spark, root), request or JUNE_2026, persist=persist)
+
+
+def voice_dispositions(spark, root, request=None) -> DataFrame:
+    """Every eligible period voice call on a cohort loan with its cascade label, rank and category."""
+    from duesight.operators.report import channel_dispositions
+
+    return channel_dispositions(_report_ctx(spark, root, request), VOICE)
+
+
+def whatsapp_dispositions(spark, root, request=None) -> DataFrame:
+    from duesight.operators.report import channel_dispositions
+
+    return channel_dispositions(_report_ctx(spark, root, request), WHATSAPP)
+
+
+def blaster_dispositions(spark, root, request=None) -> DataFrame:
+    from duesight.operators.attempts import BLASTER
+    from duesight.operators.report import channel_dispositions
+
+    return channel_dispositions(_report_ctx(spark, root, request), BLASTER)
+
+
+def latest_call(spark, root, request=None) -> DataFrame:
+    from duesight.operators.report import latest_call as _latest_call
+
+    return _latest_call(_report_ctx(spark, root, request))
+
+
+def latest_blaster(spark, root, request=None) -> DataFrame:
+    from duesight.operators.report import latest_blaster as _latest_blaster
+
+    return _latest_blaster(_report_ctx(spark, root, request))
+
+
+def latest_whatsapp(spark, root, request=None) -> DataFrame:
+    from duesight.operators.report import latest_whatsapp as _latest_whatsapp
+
+    return _latest_whatsapp(_report_ctx(spark, root, request))
+
+
+def lookback_best_disposition(spark, root, request=None) -> DataFrame:
+    from duesight.operators.report import lookback_best_disposition as _lookback_best
+
+    return _lookback_best(_report_ctx(spark, root, request))
+
+
+def channel_status(spark, root, request=None) -> DataFrame:
+    from duesight.operators.report import channel_status as _channel_status
+
+    return _channel_status(_report_ctx(spark, root, request, persist=True))
+
+
+def account_master(spark, root, request=None) -> DataFrame:
+    from duesight.operators.report import account_master as _account_master
+
+    return _account_master(_report_ctx(spark, root, request, persist=True))
+
+
+def collections_report(spark, root, request=None) -> DataFrame:
+    """The full period report, one row per reported account, sorted by account number.
+
+    The classified attempt table and the cohort are persisted for the run, so
+    the sources are scanned once for all report features.
+    """
+    from duesight.operators.report import final_report
+
+    ctx = _report_ctx(spark, root, request, persist=True)
+    return final_report(ctx).orderBy("Account Number")
+
+
+def report_export(spark, root, request=None, path: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write the finished report to a folder, keeping column order and types; an empty report is refused."""
+    from duesight.sources.sinks import write_report
+
+    req = request or JUNE_2026
+    report = collections_report(spark, root, req)
+    return write_report(report, path or run_dir(spark, f"collections_report_{req.start_date:%Y%m%d}_{req.end_date:%Y%m%d}"), fmt)
+
+
+def invariant_checks(spark, root, request=None) -> DataFrame:
+    """Row-count and key-uniqueness checks over the report stages; fails when any check fails."""
+    from duesight.operators.report import daily_call_timeline
+
+    ctx = _ctx(spark, root, request, persist=True)
+    cohort = ctx.cohort
+    reportable = reportable_accounts(cohort, ctx.request)
+    timeline = daily_call_timeline(_report_ctx(spark, root, request), reportable)
+    invalid = _invalid_mobiles(cohort, ctx.request)
+    n_cohort = qa.rows_of(cohort)
+    expected_timeline = n_cohort.select("n").unionByName(qa.rows_of(invalid).select((-F.col("n")).alias("n"))).agg(F.sum("n").alias("n"))
+    checks = [
+        qa.count_check("cohort_unique", n_cohort, cohort, "disbursement_id"),
+        qa.count_check("summary_rows", n_cohort, build_communication_summary(ctx)),
+        qa.count_check("timeline_rows", expected_timeline, timeline),
+        qa.unique_check("timeline_unique", timeline, "disbursement_id"),
+        qa.unique_check("best_disposition_unique", ft.best_disposition(ctx), "loan_mst_id"),
+        qa.unique_check("voice_summary_unique", ft.voice_summary(ctx), "loan_mst_id"),
+        qa.unique_check("whatsapp_summary_unique", ft.whatsapp_summary(ctx), "loan_mst_id"),
+        qa.unique_check("blaster_summary_unique", ft.blaster_summary(ctx), "loan_mst_id"),
+        qa.unique_check("connection_flags_unique", ft.connection_flags(ctx), "loan_mst_id"),
+        qa.unique_check("latest_connected_call_unique", ft.latest_connected_call(ctx), "loan_mst_id"),
+    ]
+    from functools import reduce
+
+    table = reduce(DataFrame.unionByName, checks)
+    return qa.enforce(table)

@@ -81,3 +81,29 @@ class VersionedTable:
     def commit(self, df: DataFrame, version: int) -> DataFrame:
         df.write.mode("overwrite").parquet(self.version_path(version))
         return self.spark.read.parquet(self.version_path(version))
+
+
+class EmptyReportError(ValueError):
+    """Raised instead of writing a report with no rows."""
+
+
+def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write a finished report to ``path`` as Parquet, CSV (with header) or JSON.
+
+    Column order and types are kept (dates as ``yyyy-MM-dd`` in text
+    formats); a report without rows is refused rather than written.
+    """
+    if not report.take(1):
+        raise EmptyReportError("the report has no rows; nothing was written")
+    writer = report.write.mode("overwrite").format(fmt)
+    if fmt in ("csv", "json"):
+        writer = writer.option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(path)
+    reader = report.sparkSession.read.format(fmt)
+    if fmt == "parquet":
+        return reader.load(path)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("dateFormat", "yyyy-MM-dd")
+    return reader.schema(report.schema).load(path)
