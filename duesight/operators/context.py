@@ -24,15 +24,24 @@ class ReportContext:
     the sources. A lost executor's blocks are recomputed from lineage.
     """
 
-    def __init__(self, sources, request: ReportRequest, persist: bool = False, cascade: bool = False):
+    def __init__(self, sources, request: ReportRequest, persist: bool = False, cascade: bool = False,
+                 materialize: bool = False):
         self.sources = sources
         self.request = request
         self.persist = persist
+        # With ``materialize``, shared inputs are written once as Parquet tables in the cluster's
+        # shared folder and read back: lineage is cut, every feature plans from a small scan,
+        # and a lost executor re-reads the table instead of recomputing the classification.
+        self.materialize = materialize
         # With ``cascade``, attempts also carry the keyword-cascade labels (``dispo_*``) the report shows.
         self.cascade = cascade
         self._persisted: list[DataFrame] = []
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        if self.materialize:
+            from duesight.sources.sinks import run_dir, write_table
+
+            return write_table(df, run_dir(df.sparkSession, name))
         if self.persist:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._persisted.append(df)
@@ -49,7 +58,7 @@ class ReportContext:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return self._keep(account_cohort(self.sources, self.request))
+        return self._keep(account_cohort(self.sources, self.request), "cohort")
 
     @cached_property
     def cohort_loans(self) -> DataFrame:
@@ -64,7 +73,7 @@ class ReportContext:
             from duesight.operators.classify import with_cascade_labels
 
             labelled = with_cascade_labels(labelled, self.rules, self.request.brief_settlement_seconds)
-        return self._keep(labelled)
+        return self._keep(labelled, "classified_attempts")
 
     @cached_property
     def period_attempts(self) -> DataFrame:

@@ -10,7 +10,8 @@ from duesight.config import ReportRequest
 from duesight.functions.ordering import desc, first_by
 from duesight.operators.common import in_days
 
-ZERO = F.lit(0).cast("decimal(18,2)")
+def _zero():
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def period_payments(payments: DataFrame, request: ReportRequest) -> DataFrame:
@@ -27,7 +28,7 @@ def cohort_payments(payments: DataFrame, cohort: DataFrame, request: ReportReque
 def collection_totals(rows: DataFrame) -> DataFrame:
     """Total and latest payment per payment account (null account is one group), in one pass."""
     return rows.groupBy("disbursement_id").agg(
-        F.coalesce(F.sum("collected_amt"), ZERO).cast("decimal(18,2)").alias("total_collected_amt"),
+        F.coalesce(F.sum("collected_amt"), _zero()).cast("decimal(18,2)").alias("total_collected_amt"),
         first_by(
             [desc("collected_date", TimestampNTZType()), desc("collected_amt", DecimalType(18, 2), nulls_last=True)],
             d=F.col("collected_date"),
@@ -55,14 +56,14 @@ def collection_status(accounts: DataFrame, totals: DataFrame) -> DataFrame:
     joined = accounts.select("disbursement_id", "emi_amount").join(
         totals.select("disbursement_id", "total_collected_amt"), "disbursement_id", "left"
     )
-    total = F.coalesce(F.col("total_collected_amt"), ZERO)
-    emi = F.coalesce(F.col("emi_amount"), ZERO)
+    total = F.coalesce(F.col("total_collected_amt"), _zero())
+    emi = F.coalesce(F.col("emi_amount"), _zero())
     reached = total >= emi
     return joined.select(
         "disbursement_id",
         "total_collected_amt",
-        F.when(reached, total).otherwise(ZERO).cast("decimal(18,2)").alias("collection_ge_1_emi"),
-        F.when(reached, emi).otherwise(ZERO).cast("decimal(18,2)").alias("resolve_pos"),
+        F.when(reached, total).otherwise(_zero()).cast("decimal(18,2)").alias("collection_ge_1_emi"),
+        F.when(reached, emi).otherwise(_zero()).cast("decimal(18,2)").alias("resolve_pos"),
     )
 
 

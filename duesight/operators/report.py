@@ -27,8 +27,8 @@ from duesight.operators.messages import customer_messages, message_transcript, r
 DISPO = dict(label="dispo_label", rank="dispo_rank_val", category="dispo_category")
 
 
-def report_context(sources, request: ReportRequest, persist: bool = True) -> ReportContext:
-    return ReportContext(sources, request, persist=persist, cascade=True)
+def report_context(sources, request: ReportRequest, persist: bool = False, materialize: bool = False) -> ReportContext:
+    return ReportContext(sources, request, persist=persist, cascade=True, materialize=materialize)
 
 
 def channel_dispositions(ctx: ReportContext, channel: str) -> DataFrame:
@@ -473,7 +473,7 @@ def final_report(ctx: ReportContext, master: DataFrame | None = None) -> DataFra
 
 def collections_report(sources, request: ReportRequest, ctx: ReportContext | None = None) -> DataFrame:
     """The whole job: one report row per reported account for the period, sorted by account."""
-    ctx = ctx or report_context(sources, request)
+    ctx = ctx or report_context(sources, request, materialize=True)
     return final_report(ctx).orderBy("Account Number")
 
 

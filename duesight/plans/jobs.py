@@ -354,10 +354,10 @@ def report_column_widths(spark, root, request=None) -> DataFrame:
 # The report ----------------------------------------------------------------------
 
 
-def _report_ctx(spark, root, request, persist: bool = False) -> ReportContext:
+def _report_ctx(spark, root, request, materialize: bool = False) -> ReportContext:
     from duesight.operators.report import report_context
 
-    return report_context(Sources.from_parquet(spark, root), request or JUNE_2026, persist=persist)
+    return report_context(Sources.from_parquet(spark, root), request or JUNE_2026, materialize=materialize)
 
 
 def voice_dispositions(spark, root, request=None) -> DataFrame:
@@ -407,13 +407,13 @@ def lookback_best_disposition(spark, root, request=None) -> DataFrame:
 def channel_status(spark, root, request=None) -> DataFrame:
     from duesight.operators.report import channel_status as _channel_status
 
-    return _channel_status(_report_ctx(spark, root, request, persist=True))
+    return _channel_status(_report_ctx(spark, root, request, materialize=True))
 
 
 def account_master(spark, root, request=None) -> DataFrame:
     from duesight.operators.report import account_master as _account_master
 
-    return _account_master(_report_ctx(spark, root, request, persist=True))
+    return _account_master(_report_ctx(spark, root, request, materialize=True))
 
 
 def collections_report(spark, root, request=None) -> DataFrame:
@@ -424,7 +424,7 @@ def collections_report(spark, root, request=None) -> DataFrame:
     """
     from duesight.operators.report import final_report
 
-    ctx = _report_ctx(spark, root, request, persist=True)
+    ctx = _report_ctx(spark, root, request, materialize=True)
     return final_report(ctx).orderBy("Account Number")
 
 
@@ -441,7 +441,7 @@ def invariant_checks(spark, root, request=None) -> DataFrame:
     """Row-count and key-uniqueness checks over the report stages; fails when any check fails."""
     from duesight.operators.report import daily_call_timeline
 
-    ctx = _ctx(spark, root, request, persist=True)
+    ctx = ReportContext(Sources.from_parquet(spark, root), request or JUNE_2026, materialize=True)
     cohort = ctx.cohort
     reportable = reportable_accounts(cohort, ctx.request)
     timeline = daily_call_timeline(_report_ctx(spark, root, request), reportable)
@@ -464,3 +464,64 @@ def invariant_checks(spark, root, request=None) -> DataFrame:
 
     table = reduce(DataFrame.unionByName, checks)
     return qa.enforce(table)
+
+
+# Streaming ------------------------------------------------------------------------
+
+
+def stream_path(root: str, name: str) -> str:
+    """A glob naming exactly ``<name>.parquet`` under ``root``, so a single file or a folder of
+    files (new files appended over time) both stream."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def _stream_dirs(spark, name: str) -> tuple[str, str]:
+    base = run_dir(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def attempt_stream_counts(spark, root, request=None) -> DataFrame:
+    """Stream the three channel tables into per-loan daily attempt counts and return the final table."""
+    from duesight.streaming import jobs as sj
+
+    ctx = _ctx(spark, root, request)
+    table, ckpt = _stream_dirs(spark, "attempt_stream_counts")
+    paths = {n: stream_path(root, n) for n in ("voice_calls", "whatsapp_sends", "blaster_calls")}
+    sj.run_to_completion(sj.attempt_stream_counts(spark, paths, ctx.request, ctx.cohort, table, ckpt))
+    return sj.current(spark, table, sj.ATTEMPT_COUNTS_SCHEMA)
+
+
+def payment_upsert(spark, root, request=None) -> DataFrame:
+    """Stream payments into the per-account collection table and return its final state."""
+    from duesight.streaming import jobs as sj
+    from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
+
+    ctx = _ctx(spark, root, request)
+    table, ckpt = _stream_dirs(spark, "payment_upsert")
+    sj.run_to_completion(sj.payment_upsert(spark, stream_path(root, "loan_payments"), ctx.request, ctx.cohort, table, ckpt))
+    schema = StructType(
+        [
+            StructField("disbursement_id", StringType()),
+            StructField("total_collected", DecimalType(18, 2)),
+            StructField("last_collection_date", DateType()),
+            StructField("last_collected_amount", DecimalType(18, 2)),
+        ]
+    )
+    return sj.current(spark, table, schema)
+
+
+def response_stream_latest(spark, root, request=None) -> DataFrame:
+    """Stream replies into the per-loan latest-reply table and return its final state."""
+    from duesight.streaming import jobs as sj
+    from duesight.sources.schemas import ATTEMPT_RESPONSES
+    from pyspark.sql.types import StructType
+
+    ctx = _ctx(spark, root, request)
+    table, ckpt = _stream_dirs(spark, "response_stream_latest")
+    q = sj.response_stream_latest(
+        spark, stream_path(root, "attempt_responses"), ctx.request, ctx.cohort, ctx.voice, table, ckpt
+    )
+    sj.run_to_completion(q)
+    fields = {f.name: f for f in ATTEMPT_RESPONSES.fields}
+    schema = StructType([fields[c] for c in ("loan_mst_id", "response_id", "status", "promise_date_time", "response_date_time")])
+    return sj.current(spark, table, schema)

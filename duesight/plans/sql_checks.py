@@ -570,3 +570,23 @@ SELECT column_position, column_name, CAST(least(greatest(l + 3, 10), 50) AS INTE
     UNION ALL
     SELECT 12 AS column_position, 'inserted_date' AS column_name, greatest(13, COALESCE(max(length(strftime(inserted_date, '%Y-%m-%d %H:%M:%S'))), 0)) AS l FROM allocations
 )"""
+
+ATTEMPT_STREAM_COUNTS_SQL = f"""WITH {ATTEMPT_CTES}
+SELECT loan_mst_id, channel, attempt_date, count(*) AS attempts, count(*) FILTER (WHERE connected) AS connected_attempts,
+    COALESCE(sum(COALESCE(tries, 0)), 0)::BIGINT AS tries_total
+FROM attempts GROUP BY loan_mst_id, channel, attempt_date"""
+
+PAYMENT_UPSERT_SQL = f"""WITH {PAYMENT_CTES},
+tot AS (SELECT disbursement_id, COALESCE(sum(collected_amt), 0)::DECIMAL(18,2) AS total_collected FROM pays GROUP BY disbursement_id),
+lat AS (
+    SELECT disbursement_id, CAST(collected_date AS DATE) AS last_collection_date, collected_amt AS last_collected_amount FROM (
+        SELECT *, row_number() OVER (PARTITION BY disbursement_id ORDER BY collected_date DESC, collected_amt DESC NULLS LAST) AS rn
+        FROM pays) WHERE rn = 1
+)
+SELECT tot.disbursement_id, total_collected, last_collection_date, last_collected_amount
+FROM tot JOIN lat ON lat.disbursement_id IS NOT DISTINCT FROM tot.disbursement_id"""
+
+RESPONSE_STREAM_LATEST_SQL = f"""WITH {RESPONSE_CTES}
+SELECT loan_mst_id, response_id, status, promise_date_time, response_date_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY loan_mst_id ORDER BY response_date_time DESC, response_id DESC) AS rn
+    FROM period_resp) WHERE rn = 1"""
