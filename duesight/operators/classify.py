@@ -2,8 +2,10 @@
 
 A cascade is an ordered list of arms ``(test, label)``; the first arm whose
 test holds gives the label. Arms are built from named fragments over one
-normalised view of the text, so each channel's cascade reads as a list and
-compiles to a single ``CASE WHEN`` expression evaluated in generated code.
+normalised view of the text, so each channel's cascade reads as a list. The
+arms are SQL expressions over the view's columns, compiled into one
+``CASE WHEN`` per cascade with a single ``F.expr`` call: the rules stay data,
+the expression is built in one round trip, and it runs in generated code.
 Matching is plain substring on the upper-cased text, so ``OTHER`` also
 matches "mother".
 """
@@ -15,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duesight.functions.text import CARRIER_LABELS, carrier_key, carrier_label, respell_busy, strip_edges
+from duesight.functions.text import CARRIER_LABELS, carrier_key, clean_label, effective_duration, label_key, strip_edges
 
-Arm = tuple[Column, Column]
+Arm = tuple[str, str]
 
 # Words that signal a promise inside a longer outcome text.
 PROMISE_WORDS = ("PTP", "PROMISE", "PENDING")
@@ -41,184 +43,216 @@ EXACT_LABELS = (
 FUTURE_PAY_CODES = ("futurepay", "ready_to_pay", "willing_to_pay")
 
 
+def q(s: str) -> str:
+    """A SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def any_of(*tests: str) -> str:
+    return "(" + " OR ".join(tests) + ")"
+
+
+def all_of(*tests: str) -> str:
+    return "(" + " AND ".join(tests) + ")"
+
+
 @dataclass(frozen=True)
 class TextView:
-    """Normalised forms of one outcome text.
-
-    Built by ``prepare_view``, each form is a column computed once per row,
-    so the many arms of a cascade compare plain column references instead of
-    repeating the normalisation in every arm.
-    """
+    """Column names holding the normalised forms of one outcome text (see ``prepare_view``)."""
 
-    trimmed: Column  # edge white space removed, null as ''
-    duration: Column  # effective call duration (0 as 1, null as 0)
-    upper: Column = None
-    lower: Column = None
-    compact: Column = None
+    trimmed: str  # edge white space removed, null as ''
+    upper: str
+    lower: str
+    compact: str  # carrier key
+    duration: str  # effective call duration (0 as 1, null as 0)
 
-    def has(self, *words: str) -> Column:
-        up = self.upper
-        out = up.contains(words[0])
-        for w in words[1:]:
-            out = out | up.contains(w)
-        return out
+    def has(self, *words: str) -> str:
+        return any_of(*[f"contains({self.upper}, {q(w)})" for w in words])
 
-    def is_(self, *codes: str) -> Column:
-        return self.lower.isin(*[c.lower() for c in codes])
+    def is_(self, *codes: str) -> str:
+        return f"({self.lower} IN ({', '.join(q(c.lower()) for c in codes)}))"
 
     @property
-    def blank(self) -> Column:
-        return self.trimmed == ""
+    def blank(self) -> str:
+        return f"({self.trimmed} = '')"
 
     @property
-    def promise(self) -> Column:
+    def promise(self) -> str:
         return self.has(*PROMISE_WORDS)
 
 
-def _lit(s: str) -> Column:
-    return F.lit(s)
+def prepare_view(df: DataFrame, name: str, text: Column, duration: Column) -> tuple[DataFrame, TextView]:
+    """Add the normalised forms of ``text`` as columns ``_{name}_*`` and return a view over them."""
+    p = f"_{name}_"
+    df = df.withColumn(f"{p}t", F.coalesce(strip_edges(text), F.lit("")))
+    df = df.withColumns(
+        {
+            f"{p}u": F.upper(F.col(f"{p}t")),
+            f"{p}l": F.lower(F.col(f"{p}t")),
+            f"{p}c": carrier_key(F.col(f"{p}t")),
+            f"{p}d": duration,
+        }
+    )
+    return df, TextView(f"{p}t", f"{p}u", f"{p}l", f"{p}c", f"{p}d")
+
+
+def drop_views(df: DataFrame, *names: str) -> DataFrame:
+    prefixes = tuple(f"_{n}_" for n in names)
+    return df.drop(*[c for c in df.columns if c.startswith(prefixes)])
 
 
 # Fragments: each returns the arms it contributes, in order.
 def paid(v: TextView, codes: bool = True) -> list[Arm]:
-    test = v.has("ALREADY PAID") | (v.is_("already_paid") if codes else F.lit(False))
-    return [(test, _lit("Already Paid"))]
+    test = any_of(v.has("ALREADY PAID"), v.is_("already_paid")) if codes else v.has("ALREADY PAID")
+    return [(test, q("Already Paid"))]
 
 
 def refuse(v: TextView, codes: bool = True, not_ready_phrase: bool = False) -> list[Arm]:
-    test = v.has("DENIED", "DENIES", "DENIAL", "REFUSED")
+    tests = [v.has("DENIED", "DENIES", "DENIAL", "REFUSED")]
     if codes:
-        test = test | v.is_("not_ready_to_pay")
+        tests.append(v.is_("not_ready_to_pay"))
     if not_ready_phrase:
-        test = test | v.has("NOT READY TO PAY")
-    return [(test, _lit("Refused to pay"))]
+        tests.append(v.has("NOT READY TO PAY"))
+    return [(any_of(*tests), q("Refused to pay"))]
 
 
 def disputes(v: TextView, codes: bool = True) -> list[Arm]:
-    last = v.has("DISPUTE") | (v.is_("dispute_raised") if codes else F.lit(False))
+    last = any_of(v.has("DISPUTE"), v.is_("dispute_raised")) if codes else v.has("DISPUTE")
     return [
-        (v.has("CONFUSION"), _lit("Confusion")),
-        (v.has("PAYMENT DISPUTE"), _lit("Payment Dispute")),
-        (v.has("INSURANCE"), _lit("Insurance Dispute")),
-        (last, _lit("Dispute")),
+        (v.has("CONFUSION"), q("Confusion")),
+        (v.has("PAYMENT DISPUTE"), q("Payment Dispute")),
+        (v.has("INSURANCE"), q("Insurance Dispute")),
+        (last, q("Dispute")),
     ]
 
 
 def follow(v: TextView, codes: bool = True) -> list[Arm]:
-    test = v.has("FOLLOW_UP_REQUIRED") | (v.is_("follow_up_required") if codes else F.lit(False))
-    return [(test, _lit("Follow-up Required"))]
+    test = any_of(v.has("FOLLOW_UP_REQUIRED"), v.is_("follow_up_required")) if codes else v.has("FOLLOW_UP_REQUIRED")
+    return [(test, q("Follow-up Required"))]
 
 
 def callback(v: TextView) -> list[Arm]:
-    return [(v.is_("callback", "call back"), _lit("Call Back"))]
+    return [(v.is_("callback", "call back"), q("Call Back"))]
 
 
 def exact(v: TextView) -> list[Arm]:
-    return [(v.lower == x.lower(), _lit(x)) for x in EXACT_LABELS]
+    return [(f"({v.lower} = {q(x.lower())})", q(x)) for x in EXACT_LABELS]
 
 
 def token(v: TextView, label: str = "PTP - Token Amount") -> list[Arm]:
-    return [(v.has("TOKEN") & v.promise, _lit(label))]
+    return [(all_of(v.has("TOKEN"), v.promise), q(label))]
 
 
 def settle(v: TextView, codes: bool = False, label: str = "PTP (Promise to Pay) - Settlement") -> list[Arm]:
-    promise = v.promise | (v.is_(*FUTURE_PAY_CODES) if codes else F.lit(False))
-    return [(v.has("SETTLEMENT") & promise, _lit(label))]
+    promise = any_of(v.promise, v.is_(*FUTURE_PAY_CODES)) if codes else v.promise
+    return [(all_of(v.has("SETTLEMENT"), promise), q(label))]
 
 
 def brief(v: TextView, seconds: int) -> list[Arm]:
-    return [(v.has("SETTLEMENT") & (v.duration < seconds), _lit("Other"))]
+    return [(all_of(v.has("SETTLEMENT"), f"({v.duration} < {int(seconds)})"), q("Other"))]
 
 
 def ptp(v: TextView, codes: bool = False, label: str = "PTP") -> list[Arm]:
+    value = label if label.startswith("CASE") else q(label)
     arms: list[Arm] = []
     if codes:
-        arms.append((v.is_(*FUTURE_PAY_CODES) | v.has("WILL PAY AFTER SOMETIME"), _lit(label)))
+        arms.append((any_of(v.is_(*FUTURE_PAY_CODES), v.has("WILL PAY AFTER SOMETIME")), value))
     test = v.has("PENDING", "PTP", "PROMISE", "DUE DATE PAYMENT INTENDED", "NO EARLY PAYMENT", "CONFIRM")
     if codes:
-        test = test | v.is_("positive")
-    arms.append((test, _lit(label)))
+        test = any_of(test, v.is_("positive"))
+    arms.append((test, value))
     return arms
 
 
 def wrong(v: TextView, codes: bool = False) -> list[Arm]:
     arms: list[Arm] = []
     if codes:
-        arms.append((v.is_("wrongnumber", "wrong number"), _lit("Wrong Contact")))
-    arms.append((v.has("WRONG CONTACT", "WRONG NUMBER"), _lit("Wrong Contact")))
+        arms.append((v.is_("wrongnumber", "wrong number"), q("Wrong Contact")))
+    arms.append((v.has("WRONG CONTACT", "WRONG NUMBER"), q("Wrong Contact")))
     return arms
 
 
 def unaware(v: TextView) -> list[Arm]:
-    return [(v.has("UNAWARE", "COMMUNICATION ISSUE", "LANGUAGE"), _lit("Unaware / Communication Issue"))]
+    return [(v.has("UNAWARE", "COMMUNICATION ISSUE", "LANGUAGE"), q("Unaware / Communication Issue"))]
 
 
 def health(v: TextView) -> list[Arm]:
-    return [(v.has("FAMILY ISSUE", "HEALTH"), _lit("Health / Family Issue"))]
+    return [(v.has("FAMILY ISSUE", "HEALTH"), q("Health / Family Issue"))]
 
 
 def officer(v: TextView) -> list[Arm]:
-    return [(v.is_("collectionofficer missing", "collection officer missing"), _lit("Collection Officer Missing"))]
+    return [(v.is_("collectionofficer missing", "collection officer missing"), q("Collection Officer Missing"))]
 
 
 def other(v: TextView) -> list[Arm]:
-    return [(v.has("OTHER"), _lit("Other"))]
+    return [(v.has("OTHER"), q("Other"))]
 
 
 def noisy(v: TextView) -> list[Arm]:
-    return [(v.has("NOISY ENV"), _lit("Noisy Env"))]
+    return [(v.has("NOISY ENV"), q("Noisy Env"))]
 
 
 def short(v: TextView) -> list[Arm]:
-    return [(v.has("INSUFFICIENT CALL DURATION", "CALL TOO SHORT"), _lit("Call too short for categorization"))]
+    return [(v.has("INSUFFICIENT CALL DURATION", "CALL TOO SHORT"), q("Call too short for categorization"))]
 
 
 def neutral(v: TextView) -> list[Arm]:
-    return [(v.is_("neutral"), _lit("Neutral"))]
+    return [(v.is_("neutral"), q("Neutral"))]
 
 
 def hangup(v: TextView) -> list[Arm]:
-    return [(v.has("DISCONNECTED", "HANG UP", "HANGUP"), _lit("Hang Up / No Response"))]
+    return [(v.has("DISCONNECTED", "HANG UP", "HANGUP"), q("Hang Up / No Response"))]
+
+
+def carrier_case(key_sql: str) -> str:
+    """The standard label of a compacted carrier key (null for any other key)."""
+    whens = " ".join(f"WHEN {q(k)} THEN {q(v)}" for k, v in CARRIER_LABELS.items())
+    return f"CASE {key_sql} {whens} END"
 
 
 def carrier(v: TextView) -> list[Arm]:
-    key = v.compact
-    return [(key.isin(*CARRIER_LABELS), carrier_label(key))]
+    keys = ", ".join(q(k) for k in CARRIER_LABELS)
+    return [(f"({v.compact} IN ({keys}))", carrier_case(v.compact))]
 
 
 def failed(v: TextView) -> list[Arm]:
-    return [(v.has("FAILED", "CONGESTION"), _lit("No Answer"))]
+    return [(v.has("FAILED", "CONGESTION"), q("No Answer"))]
 
 
 def off(v: TextView) -> list[Arm]:
-    return [(v.has("SWITCHED OFF", "OUT OF SERVICE", "NOT REACHABLE"), _lit("Not Reachable / Out of Network"))]
+    return [(v.has("SWITCHED OFF", "OUT OF SERVICE", "NOT REACHABLE"), q("Not Reachable / Out of Network"))]
 
 
 def busy(v: TextView) -> list[Arm]:
-    return [(v.has("BUSY"), _lit("Busy"))]
+    return [(v.has("BUSY"), q("Busy"))]
 
 
 def silent(v: TextView) -> list[Arm]:
-    return [(v.has("NO COMM", "ANSWERED"), _lit("No Answer"))]
+    return [(v.has("NO COMM", "ANSWERED"), q("No Answer"))]
 
 
-def cascade(arms: list[Arm], otherwise: Column) -> Column:
-    """Compile ordered arms into one CASE expression; a null test falls through."""
-    out = None
-    for test, label in arms:
-        out = F.when(F.coalesce(test, F.lit(False)), label) if out is None else out.when(F.coalesce(test, F.lit(False)), label)
-    return otherwise if out is None else out.otherwise(otherwise)
+def echo(v: TextView) -> str:
+    """The trimmed text with any-case ``busy`` respelled ``Busy``."""
+    return f"regexp_replace({v.trimmed}, '(?i)busy', 'Busy')"
 
 
-def echo(v: TextView) -> Column:
-    return respell_busy(v.trimmed)
+def cascade_sql(arms: list[Arm], otherwise: str) -> str:
+    """Ordered arms as one CASE expression; a null test falls through."""
+    if not arms:
+        return otherwise
+    whens = " ".join(f"WHEN coalesce({test}, false) THEN {value}" for test, value in arms)
+    return f"CASE {whens} ELSE {otherwise} END"
 
 
-def voice_connected_label(v: TextView, brief_seconds: int) -> Column:
-    arms = (
-        [(v.blank, _lit("No Response"))]
+def cascade(arms: list[Arm], otherwise: str) -> Column:
+    return F.expr(cascade_sql(arms, otherwise))
+
+
+def voice_connected_arms(v: TextView, brief_seconds: int) -> list[Arm]:
+    return (
+        [(v.blank, q("No Response"))]
         + paid(v)
-        + [(v.has("NO COMM"), _lit("Hang Up / No Response"))]
+        + [(v.has("NO COMM"), q("Hang Up / No Response"))]
         + refuse(v)
         + disputes(v)
         + follow(v)
@@ -237,11 +271,10 @@ def voice_connected_label(v: TextView, brief_seconds: int) -> Column:
         + short(v)
         + neutral(v)
     )
-    return cascade(arms, echo(v))
 
 
-def voice_not_connected_label(v: TextView) -> Column:
-    arms = (
+def voice_not_connected_arms(v: TextView) -> list[Arm]:
+    return (
         hangup(v)
         + carrier(v)
         + failed(v)
@@ -259,19 +292,18 @@ def voice_not_connected_label(v: TextView) -> Column:
         + other(v)
         + noisy(v)
         + short(v)
-        + [(v.blank, _lit("No Answer"))]
+        + [(v.blank, q("No Answer"))]
     )
-    return cascade(arms, echo(v))
 
 
-def blaster_connected_label(v: TextView, brief_seconds: int) -> Column:
-    arms = (
-        [(v.blank, _lit("No Response")), (v.has("BLASTER COMPLETED"), _lit("Blaster Completed"))]
+def blaster_connected_arms(v: TextView, brief_seconds: int) -> list[Arm]:
+    return (
+        [(v.blank, q("No Response")), (v.has("BLASTER COMPLETED"), q("Blaster Completed"))]
         + paid(v, codes=False)
         + refuse(v, codes=False)
         + disputes(v, codes=False)
         + follow(v, codes=False)
-        + [(v.has("CALL BACK"), _lit("Call Back"))]
+        + [(v.has("CALL BACK"), q("Call Back"))]
         + token(v)
         + settle(v)
         + brief(v, brief_seconds)
@@ -281,12 +313,11 @@ def blaster_connected_label(v: TextView, brief_seconds: int) -> Column:
         + health(v)
         + other(v)
     )
-    return cascade(arms, echo(v))
 
 
-def blaster_not_connected_label(v: TextView, raw_is_null: Column) -> Column:
-    arms = (
-        [(v.blank & ~raw_is_null, _lit("No Communication"))]
+def blaster_not_connected_arms(v: TextView) -> list[Arm]:
+    return (
+        [(v.blank, q("No Communication"))]
         + hangup(v)
         + carrier(v)
         + failed(v)
@@ -299,20 +330,15 @@ def blaster_not_connected_label(v: TextView, raw_is_null: Column) -> Column:
         + unaware(v)
         + other(v)
     )
-    return cascade(arms, F.when(raw_is_null, _lit("No Communication")).otherwise(echo(v)))
 
 
-def whatsapp_label(v: TextView, raw: Column, paid_f: Column, denied_f: Column, ptp_f: Column, responded: Column) -> Column:
+def whatsapp_arms(v: TextView, raw: str, paid_f: str, denied_f: str, ptp_f: str, responded: str) -> list[Arm]:
     """WhatsApp reply cascade: reply flags first, then the customer's text."""
     free = "PTP Whatsapp - Free Text"
-    arms = (
-        [
-            (paid_f, _lit("Already Paid")),
-            (denied_f, _lit("Refused to pay")),
-            (ptp_f, _lit("PTP - WhatsApp")),
-        ]
+    return (
+        [(paid_f, q("Already Paid")), (denied_f, q("Refused to pay")), (ptp_f, q("PTP - WhatsApp"))]
         + paid(v, codes=False)
-        + [(v.has("DENIED"), _lit("Refused to pay")), (v.has("NO COMM"), _lit("No Response"))]
+        + [(v.has("DENIED"), q("Refused to pay")), (v.has("NO COMM"), q("No Response"))]
         + token(v, label=free)
         + settle(v, label=free)
         + ptp(v, label=free)
@@ -328,53 +354,32 @@ def whatsapp_label(v: TextView, raw: Column, paid_f: Column, denied_f: Column, p
         + failed(v)
         + busy(v)
         + off(v)
-        + [(~v.blank, raw), (responded, _lit("Not Categorized"))]
+        + [(f"NOT {v.blank}", raw), (responded, q("Not Categorized"))]
     )
-    return cascade(arms, _lit("No Answer"))
-
-
-def prepare_view(df: DataFrame, name: str, text: Column, duration: Column) -> tuple[DataFrame, TextView]:
-    """Add the normalised forms of ``text`` as columns ``_{name}_*`` and return a view over them."""
-    p = f"_{name}_"
-    df = df.withColumn(f"{p}t", F.coalesce(strip_edges(text), F.lit("")))
-    df = df.withColumns(
-        {
-            f"{p}u": F.upper(F.col(f"{p}t")),
-            f"{p}l": F.lower(F.col(f"{p}t")),
-            f"{p}c": carrier_key(F.col(f"{p}t")),
-            f"{p}d": duration,
-        }
-    )
-    view = TextView(F.col(f"{p}t"), F.col(f"{p}d"), F.col(f"{p}u"), F.col(f"{p}l"), F.col(f"{p}c"))
-    return df, view
-
-
-def drop_views(df: DataFrame, *names: str) -> DataFrame:
-    prefixes = tuple(f"_{n}_" for n in names)
-    return df.drop(*[c for c in df.columns if c.startswith(prefixes)])
 
 
 def classify_voice(df: DataFrame, rules, brief_seconds: int) -> DataFrame:
     """Label voice calls: connected calls read the bot disposition (falling back to
     ``deposition`` only when ``extra_column1`` is null), others the dialler text."""
-    from duesight.functions.text import effective_duration
-
     dur = effective_duration(F.col("duration"))
     conn_text = F.coalesce(strip_edges(F.col("text")), strip_edges(F.col("deposition")))
     df, v_conn = prepare_view(df, "vc", conn_text, dur)
     df, v_nc = prepare_view(df, "vn", F.col("text"), dur)
-    raw = F.when(F.col("connected"), voice_connected_label(v_conn, brief_seconds)).otherwise(voice_not_connected_label(v_nc))
+    raw = F.expr(
+        f"CASE WHEN connected THEN {cascade_sql(voice_connected_arms(v_conn, brief_seconds), echo(v_conn))} "
+        f"ELSE {cascade_sql(voice_not_connected_arms(v_nc), echo(v_nc))} END"
+    )
     df = drop_views(df.withColumn("_dispo_raw", raw), "vc", "vn")
     return rules.resolve(df, F.col("_dispo_raw"), F.col("connected"), out="dispo_").drop("_dispo_raw")
 
 
 def classify_blaster(df: DataFrame, rules, brief_seconds: int) -> DataFrame:
     """Label Blaster calls; a ``PTP - ...`` label shows as PTP but keeps its own rank."""
-    from duesight.functions.text import clean_label, effective_duration
-
     df, v = prepare_view(df, "bl", F.col("text"), effective_duration(F.col("duration")))
-    raw = F.when(F.col("connected"), blaster_connected_label(v, brief_seconds)).otherwise(
-        blaster_not_connected_label(v, F.col("text").isNull())
+    not_connected = f"CASE WHEN text IS NULL THEN 'No Communication' ELSE {echo(v)} END"
+    raw = F.expr(
+        f"CASE WHEN connected THEN {cascade_sql(blaster_connected_arms(v, brief_seconds), echo(v))} "
+        f"ELSE {cascade_sql(blaster_not_connected_arms(v), not_connected)} END"
     )
     df = drop_views(df.withColumn("_dispo_raw", raw), "bl")
     df = rules.resolve(df, F.col("_dispo_raw"), F.col("connected"), out="dispo_")
@@ -391,42 +396,36 @@ def classify_whatsapp(df: DataFrame, rules, paid_f: Column, denied_f: Column, pt
     Denied shown as "Refused to Pay" (7, Positive), the two WhatsApp promise
     labels ranked 1, and unranked labels 9 / Not Categorized when connected.
     """
-    from duesight.functions.text import clean_label, label_key
-
-    df, v = prepare_view(df, "wt", F.col("text"), F.lit(0))
-    raw = whatsapp_label(v, F.col("text"), paid_f, denied_f, ptp_f, responded)
     p = "_wa_"
+    df = df.withColumns({f"{p}paid": paid_f, f"{p}denied": denied_f, f"{p}ptp": ptp_f, f"{p}resp": responded})
+    df, v = prepare_view(df, "wt", F.col("text"), F.lit(0))
+    raw = cascade(whatsapp_arms(v, "text", f"{p}paid", f"{p}denied", f"{p}ptp", f"{p}resp"), q("No Answer"))
     df = drop_views(df.withColumn(f"{p}raw", raw), "wt").withColumn(f"{p}cleaned", clean_label(F.col(f"{p}raw")))
     df = rules.with_alias(df, label_key(F.col(f"{p}cleaned")), p)
-    ranking = F.coalesce(F.col(f"{p}alias_rank"), F.col(f"{p}cleaned"))
-    df = df.withColumn(f"{p}ranking", ranking)
+    df = df.withColumn(f"{p}ranking", F.coalesce(F.col(f"{p}alias_rank"), F.col(f"{p}cleaned")))
     df = rules.with_rank(df, label_key(F.col(f"{p}ranking")), p)
-    wa_ptp = F.col(f"{p}cleaned").isin("PTP - WhatsApp", "PTP Whatsapp - Free Text")
-    denied = F.coalesce(F.col(f"{p}ranking") == "Denied", F.lit(False))
-    norm_or_raw = F.coalesce(F.nullif(F.col(f"{p}alias_norm"), F.lit("")), F.nullif(F.col(f"{p}raw"), F.lit("")))
-    conn = F.coalesce(F.col("connected"), F.lit(False))
-    label = (
-        F.when(denied, F.lit("Refused to Pay"))
-        .when(wa_ptp, F.col(f"{p}cleaned"))
-        .when(norm_or_raw.isNotNull(), norm_or_raw)
-        .when(F.col(f"{p}cleaned") != "", F.col(f"{p}cleaned"))
-        .when(conn, F.lit("Not Categorized"))
-        .otherwise(F.lit("No Answer"))
-    )
-    rank = (
-        F.when(denied, F.lit(7.0))
-        .when(wa_ptp, F.lit(1.0))
-        .when(F.col(f"{p}rank_val").isNotNull(), F.col(f"{p}rank_val"))
-        .when(conn, F.lit(9.0))
-        .otherwise(F.lit(10.9))
-    )
-    category = (
-        F.when(denied | wa_ptp, F.lit("Positive"))
-        .when(F.col(f"{p}rank_category").isNotNull(), F.col(f"{p}rank_category"))
-        .when(conn, F.lit("Not Categorized"))
-        .otherwise(F.lit("Positive"))
+    wa_ptp = f"{p}cleaned IN ('PTP - WhatsApp', 'PTP Whatsapp - Free Text')"
+    denied = f"coalesce({p}ranking = 'Denied', false)"
+    norm_or_raw = f"coalesce(nullif({p}alias_norm, ''), nullif({p}raw, ''))"
+    conn = "coalesce(connected, false)"
+    df = df.withColumns(
+        {
+            "dispo_label": F.expr(
+                f"CASE WHEN {denied} THEN 'Refused to Pay' WHEN {wa_ptp} THEN {p}cleaned "
+                f"WHEN {norm_or_raw} IS NOT NULL THEN {norm_or_raw} WHEN {p}cleaned <> '' THEN {p}cleaned "
+                f"WHEN {conn} THEN 'Not Categorized' ELSE 'No Answer' END"
+            ),
+            "dispo_rank_val": F.expr(
+                f"CASE WHEN {denied} THEN 7.0D WHEN {wa_ptp} THEN 1.0D WHEN {p}rank_val IS NOT NULL THEN {p}rank_val "
+                f"WHEN {conn} THEN 9.0D ELSE 10.9D END"
+            ),
+            "dispo_category": F.expr(
+                f"CASE WHEN {denied} OR {wa_ptp} THEN 'Positive' WHEN {p}rank_category IS NOT NULL THEN {p}rank_category "
+                f"WHEN {conn} THEN 'Not Categorized' ELSE 'Positive' END"
+            ),
+            "dispo_is_ptp_source": F.lit(0),
+        }
     )
-    df = df.withColumns({"dispo_label": label, "dispo_rank_val": rank, "dispo_category": category, "dispo_is_ptp_source": F.lit(0)})
     return df.drop(*[c for c in df.columns if c.startswith(p)])
 
 
@@ -443,7 +442,7 @@ def with_cascade_labels(attempts: DataFrame, rules, brief_seconds: int) -> DataF
     return voice.unionByName(wa).unionByName(blaster)
 
 
-def latest_call_code(v: TextView, raw_text: Column, raw_duration: Column, connected: Column, has_promise_time: Column,
+def latest_call_code(v: TextView, raw_text: str, raw_duration: str, connected: str, has_promise_time: str,
                      brief_seconds: int, category: bool) -> Column:
     """Code (or, with ``category``, category) shown for a loan's newest voice call.
 
@@ -451,17 +450,17 @@ def latest_call_code(v: TextView, raw_text: Column, raw_duration: Column, connec
     noisy and too-short arms; settlement talk is discounted on the recorded
     duration; a promise becomes "PTP - Date" when the call's replies carry a
     promise time. Other calls show their carrier label or their own text.
+    Arguments other than the view are SQL expressions.
     """
-    ptp_label = F.when(has_promise_time, F.lit("PTP - Date")).otherwise(F.lit("PTP"))
+    ptp_label = f"CASE WHEN {has_promise_time} THEN 'PTP - Date' ELSE 'PTP' END"
     if category:
         tok = token(v)
         sett = settle(v, codes=True)
     else:
-        tok = [(v.has("TOKEN_AMOUNT") & v.promise, _lit("PTP - Token Amount"))]
-        sett = [(v.has("SETTLEMENT") & (v.promise | v.is_(*FUTURE_PAY_CODES)), _lit("PTP - Settlement"))]
-    ptp_arms = [(t, ptp_label) for t, _ in ptp(v, codes=True)]
+        tok = [(all_of(v.has("TOKEN_AMOUNT"), v.promise), q("PTP - Token Amount"))]
+        sett = [(all_of(v.has("SETTLEMENT"), any_of(v.promise, v.is_(*FUTURE_PAY_CODES))), q("PTP - Settlement"))]
     arms = (
-        [(v.blank, _lit("No Response"))]
+        [(v.blank, q("No Response"))]
         + paid(v)
         + refuse(v)
         + disputes(v)
@@ -470,8 +469,8 @@ def latest_call_code(v: TextView, raw_text: Column, raw_duration: Column, connec
         + exact(v)
         + tok
         + sett
-        + [(v.has("SETTLEMENT") & (raw_duration < brief_seconds), _lit("Other"))]
-        + ptp_arms
+        + [(all_of(v.has("SETTLEMENT"), f"({raw_duration} < {int(brief_seconds)})"), q("Other"))]
+        + ptp(v, codes=True, label=ptp_label)
         + wrong(v, codes=True)
         + unaware(v)
         + health(v)
@@ -479,23 +478,21 @@ def latest_call_code(v: TextView, raw_text: Column, raw_duration: Column, connec
         + other(v)
         + neutral(v)
     )
-    connected_code = cascade(arms, echo(v))
-    raw_key = carrier_key(raw_text)
-    not_connected = F.when(raw_key.isin(*CARRIER_LABELS), carrier_label(raw_key)).otherwise(echo(v))
-    from duesight.functions.text import clean_label
-
-    return clean_label(F.when(connected, connected_code).otherwise(not_connected))
-
+    raw_key = f"regexp_replace(regexp_replace(upper({raw_text}), '^[0-9]+[_ \\t-]*', ''), '[^A-Z0-9]', '')"
+    not_connected = f"coalesce({carrier_case(raw_key)}, {echo(v)})"
+    code = F.expr(f"CASE WHEN {connected} THEN {cascade_sql(arms, echo(v))} ELSE {not_connected} END")
+    return clean_label(code)
 
-def latest_blaster_code(v: TextView, raw_text: Column, raw_duration: Column, connected: Column) -> Column:
-    """Code of a loan's newest Blaster call: discounted settlement talk, else its text."""
-    from duesight.functions.text import clean_label
 
-    brief = v.has("SETTLEMENT") & ~v.promise & (raw_duration < 60)
-    conn = cascade([(brief, _lit("Other")), (~v.blank, v.trimmed)], _lit("No Response"))
-    key = carrier_key(raw_text)
-    not_conn = cascade([(key.isin(*CARRIER_LABELS), carrier_label(key)), (~v.blank, v.trimmed)], _lit("No Communication"))
-    return clean_label(F.when(connected, conn).otherwise(not_conn))
+def latest_blaster_code(v: TextView, raw_text: str, raw_duration: str, connected: str) -> Column:
+    """Code of a loan's newest Blaster call: discounted settlement talk, else its text.
+    Arguments other than the view are SQL expressions."""
+    brief_talk = all_of(v.has("SETTLEMENT"), f"NOT {v.promise}", f"({raw_duration} < 60)")
+    conn = cascade_sql([(brief_talk, q("Other")), (f"NOT {v.blank}", v.trimmed)], q("No Response"))
+    raw_key = f"regexp_replace(regexp_replace(upper({raw_text}), '^[0-9]+[_ \\t-]*', ''), '[^A-Z0-9]', '')"
+    not_conn = cascade_sql([(f"({carrier_case(raw_key)} IS NOT NULL)", carrier_case(raw_key)), (f"NOT {v.blank}", v.trimmed)],
+                           q("No Communication"))
+    return clean_label(F.expr(f"CASE WHEN {connected} THEN {conn} ELSE {not_conn} END"))
 
 
 # Blaster codes shown in the report under the display vocabulary (exact spellings).
@@ -533,27 +530,27 @@ def blaster_display(code: Column, has_call: Column, connected: Column) -> Column
     )
 
 
-def lookback_voice_label(v: TextView, connected: Column, long_call: Column, paid_f: Column, denied_f: Column, ptp_f: Column,
-                         brief_seconds: int) -> Column:
-    """Previous-month voice cascade: replies first (on calls long enough), then the text."""
+def lookback_voice_label(v: TextView, connected: str, long_call: str, paid_f: str, denied_f: str, ptp_f: str,
+                         brief_seconds: int) -> str:
+    """Previous-month voice cascade (SQL): replies first (on calls long enough), then the text."""
     arms = (
         [
-            (long_call & paid_f, _lit("Already Paid")),
-            (long_call & denied_f, _lit("Refused to pay")),
-            (long_call & ptp_f, _lit("PTP")),
-            (connected & v.blank, _lit("No Response")),
+            (all_of(long_call, paid_f), q("Already Paid")),
+            (all_of(long_call, denied_f), q("Refused to pay")),
+            (all_of(long_call, ptp_f), q("PTP")),
+            (all_of(connected, v.blank), q("No Response")),
         ]
         + paid(v)
         + refuse(v)
         + disputes(v)
-        + [(v.is_("follow_up_required"), _lit("Follow-up Required"))]
+        + [(v.is_("follow_up_required"), q("Follow-up Required"))]
         + callback(v)
         + exact(v)
         + token(v)
         + settle(v, codes=True)
         + brief(v, brief_seconds)
         + ptp(v, codes=True)
-        + [(v.has("WRONG"), _lit("Wrong Contact"))]
+        + [(v.has("WRONG"), q("Wrong Contact"))]
         + unaware(v)
         + health(v)
         + officer(v)
@@ -561,13 +558,13 @@ def lookback_voice_label(v: TextView, connected: Column, long_call: Column, paid
         + noisy(v)
         + short(v)
         + neutral(v)
-        + [(~v.blank, v.trimmed)]
+        + [(f"NOT {v.blank}", v.trimmed)]
     )
-    return cascade(arms, _lit("No Communication"))
+    return cascade_sql(arms, q("No Communication"))
 
 
-def lookback_whatsapp_label(paid_f: Column, denied_f: Column, ptp_f: Column) -> Column:
-    return cascade(
-        [(paid_f, _lit("Already Paid")), (denied_f, _lit("Refused to pay")), (ptp_f, _lit("PTP - WhatsApp"))],
-        _lit("No Answer"),
+def lookback_whatsapp_label(paid_f: str, denied_f: str, ptp_f: str) -> str:
+    return cascade_sql(
+        [(paid_f, q("Already Paid")), (denied_f, q("Refused to pay")), (ptp_f, q("PTP - WhatsApp"))],
+        q("No Answer"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
 
 from duesight.config import ReportRequest
 from duesight.functions.ordering import asc, desc, first_by
@@ -72,16 +72,15 @@ def latest_call(ctx: ReportContext) -> DataFrame:
     flags = ctx.voice_flags.withColumnRenamed("voicebot_queue_id", "queue_id")
     flat = flat.join(flags, "queue_id", "left")
     flat, v = cl.prepare_view(flat, "lc", F.col("text"), effective_duration(F.col("duration")))
-    promise_time = F.col("promise_datetime").isNotNull()
     rec = F.col("recording")
     out = flat.select(
         "loan_mst_id",
         F.col("queue_id").alias("voicebot_queue_id"),
         F.col("attempt_date").alias("calling_date"),
         "recording",
-        cl.latest_call_code(v, F.col("text"), F.col("duration"), F.col("connected"), promise_time,
+        cl.latest_call_code(v, "text", "duration", "connected", "promise_datetime IS NOT NULL",
                             ctx.request.brief_settlement_seconds, category=False).alias("dp_code"),
-        cl.latest_call_code(v, F.col("text"), F.col("duration"), F.col("connected"), promise_time,
+        cl.latest_call_code(v, "text", "duration", "connected", "promise_datetime IS NOT NULL",
                             ctx.request.brief_settlement_seconds, category=True).alias("dp_category"),
         F.col("reason").alias("dp_reason"),
         F.col("connected").alias("connected_latest"),
@@ -116,7 +115,7 @@ def latest_blaster(ctx: ReportContext) -> DataFrame:
     )
     flat = agg.select("loan_mst_id", "w.*", "blaster_connected_count", "blaster_not_connected_count", "blaster_attempts")
     flat, v = cl.prepare_view(flat, "lb", F.col("text"), F.lit(0))
-    code = cl.latest_blaster_code(v, F.col("text"), F.col("duration"), F.col("connected"))
+    code = cl.latest_blaster_code(v, "text", "duration", "connected")
     out = flat.select(
         "loan_mst_id",
         F.col("queue_id").alias("blaster_queue_id"),
@@ -236,15 +235,14 @@ def lookback_best_disposition(ctx: ReportContext) -> DataFrame:
     rows = _lookback_rows(ctx)
     fl = flags("voicebot_queue_id", VOICE).unionByName(flags("whatsapp_queue_id", WHATSAPP))
     rows = rows.join(fl, ["channel", "queue_id"], "left")
-    paid_f = F.coalesce(F.col("f_paid") == 1, F.lit(False))
-    denied_f = F.coalesce(F.col("f_denied") == 1, F.lit(False))
-    ptp_f = F.coalesce(F.col("f_ptp") == 1, F.lit(False))
-    long_call = F.coalesce(F.col("duration"), F.lit(0)) > req.response_min_call_seconds
     rows, v = cl.prepare_view(rows, "lv", F.col("text"), effective_duration(F.col("duration")))
-    raw = F.when(
-        F.col("channel") == VOICE,
-        cl.lookback_voice_label(v, F.col("connected"), long_call, paid_f, denied_f, ptp_f, req.brief_settlement_seconds),
-    ).otherwise(cl.lookback_whatsapp_label(paid_f, denied_f, ptp_f))
+    flags_sql = ("coalesce(f_paid = 1, false)", "coalesce(f_denied = 1, false)", "coalesce(f_ptp = 1, false)")
+    long_sql = f"(coalesce(duration, 0) > {int(req.response_min_call_seconds)})"
+    raw = F.expr(
+        f"CASE WHEN channel = '{VOICE}' THEN "
+        f"{cl.lookback_voice_label(v, 'connected', long_sql, *flags_sql, req.brief_settlement_seconds)} "
+        f"ELSE {cl.lookback_whatsapp_label(*flags_sql)} END"
+    )
     p = "_lb_"
     df = cl.drop_views(rows.withColumn(f"{p}raw", raw), "lv").withColumn(f"{p}cleaned", clean_label(F.col(f"{p}raw")))
     df = ctx.rules.with_alias(df, label_key(F.col(f"{p}cleaned")), p)
@@ -293,8 +291,12 @@ def daily_call_timeline(ctx: ReportContext, accounts: DataFrame) -> DataFrame:
     return out.select("disbursement_id", "loan_mst_id", *[F.coalesce(F.col(f"`{n}`"), F.lit("")).alias(n) for n in names])
 
 
-def account_master(ctx: ReportContext) -> DataFrame:
-    """Reportable accounts (valid mobiles) with every per-loan and per-account feature."""
+def account_master_from_features(ctx: ReportContext) -> DataFrame:
+    """The account master composed feature by feature (one aggregation and join per feature).
+
+    ``account_master`` computes the same table with the attempt features in
+    one pass; this composition of the standalone feature jobs cross-checks it.
+    """
     req = ctx.request
     accounts = reportable_accounts(ctx.cohort, req)
     best = ft.best_disposition(ctx, **DISPO)
@@ -486,3 +488,226 @@ def channel_status(ctx: ReportContext) -> DataFrame:
         "loan_mst_id",
         *[c.alias(name.lower().replace(" ", "_").replace("/", "_").replace(".", "").replace("(", "").replace(")", "")) for name, c in status.items()],
     )
+
+
+def _with_whatsapp_replies(ctx: ReportContext, attempts: DataFrame) -> DataFrame:
+    """Attempts with ``responded`` and ``latest_response_datetime`` for WhatsApp messages with a valid reply.
+
+    Only WhatsApp rows take part in the join on queue id; call rows pass through untouched.
+    """
+    flags = ctx.whatsapp_flags.select(
+        F.col("whatsapp_queue_id").alias("queue_id"),
+        F.lit(True).alias("responded"),
+        "latest_response_datetime",
+        F.col("has_paid").alias("wa_has_paid"),
+        F.col("has_denied").alias("wa_has_denied"),
+        F.col("has_ptp").alias("wa_has_ptp"),
+        F.col("promise_datetime").alias("wa_promise_datetime"),
+    )
+    wa = attempts.where(F.col("channel") == WHATSAPP).join(flags, "queue_id", "left")
+    calls = attempts.where(F.col("channel") != WHATSAPP)
+    return calls.unionByName(wa, allowMissingColumns=True).withColumn("responded", true_("responded"))
+
+
+def loan_state(ctx: ReportContext) -> DataFrame:
+    """Every per-loan feature of the attempt table in one aggregation by loan.
+
+    Best and latest outcomes, the newest call, Blaster call and most engaged
+    message, the WhatsApp funnel, connection flags, the last connection and
+    call durations share one shuffle of the attempt table; each top-1 choice
+    is a ``first_by`` restricted to its channel, combined map-side.
+    """
+    att = _with_whatsapp_replies(ctx, ctx.period_attempts)
+    ch = F.col("channel")
+    is_v, is_w, is_b = ch == VOICE, ch == WHATSAPP, ch == BLASTER
+    conn = F.col("connected")
+    wa_read = true_("is_read") | true_("received_after_send") | F.col("responded")
+    wa_seen = true_("is_read") | true_("received_after_send")
+    channel_rank = ft._channel_case(CHANNEL_ORDER)
+    channel_priority = ft._channel_case({VOICE: 1, WHATSAPP: 2, BLASTER: 1})
+    queue_key = F.when(~is_w, F.col("queue_id"))
+    source_text = F.when(~is_w, F.col("text"))
+    ts = F.col("created_date")
+    is_call = ~is_w
+    # A connection event's date: connected calls on their day; messages read or replied to on
+    # their send day, answered ones on the latest reply's day (which may follow the period).
+    event_date = F.when(is_call & conn, F.col("attempt_date")).when(
+        is_w, F.greatest(F.when(wa_seen, F.col("attempt_date")), F.when(F.col("responded"), F.to_date("latest_response_datetime")))
+    )
+    responded = F.col("responded")
+    has_text = ~(F.col("text").isNull() | (strip_edges(F.col("text")) == ""))
+    engaged = true_("is_read") | true_("received_after_send") | true_("is_delivered")
+    tier = F.when(responded, 0).when(has_text | engaged, 1).otherwise(2)
+    L, R, C = DISPO["label"], DISPO["rank"], DISPO["category"]
+
+    def channel_latest(flag):
+        return first_by(
+            [desc("attempt_date", DateType()), desc("connected", BooleanType()),
+             asc(R, DoubleType()), asc(L, StringType()), asc(C, StringType())],
+            where=flag,
+            label=F.col(L),
+        )
+
+    aggs = [
+        first_by(
+            [asc(R, DoubleType()), desc("connected", BooleanType()),
+             asc(channel_priority, IntegerType()), desc("attempt_date", DateType()), desc(queue_key, LongType(), nulls_last=True),
+             asc(L, StringType()), asc(source_text, StringType(), nulls_last=True)],
+            best_disposition=F.col(L), best_category=F.col(C), best_channel=ch, best_date=F.col("attempt_date"),
+            best_source_text=source_text,
+        ).alias("best"),
+        first_by(
+            [desc("attempt_date", DateType()), asc(channel_rank, IntegerType()), desc("created_date", TimestampNTZType()),
+             desc("queue_id", LongType(), nulls_last=True), asc(L, StringType())],
+            where=~(F.col(L).isNull() | (strip_edges(F.col(L)) == "")),
+            latest_disposition=F.col(L), latest_category=F.col(C), latest_channel=ch, latest_date=F.col("attempt_date"),
+        ).alias("latest"),
+        channel_latest(is_v).alias("voice_dp"),
+        channel_latest(is_w).alias("wa_dp"),
+        first_by([desc("created_date", TimestampNTZType()), desc("queue_id", LongType())], where=is_v,
+                 queue_id=F.col("queue_id"), attempt_date=F.col("attempt_date"), recording=F.col("recording"),
+                 text=F.col("text"), reason=F.col("reason"), duration=F.col("duration"), connected=conn).alias("vcall"),
+        F.count(F.when(is_v & conn, F.lit(1))).alias("calls_connected"),
+        F.count(F.when(is_v & ~conn, F.lit(1))).alias("calls_not_connected"),
+        F.sum(F.when(is_v, F.col("tries"))).cast("long").alias("call_attempts"),
+        first_by([desc("created_date", TimestampNTZType()), desc("queue_id", LongType())], where=is_b,
+                 attempt_date=F.col("attempt_date"), text=F.col("text"), duration=F.col("duration"), connected=conn).alias("bcall"),
+        F.count(F.when(is_b & conn, F.lit(1))).alias("blaster_connected_count"),
+        F.sum(F.when(is_b, F.col("tries"))).cast("long").alias("blaster_attempts"),
+        first_by(
+            [asc(tier, IntegerType()), desc(F.when(responded, ts), TimestampNTZType(), nulls_last=False),
+             desc(F.when(has_text, ts), TimestampNTZType(), nulls_last=False),
+             desc(F.when(engaged, ts), TimestampNTZType(), nulls_last=False), desc(ts, TimestampNTZType(), nulls_last=False),
+             desc("queue_id", LongType())],
+            where=is_w,
+            attempt_date=F.col("attempt_date"), text=F.col("text"), connected=conn,
+            is_delivered=F.col("is_delivered"), is_read=F.col("is_read"), received_after_send=F.col("received_after_send"),
+            has_paid=F.col("wa_has_paid"), has_denied=F.col("wa_has_denied"), has_ptp=F.col("wa_has_ptp"),
+            responded=responded, promise_datetime=F.col("wa_promise_datetime"),
+        ).alias("wmsg"),
+        F.count(F.when(is_w, F.lit(1))).alias("whatsapp_attempts"),
+        F.count(F.when(is_w & (wa_read | true_("is_delivered")), F.lit(1))).alias("whatsapp_delivered_count"),
+        F.count(F.when(is_w & wa_read, F.lit(1))).alias("whatsapp_read_count"),
+        F.max(F.when(is_v & conn, 1).when(is_b & conn, 1).when(is_w & wa_read, 1).otherwise(0)).alias("unique_total_connect"),
+        F.max(F.when(is_v & conn, 1).otherwise(0)).alias("ai_connected_mtd"),
+        F.max(F.when(is_b & conn, 1).otherwise(0)).alias("blaster_connected_mtd"),
+        F.max(F.when(is_w, F.when(wa_read, 1).otherwise(0))).alias("wa_connected_mtd"),
+        first_by([desc(event_date, DateType()), asc(channel_rank, IntegerType())], where=event_date.isNotNull(),
+                 d=event_date, c=ch).alias("lastconn"),
+        first_by([desc("created_date", TimestampNTZType()), asc(channel_rank, IntegerType()), desc("queue_id", LongType()),
+                  desc("duration", IntegerType(), nulls_last=True)], where=is_call & conn, d=F.col("duration")).alias("lastdur"),
+        F.max(F.when(is_call & conn, F.coalesce(F.col("duration"), F.lit(0)))).alias("max_connected_call_duration"),
+        first_by([desc("created_date", TimestampNTZType()), desc("queue_id", LongType()),
+                  asc("conclusion", StringType(), nulls_last=True), asc("recording", StringType())],
+                 where=is_v & conn, conclusion=F.col("conclusion"), recording=F.col("recording")).alias("vconn"),
+    ]
+    agg = att.groupBy("loan_mst_id").agg(*aggs)
+    flat = agg.select(
+        "loan_mst_id",
+        "best.best_disposition", "best.best_category", "best.best_channel", "best.best_date", "best.best_source_text",
+        "latest.latest_disposition", "latest.latest_category", "latest.latest_channel", "latest.latest_date",
+        F.col("voice_dp.label").alias("voicebot_latest_disposition"),
+        F.col("wa_dp.label").alias("whatsapp_channel_disposition"),
+        F.col("vcall.queue_id").alias("voicebot_queue_id"), F.col("vcall.attempt_date").alias("calling_date"),
+        F.col("vcall.recording").alias("recording"), F.col("vcall.text").alias("v_text"), F.col("vcall.reason").alias("dp_reason"),
+        F.col("vcall.duration").alias("v_duration"), F.col("vcall.connected").alias("connected_latest"),
+        "calls_connected", "calls_not_connected", "call_attempts",
+        F.col("bcall.attempt_date").alias("blaster_calling_date"), F.col("bcall.text").alias("b_text"),
+        F.col("bcall.duration").alias("blaster_call_duration"), F.col("bcall.connected").alias("blaster_connected_latest"),
+        "blaster_connected_count", "blaster_attempts",
+        F.col("wmsg.attempt_date").alias("whatsapp_sent_date"), F.col("wmsg.text").alias("text"),
+        F.col("wmsg.connected").alias("connected"), F.col("wmsg.is_delivered").alias("last_wa_delivered_raw"),
+        F.col("wmsg.is_read").alias("last_wa_read_raw"), F.col("wmsg.has_paid").alias("has_paid"),
+        F.col("wmsg.has_denied").alias("has_denied"), F.col("wmsg.has_ptp").alias("has_ptp"),
+        F.col("wmsg.responded").alias("responded"), F.col("wmsg.received_after_send").alias("received_after_send"),
+        F.col("wmsg.promise_datetime").alias("promise_datetime"),
+        "whatsapp_attempts", "whatsapp_delivered_count", "whatsapp_read_count",
+        F.col("whatsapp_read_count").alias("whatsapp_connected_count"),
+        F.lit(1).alias("unique_total_attempt"), "unique_total_connect", "ai_connected_mtd", "blaster_connected_mtd",
+        "wa_connected_mtd",
+        F.col("lastconn.d").alias("last_connected_date"), F.col("lastconn.c").alias("last_connected_channel"),
+        F.col("lastdur.d").alias("last_connected_call_duration"),
+        "max_connected_call_duration",
+        F.col("vconn.conclusion").alias("latest_connected_conclusion"), F.col("vconn.recording").alias("latest_connected_recording"),
+    )
+    flat = ctx.per_loan(flat)
+    # Newest-call codes and the engaged message's label need only one row per loan.
+    vflags = ctx.voice_flags.select(
+        F.col("voicebot_queue_id"), F.col("has_paid").alias("call_has_paid"), F.col("has_denied").alias("call_has_denied"),
+        F.col("has_ptp").alias("call_has_ptp"), F.col("promise_datetime").alias("call_promise_datetime"),
+    )
+    flat = flat.join(vflags, "voicebot_queue_id", "left").withColumns(
+        {c: F.coalesce(F.col(c), F.lit(0)) for c in ("call_has_paid", "call_has_denied", "call_has_ptp")}
+    )
+    flat, v = cl.prepare_view(flat, "lc", F.col("v_text"), effective_duration(F.col("v_duration")))
+    promise_time = "call_promise_datetime IS NOT NULL"
+    brief = ctx.request.brief_settlement_seconds
+    has_vcall = F.col("calling_date").isNotNull()
+    flat = flat.withColumns(
+        {
+            "dp_code": F.when(has_vcall, cl.latest_call_code(v, "v_text", "v_duration", "connected_latest", promise_time, brief, False)),
+            "dp_category": F.when(has_vcall, cl.latest_call_code(v, "v_text", "v_duration", "connected_latest", promise_time, brief, True)),
+            "not_connected_latest": F.col("recording").isNull() | (F.col("recording") == ""),
+        }
+    )
+    flat = cl.drop_views(flat, "lc")
+    flat, bv = cl.prepare_view(flat, "lb", F.col("b_text"), F.lit(0))
+    bcode = cl.latest_blaster_code(bv, "b_text", "blaster_call_duration", "blaster_connected_latest")
+    has_bcall = F.col("blaster_calling_date").isNotNull()
+    flat = cl.drop_views(
+        flat.withColumns({"blaster_dp_code": F.when(has_bcall, bcode), "blaster_not_connected_latest": ~F.col("blaster_connected_latest")}),
+        "lb",
+    )
+    labelled = cl.classify_whatsapp(
+        flat,
+        ctx.rules,
+        F.coalesce(F.col("has_paid") == 1, F.lit(False)),
+        F.coalesce(F.col("has_denied") == 1, F.lit(False)),
+        F.coalesce(F.col("has_ptp") == 1, F.lit(False)),
+        true_("responded") | true_("received_after_send"),
+    )
+    has_msg = F.col("whatsapp_sent_date").isNotNull()
+    return labelled.withColumns(
+        {
+            "whatsapp_latest_disposition": F.when(has_msg, F.col("dispo_label")),
+            "whatsapp_latest_ptp_date": F.when(has_msg & (F.col("dispo_label") == "PTP - WhatsApp"), F.to_date("promise_datetime")),
+            "last_wa_sent": has_msg,
+            "last_wa_delivered": true_("last_wa_delivered_raw"),
+            "last_wa_read": true_("last_wa_read_raw"),
+        }
+    ).drop("dispo_label", "dispo_rank_val", "dispo_category", "dispo_is_ptp_source", "v_text", "v_duration", "b_text", "text",
+           "connected", "has_paid", "has_denied", "has_ptp", "responded", "received_after_send", "promise_datetime",
+           "last_wa_delivered_raw", "last_wa_read_raw")
+
+
+def account_master(ctx: ReportContext) -> DataFrame:
+    """Reportable accounts (valid mobiles) with every per-loan and per-account feature.
+
+    All attempt features come from ``loan_state`` (one pass over the attempt
+    table); replies, chat, look-back and payments join after it.
+    """
+    req = ctx.request
+    accounts = reportable_accounts(ctx.cohort, req)
+    promises = ctx.promise_counts.select("loan_mst_id", F.col("voice_ptp_count").alias("ai_ptp_count"), "wa_ptp_count")
+    latest_wa_resp = ctx.latest_response.where(F.col("scope") == WHATSAPP).select(
+        "loan_mst_id", F.col("response_id").alias("latest_resp_whatsapp_id")
+    )
+    msgs = customer_messages(ctx.sources["chat_messages"], ctx.cohort, req)
+    transcript = message_transcript(msgs)
+    replied = reply_days(msgs).groupBy("loan_mst_id").agg(F.lit(1).alias("has_wa_received"))
+    lm = lookback_best_disposition(ctx).select("loan_mst_id", "last_month_best_disposition")
+    totals = pay.collection_totals(pay.cohort_payments(ctx.sources["loan_payments"], ctx.cohort, req))
+    m = accounts
+    for feature in (loan_state(ctx), promises, latest_wa_resp, transcript, replied, lm):
+        m = m.join(feature, "loan_mst_id", "left")
+    m = m.join(totals, "disbursement_id", "left")
+    calls_last = F.col("last_connected_channel").isin(VOICE, BLASTER)
+    code_up = F.upper(F.coalesce(F.col("dp_code"), F.lit("")))
+    return m.withColumns(
+        {
+            "calling_date": F.greatest("calling_date", "blaster_calling_date", "whatsapp_sent_date"),
+            "voice_calling_date": F.col("calling_date"),
+            "dp_code": F.when(code_up.contains("FAILED") | code_up.contains("CONGESTION"), F.lit("NO ANSWER")).otherwise(F.col("dp_code")),
+            "last_connected_call_duration": F.when(calls_last, F.col("last_connected_call_duration")),
+        }
+    )

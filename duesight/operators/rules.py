@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesight.functions.text import clean_label, label_key
-from duesight.operators.common import MAX_BROADCAST_ROWS, bounded_broadcast
+from duesight.operators.common import MAX_BROADCAST_ROWS
 
 # Cleaned voice labels that mark an attempt as the source of a promise to pay.
 PTP_SOURCE_LABELS = (
@@ -73,8 +73,14 @@ class RuleBook:
     """The two lookups of one run, checked for size once and broadcast to every join."""
 
     def __init__(self, ranks: DataFrame, aliases: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
-        self.aliases = bounded_broadcast(alias_lookup(aliases), max_rows)
-        self.ranks = bounded_broadcast(rank_lookup(ranks), max_rows)
+        alias_dim, rank_dim = alias_lookup(aliases), rank_lookup(ranks)
+        # One job counts both lookups (each up to one row past the bound).
+        probe = alias_dim.select(F.lit("alias").alias("t")).limit(max_rows + 1).unionByName(
+            rank_dim.select(F.lit("rank").alias("t")).limit(max_rows + 1)
+        )
+        sizes = {r.t: r.n for r in probe.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+        self.aliases = F.broadcast(alias_dim) if sizes.get("alias", 0) <= max_rows else alias_dim
+        self.ranks = F.broadcast(rank_dim) if sizes.get("rank", 0) <= max_rows else rank_dim
 
     @classmethod
     def from_sources(cls, sources) -> "RuleBook":

@@ -61,3 +61,16 @@ def test_report_rows_match_reportable_accounts(spark, data_dir):
     assert report.count() == cohort.count() - invalid.count()
     assert report.select("Account Number").distinct().count() == report.count()
     assert jobs.invariant_checks(spark, root).where(~F.col("passed")).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_single_pass_master_equals_feature_composition(spark, data_dir, tables):
+    import oracle
+    from collections import Counter
+
+    from duesight.operators import report as rp
+
+    ctx = rp.report_context(Sources.from_parquet(spark, os.path.join(data_dir, tables)), JUNE_2026, materialize=True)
+    composed = rp.final_report(ctx, rp.account_master_from_features(ctx))
+    single = rp.final_report(ctx, rp.account_master(ctx))
+    assert Counter(oracle.spark_rows(composed)) == Counter(oracle.spark_rows(single))
