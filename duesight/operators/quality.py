@@ -24,36 +24,42 @@ from pyspark.sql.types import (
 from duesight.operators.attempts import BLASTER, VOICE, WHATSAPP
 
 
-def profile(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: rows, nulls, distinct values (null counts as one) and repeats.
+def _stacked(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per (table, column, value) cell, the value rendered exactly as text.
 
-    One aggregation computes every column's exact counts; Spark expands the
-    rows once per distinct-counted column and combines partially before the
-    shuffle, so no value set is gathered in one place.
+    Text keeps its code points; numbers, decimals, dates and timestamps render
+    one way per value (a negative zero is folded into zero), so equal values
+    give equal text and different values different text.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.when(F.col(f"`{c}`").isNull(), F.lit(1))).alias(f"_n{i}"))
-        aggs.append(F.countDistinct(F.col(f"`{c}`")).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(df.columns):
-        distinct = F.col(f"_d{i}") + F.when(F.col(f"_n{i}") > 0, F.lit(1)).otherwise(F.lit(0))
-        rows.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(c.lower()).alias("column_name"),
-                F.col("_rows").alias("row_count"),
-                F.col(f"_n{i}").alias("null_count"),
-                distinct.cast("long").alias("distinct_count"),
-                (F.col("_rows") - distinct).cast("long").alias("duplicate_count"),
-            )
-        )
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    cells = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if field.dataType.typeName() in ("double", "float"):
+            c = c + F.lit(0.0)
+        cells.append(F.struct(F.lit(field.name.lower()).alias("column_name"), c.cast("string").alias("value")))
+    return df.select(F.lit(table_name).alias("table_name"), F.explode(F.array(*cells)).alias("cell")).select(
+        "table_name", "cell.column_name", "cell.value"
+    )
 
 
 def data_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [profile(df, name) for name, df in tables.items()])
+    """Per table and column: rows, nulls, distinct values (null counts as one) and repeats.
+
+    All tables are stacked into (table, column, value) cells and counted in
+    one job: the first aggregation counts each value (combined map-side), the
+    second folds the values of each column. Nothing is gathered in one place.
+    """
+    cells = reduce(DataFrame.unionByName, [_stacked(df, name) for name, df in tables.items()])
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count(F.lit(1)).alias("distinct_count"),
+    )
+    return per_column.select(
+        "table_name", "column_name", F.col("row_count").cast("long"), F.col("null_count").cast("long"),
+        F.col("distinct_count").cast("long"), (F.col("row_count") - F.col("distinct_count")).cast("long").alias("duplicate_count"),
+    )
 
 
 def duplicate_queue_ids(voice: DataFrame, whatsapp: DataFrame, blaster: DataFrame) -> DataFrame:

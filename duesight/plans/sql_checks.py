@@ -590,3 +590,28 @@ RESPONSE_STREAM_LATEST_SQL = f"""WITH {RESPONSE_CTES}
 SELECT loan_mst_id, response_id, status, promise_date_time, response_date_time FROM (
     SELECT *, row_number() OVER (PARTITION BY loan_mst_id ORDER BY response_date_time DESC, response_id DESC) AS rn
     FROM period_resp) WHERE rn = 1"""
+
+
+def _profile(table: str) -> str:
+    parts = []
+    for col in _columns_of_file(table):
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{col.lower()}' AS column_name, count(*) AS row_count, "
+            f"count(*) - count({col}) AS null_count, count(DISTINCT {col}) + max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END) AS distinct_count, "
+            f"count(*) - count(DISTINCT {col}) - max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END) AS duplicate_count FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _columns_of_file(table: str) -> list[str]:
+    # The stored columns: the declared schema minus those the backup load does not carry.
+    return _columns(table)
+
+
+DATA_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile(t)
+    for t in (
+        "allocations", "allocation_backup", "loan_accounts", "voice_calls", "whatsapp_sends", "blaster_calls",
+        "attempt_responses", "chat_messages", "loan_payments", "disposition_ranks", "disposition_aliases",
+    )
+)
