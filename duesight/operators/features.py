@@ -191,38 +191,41 @@ def _wa_with_flags(ctx: ReportContext, base: DataFrame) -> DataFrame:
 
 def connection_flags(ctx: ReportContext) -> DataFrame:
     """Per attempted loan: attempted (1), connected anywhere, by voice, by Blaster."""
-    wa = _wa_with_flags(ctx, ctx.attempts.where(F.col("channel") == WHATSAPP))
+    wa = _wa_with_flags(ctx, ctx.period_attempts.where(F.col("channel") == WHATSAPP))
     wa_conn = wa.select("loan_mst_id", F.lit(WHATSAPP).alias("channel"),
                         (true_("is_read") | true_("received_after_send") | F.col("responded")).alias("conn"))
-    calls = ctx.attempts.where(F.col("channel") != WHATSAPP).select("loan_mst_id", "channel", F.col("connected").alias("conn"))
+    calls = ctx.period_attempts.where(F.col("channel") != WHATSAPP).select("loan_mst_id", "channel", F.col("connected").alias("conn"))
     both = calls.unionByName(wa_conn)
-    return both.groupBy("loan_mst_id").agg(
+    agg = both.groupBy("loan_mst_id").agg(
         F.lit(1).alias("unique_total_attempt"),
         _any_int(F.col("conn")).alias("unique_total_connect"),
         _any_int((F.col("channel") == VOICE) & F.col("conn")).alias("voice_connected"),
         _any_int((F.col("channel") == BLASTER) & F.col("conn")).alias("blaster_connected"),
     )
+    return ctx.per_loan(agg)
 
 
 def whatsapp_connected(ctx: ReportContext) -> DataFrame:
     """Per loan sent a message: any message read, replied to or answered."""
-    wa = _wa_with_flags(ctx, ctx.attempts.where(F.col("channel") == WHATSAPP))
-    return wa.groupBy("loan_mst_id").agg(
+    wa = _wa_with_flags(ctx, ctx.period_attempts.where(F.col("channel") == WHATSAPP))
+    agg = wa.groupBy("loan_mst_id").agg(
         _any_int(true_("is_read") | true_("received_after_send") | F.col("responded")).alias("wa_connected")
     )
+    return ctx.per_loan(agg)
 
 
 def whatsapp_funnel(ctx: ReportContext) -> DataFrame:
     """Per loan: messages sent, delivered, read and connected (read equals connected)."""
-    wa = _wa_with_flags(ctx, ctx.attempts.where(F.col("channel") == WHATSAPP))
+    wa = _wa_with_flags(ctx, ctx.period_attempts.where(F.col("channel") == WHATSAPP))
     read = true_("is_read") | true_("received_after_send") | F.col("responded")
     delivered = read | true_("is_delivered")
-    return wa.groupBy("loan_mst_id").agg(
+    agg = wa.groupBy("loan_mst_id").agg(
         F.count(F.lit(1)).alias("sent_count"),
         _count_if(delivered).alias("delivered_count"),
         _count_if(read).alias("read_count"),
         _count_if(read).alias("connected_count"),
     )
+    return ctx.per_loan(agg)
 
 
 def last_connected(ctx: ReportContext) -> DataFrame:
@@ -231,10 +234,10 @@ def last_connected(ctx: ReportContext) -> DataFrame:
     WhatsApp connects on the send date when read or replied to, and on the
     latest reply date (which may fall after the period) when answered.
     """
-    calls = ctx.attempts.where((F.col("channel") != WHATSAPP) & F.col("connected")).select(
+    calls = ctx.period_attempts.where((F.col("channel") != WHATSAPP) & F.col("connected")).select(
         "loan_mst_id", "channel", F.col("attempt_date").alias("event_date")
     )
-    wa = _wa_with_flags(ctx, ctx.attempts.where(F.col("channel") == WHATSAPP))
+    wa = _wa_with_flags(ctx, ctx.period_attempts.where(F.col("channel") == WHATSAPP))
     read = wa.where(true_("is_read") | true_("received_after_send")).select(
         "loan_mst_id", "channel", F.col("attempt_date").alias("event_date")
     )
@@ -249,7 +252,7 @@ def last_connected(ctx: ReportContext) -> DataFrame:
             last_connected_channel=F.col("channel"),
         ).alias("w")
     )
-    return agg.select("loan_mst_id", "w.last_connected_date", "w.last_connected_channel")
+    return ctx.per_loan(agg.select("loan_mst_id", "w.last_connected_date", "w.last_connected_channel"))
 
 
 def last_call_duration(ctx: ReportContext) -> DataFrame:
