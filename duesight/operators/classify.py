@@ -429,6 +429,20 @@ def classify_whatsapp(df: DataFrame, rules, paid_f: Column, denied_f: Column, pt
     return df.drop(*[c for c in df.columns if c.startswith(p)])
 
 
+def whatsapp_engaged_label(df: DataFrame, rules, paid_f: Column, denied_f: Column, ptp_f: Column, responded: Column,
+                           out: str = "engaged_label") -> DataFrame:
+    """Label of a loan's most engaged message: the reply cascade with its real reply flags,
+    cleaned, shown in the ranking table's first-declared spelling when it has one."""
+    p = "_we_"
+    df = df.withColumns({f"{p}paid": paid_f, f"{p}denied": denied_f, f"{p}ptp": ptp_f, f"{p}resp": responded})
+    df, v = prepare_view(df, "wv", F.col("text"), F.lit(0))
+    raw = cascade(whatsapp_arms(v, "text", f"{p}paid", f"{p}denied", f"{p}ptp", f"{p}resp"), q("No Answer"))
+    df = drop_views(df.withColumn(f"{p}cleaned", clean_label(raw)), "wv")
+    df = rules.with_spelling(df, F.upper(F.col(f"{p}cleaned")), f"{p}spelled")
+    df = df.withColumn(out, F.coalesce(F.col(f"{p}spelled"), F.col(f"{p}cleaned")))
+    return df.drop(*[c for c in df.columns if c.startswith(p)])
+
+
 def with_cascade_labels(attempts: DataFrame, rules, brief_seconds: int) -> DataFrame:
     """Attach ``dispo_label``, ``dispo_rank_val``, ``dispo_category`` and ``dispo_is_ptp_source``
     from each channel's cascade. WhatsApp messages are labelled from their text

@@ -170,7 +170,7 @@ def latest_whatsapp(ctx: ReportContext) -> DataFrame:
             promise_datetime=F.col("promise_datetime"),
         ).alias("w")
     ).select("loan_mst_id", "w.*")
-    labelled = cl.classify_whatsapp(
+    labelled = cl.whatsapp_engaged_label(
         chosen,
         ctx.rules,
         F.coalesce(F.col("has_paid") == 1, F.lit(False)),
@@ -182,8 +182,8 @@ def latest_whatsapp(ctx: ReportContext) -> DataFrame:
         "loan_mst_id",
         F.col("queue_id").alias("whatsapp_queue_id"),
         F.col("attempt_date").alias("whatsapp_sent_date"),
-        F.col("dispo_label").alias("whatsapp_latest_disposition"),
-        F.when(F.col("dispo_label") == "PTP - WhatsApp", F.to_date("promise_datetime")).alias("whatsapp_latest_ptp_date"),
+        F.col("engaged_label").alias("whatsapp_latest_disposition"),
+        F.when(F.col("engaged_label") == "PTP - WhatsApp", F.to_date("promise_datetime")).alias("whatsapp_latest_ptp_date"),
         F.col("reason").alias("whatsapp_reason"),
         F.lit(True).alias("last_wa_sent"),
         true_("is_delivered").alias("last_wa_delivered"),
@@ -461,7 +461,8 @@ def final_report(ctx: ReportContext, master: DataFrame | None = None) -> DataFra
         status["WA Delivered"].alias("WA Delivered"),
         status["WA Read"].alias("WA Read"),
         status["DP Code (WhatsApp)"].alias("DP Code (WhatsApp)"),
-        F.when(F.col("whatsapp_channel_disposition") == "PTP - WhatsApp", F.col("whatsapp_latest_ptp_date")).alias("PTP Date (From WhatsApp)"),
+        # The period classification carries no reply dates, so a WhatsApp promise date is never known here.
+        F.lit(None).cast("date").alias("PTP Date (From WhatsApp)"),
         F.col("all_messages").alias("All WhatsApp Messages"),
         F.coalesce(F.col("last_collected_amount"), zero).alias("Last Collected Amount"),
         F.col("last_collection_date").alias("Last Collection Date"),
@@ -658,7 +659,7 @@ def loan_state(ctx: ReportContext) -> DataFrame:
         flat.withColumns({"blaster_dp_code": F.when(has_bcall, bcode), "blaster_not_connected_latest": ~F.col("blaster_connected_latest")}),
         "lb",
     )
-    labelled = cl.classify_whatsapp(
+    labelled = cl.whatsapp_engaged_label(
         flat,
         ctx.rules,
         F.coalesce(F.col("has_paid") == 1, F.lit(False)),
@@ -669,13 +670,13 @@ def loan_state(ctx: ReportContext) -> DataFrame:
     has_msg = F.col("whatsapp_sent_date").isNotNull()
     return labelled.withColumns(
         {
-            "whatsapp_latest_disposition": F.when(has_msg, F.col("dispo_label")),
-            "whatsapp_latest_ptp_date": F.when(has_msg & (F.col("dispo_label") == "PTP - WhatsApp"), F.to_date("promise_datetime")),
+            "whatsapp_latest_disposition": F.when(has_msg, F.col("engaged_label")),
+            "whatsapp_latest_ptp_date": F.when(has_msg & (F.col("engaged_label") == "PTP - WhatsApp"), F.to_date("promise_datetime")),
             "last_wa_sent": has_msg,
             "last_wa_delivered": true_("last_wa_delivered_raw"),
             "last_wa_read": true_("last_wa_read_raw"),
         }
-    ).drop("dispo_label", "dispo_rank_val", "dispo_category", "dispo_is_ptp_source", "v_text", "v_duration", "b_text", "text",
+    ).drop("engaged_label", "v_text", "v_duration", "b_text", "text",
            "connected", "has_paid", "has_denied", "has_ptp", "responded", "received_after_send", "promise_datetime",
            "last_wa_delivered_raw", "last_wa_read_raw")
 

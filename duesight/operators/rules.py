@@ -56,6 +56,16 @@ def rank_lookup(ranks: DataFrame) -> DataFrame:
     )
 
 
+def spelling_lookup(ranks: DataFrame) -> DataFrame:
+    """One ranking label per normalised key: the first declared (lowest ``rule_seq``), as stored."""
+    best = (
+        ranks.where(F.col("label").isNotNull())
+        .groupBy(label_key("label").alias("key"))
+        .agg(F.min(F.struct("rule_seq", "label")).alias("w"))
+    )
+    return best.select("key", F.col("w.label").alias("label"))
+
+
 def rule_lookup_tables(ranks: DataFrame, aliases: DataFrame) -> DataFrame:
     """Both lookups as one table: (lookup, key, target, rank_val, category)."""
     a = alias_lookup(aliases).select(
@@ -81,6 +91,9 @@ class RuleBook:
         sizes = {r.t: r.n for r in probe.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
         self.aliases = F.broadcast(alias_dim) if sizes.get("alias", 0) <= max_rows else alias_dim
         self.ranks = F.broadcast(rank_dim) if sizes.get("rank", 0) <= max_rows else rank_dim
+        # Same keys as the rank lookup, so the same bound holds.
+        spellings = spelling_lookup(ranks)
+        self.spellings = F.broadcast(spellings) if sizes.get("rank", 0) <= max_rows else spellings
 
     @classmethod
     def from_sources(cls, sources) -> "RuleBook":
@@ -105,6 +118,11 @@ class RuleBook:
         )
         return df.join(r, key == F.col(f"{prefix}rkey"), "left").drop(f"{prefix}rkey")
 
+    def with_spelling(self, df: DataFrame, key: Column, name: str) -> DataFrame:
+        """Left-join the first-declared ranking spelling of ``key`` as column ``name``."""
+        sp = self.spellings.select(F.col("key").alias(f"_{name}_k"), F.col("label").alias(name))
+        return df.join(sp, key == F.col(f"_{name}_k"), "left").drop(f"_{name}_k")
+
     def resolve(self, df: DataFrame, text: Column, connected: Column, out: str = "") -> DataFrame:
         """Resolve a raw label into ``label``, ``rank_val``, ``category`` and ``is_ptp_source``.
 
