@@ -18,7 +18,7 @@ from duesight.operators.attempts import BLASTER, CHANNEL_ORDER, CHANNEL_PRIORITY
 from duesight.operators.context import ReportContext
 
 
-def _channel_case(mapping: dict[str, int]) -> Column:
+def channel_case(mapping: dict[str, int]) -> Column:
     expr = None
     for name, value in mapping.items():
         expr = F.when(F.col("channel") == name, F.lit(value)) if expr is None else expr.when(F.col("channel") == name, F.lit(value))
@@ -118,7 +118,7 @@ def best_disposition(ctx: ReportContext, label: str = "label", rank: str = "rank
             [
                 asc(rank, DoubleType()),
                 desc("connected", BooleanType()),
-                asc(_channel_case(CHANNEL_PRIORITY), IntegerType()),
+                asc(channel_case(CHANNEL_PRIORITY), IntegerType()),
                 desc("attempt_date", DateType()),
                 desc(queue_key, LongType(), nulls_last=True),
                 asc(label, StringType()),
@@ -144,7 +144,7 @@ def latest_disposition(ctx: ReportContext, label: str = "label", category: str =
         first_by(
             [
                 desc("attempt_date", DateType()),
-                asc(_channel_case(CHANNEL_ORDER), IntegerType()),
+                asc(channel_case(CHANNEL_ORDER), IntegerType()),
                 desc("created_date", TimestampNTZType()),
                 desc("queue_id", LongType(), nulls_last=True),
                 asc(label, StringType()),
@@ -247,7 +247,7 @@ def last_connected(ctx: ReportContext) -> DataFrame:
     events = calls.unionByName(read).unionByName(answered)
     agg = events.groupBy("loan_mst_id").agg(
         first_by(
-            [desc("event_date", DateType()), asc(_channel_case(CHANNEL_ORDER), IntegerType())],
+            [desc("event_date", DateType()), asc(channel_case(CHANNEL_ORDER), IntegerType())],
             last_connected_date=F.col("event_date"),
             last_connected_channel=F.col("channel"),
         ).alias("w")
@@ -262,7 +262,7 @@ def last_call_duration(ctx: ReportContext) -> DataFrame:
         first_by(
             [
                 desc("created_date", TimestampNTZType()),
-                asc(_channel_case(CHANNEL_ORDER), IntegerType()),
+                asc(channel_case(CHANNEL_ORDER), IntegerType()),
                 desc("queue_id", LongType()),
                 desc("duration", IntegerType(), nulls_last=True),
             ],

@@ -259,7 +259,7 @@ def lookback_best_disposition(ctx: ReportContext) -> DataFrame:
         first_by(
             [
                 asc("lm_rank", DoubleType()),
-                asc(ft._channel_case(CHANNEL_ORDER), IntegerType()),
+                asc(ft.channel_case(CHANNEL_ORDER), IntegerType()),
                 desc("created_date", TimestampNTZType()),
                 desc("queue_id", LongType()),
                 asc("lm_label", StringType()),
@@ -524,8 +524,8 @@ def loan_state(ctx: ReportContext) -> DataFrame:
     conn = F.col("connected")
     wa_read = true_("is_read") | true_("received_after_send") | F.col("responded")
     wa_seen = true_("is_read") | true_("received_after_send")
-    channel_rank = ft._channel_case(CHANNEL_ORDER)
-    channel_priority = ft._channel_case({VOICE: 1, WHATSAPP: 2, BLASTER: 1})
+    channel_rank = ft.channel_case(CHANNEL_ORDER)
+    channel_priority = ft.channel_case({VOICE: 1, WHATSAPP: 2, BLASTER: 1})
     queue_key = F.when(~is_w, F.col("queue_id"))
     source_text = F.when(~is_w, F.col("text"))
     ts = F.col("created_date")
