@@ -32,7 +32,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    out = df.sparkSession.read.format(fmt).load(path)
+    # Read back with the known schema, so an empty result is still a typed table.
+    out = df.sparkSession.read.schema(df.schema).format(fmt).load(path)
     return out.select(*df.columns)
 
 

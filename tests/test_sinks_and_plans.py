@@ -74,3 +74,16 @@ def test_single_pass_master_equals_feature_composition(spark, data_dir, tables):
     composed = rp.final_report(ctx, rp.account_master_from_features(ctx))
     single = rp.final_report(ctx, rp.account_master(ctx))
     assert Counter(oracle.spark_rows(composed)) == Counter(oracle.spark_rows(single))
+
+
+def test_a_period_without_data_gives_typed_empty_tables(spark, data_dir):
+    import datetime as dt
+
+    from duesight.config import ReportRequest
+
+    root = os.path.join(data_dir, "sf0.001")
+    empty_period = ReportRequest(dt.date(2031, 1, 1), dt.date(2031, 1, 31))
+    log = jobs.attempt_log(spark, root, empty_period)
+    assert log.count() == 0 and "attempt_date" in log.columns
+    assert jobs.account_cohort(spark, root, empty_period).count() == 0
+    assert jobs.best_disposition(spark, root, empty_period).count() == 0

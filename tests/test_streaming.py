@@ -66,3 +66,24 @@ def test_attempt_counts_stream_matches_batch(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     con = oracle.duck(root)
     assert oracle.diff(jobs.attempt_stream_counts(spark, root), con, sql_checks.ATTEMPT_STREAM_COUNTS_SQL) is None
+
+
+def test_reply_stream_keeps_the_newest_reply_across_restarts(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="replies-", dir="/tmp")
+    parts = _split_into_files(spark, os.path.join(root, "attempt_responses.parquet"), os.path.join(work, "staged"), 3)
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    from duesight.operators.context import ReportContext
+
+    ctx = ReportContext(Sources.from_parquet(spark, root), JUNE_2026)
+    table, ckpt = os.path.join(work, "table"), os.path.join(work, "checkpoint")
+    for i, part in enumerate(parts):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(incoming, f"p{i}-{name}"))
+        q = sj.response_stream_latest(spark, incoming, JUNE_2026, ctx.cohort, ctx.voice, table, ckpt, max_files_per_trigger=1)
+        sj.run_to_completion(q)
+    result = VersionedTable(spark, table).read()
+    assert oracle.diff(result.select("loan_mst_id", "response_id", "status", "promise_date_time", "response_date_time"),
+                       oracle.duck(root), sql_checks.RESPONSE_STREAM_LATEST_SQL) is None
