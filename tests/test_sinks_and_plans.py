@@ -87,3 +87,14 @@ def test_a_period_without_data_gives_typed_empty_tables(spark, data_dir):
     assert log.count() == 0 and "attempt_date" in log.columns
     assert jobs.account_cohort(spark, root, empty_period).count() == 0
     assert jobs.best_disposition(spark, root, empty_period).count() == 0
+
+
+def test_per_loan_features_combine_before_the_shuffle(spark, data_dir):
+    """A hot loan is reduced in each map task: the top-1 aggregate runs partially before the
+    exchange by loan, and the cohort restriction is joined after it, not pushed below it."""
+    plan = _plan(jobs.best_disposition(spark, os.path.join(data_dir, "sf0.001")))
+    lines = plan.split("\n")
+    partial = [i for i, line in enumerate(lines) if "partial_min(struct(_k0_0" in line]
+    exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(loan_mst_id" in line]
+    assert partial and exchange and min(exchange) < max(partial)
+    assert "LeftSemi" not in "".join(line for line in lines[: min(exchange)] if "loan_mst_id" in line)
