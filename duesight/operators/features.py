@@ -310,9 +310,11 @@ def daily_dispositions(ctx: ReportContext, label: str = "label") -> DataFrame:
     The match fans out: every call carrying the last call's queue id (any loan
     or day) contributes a row with its own label, as the report does.
     """
-    voice = ctx.attempts.where(F.col("channel") == VOICE)
-    last = voice.groupBy("loan_mst_id", "attempt_date").agg(
+    # The last call per (loan, day) is chosen before cohort loans are kept, so a hot loan is
+    # combined map-side; the labels of all cohort calls then join on queue id.
+    last = ctx.period_attempts.where(F.col("channel") == VOICE).groupBy("loan_mst_id", "attempt_date").agg(
         first_by([desc("created_date", TimestampNTZType()), desc("queue_id", LongType())], q=F.col("queue_id")).alias("w")
     ).select("loan_mst_id", "attempt_date", F.col("w.q").alias("voicebot_queue_id"))
-    labels = voice.select(F.col("queue_id").alias("voicebot_queue_id"), F.col(label).alias("label"))
+    last = ctx.per_loan(last)
+    labels = ctx.attempts.where(F.col("channel") == VOICE).select(F.col("queue_id").alias("voicebot_queue_id"), F.col(label).alias("label"))
     return last.join(labels, "voicebot_queue_id", "inner").select("loan_mst_id", "attempt_date", "voicebot_queue_id", "label")
