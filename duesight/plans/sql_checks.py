@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns, used to test the jobs.
+"""SQL statements (DuckDB dialect) of what each job returns, used to test the jobs.
 
 Each constant is a standalone query over the source tables registered as
 views under their own names, for the standard run (June 2026, tenant 53,

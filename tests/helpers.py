@@ -1,4 +1,7 @@
-"""Small in-memory source tables for hand-worked cases."""
+"""Small in-memory source tables for hand-worked cases.
+
+Account numbers, names, mobiles, messages and amounts built here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

@@ -14,6 +14,7 @@ JUNE = ReportRequest(dt.date(2026, 6, 1), dt.date(2026, 6, 30))
 
 
 def alloc(acc, when, **kw):
+    # A made-up allocation row; the mobile number is invented for the test.
     row = dict(disbursement_id=acc, bank_mst_id=53, inserted_date=ts(when), mobile_no="9876543210", emi_amount=money(1000))
     row.update(kw)
     return row

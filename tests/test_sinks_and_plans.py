@@ -65,7 +65,7 @@ def test_report_rows_match_reportable_accounts(spark, data_dir):
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_single_pass_master_equals_feature_composition(spark, data_dir, tables):
-    import oracle
+    import sql_compare
     from collections import Counter
 
     from duesight.operators import report as rp
@@ -73,7 +73,7 @@ def test_single_pass_master_equals_feature_composition(spark, data_dir, tables):
     ctx = rp.report_context(Sources.from_parquet(spark, os.path.join(data_dir, tables)), JUNE_2026, materialize=True)
     composed = rp.final_report(ctx, rp.account_master_from_features(ctx))
     single = rp.final_report(ctx, rp.account_master(ctx))
-    assert Counter(oracle.spark_rows(composed)) == Counter(oracle.spark_rows(single))
+    assert Counter(sql_compare.spark_rows(composed)) == Counter(sql_compare.spark_rows(single))
 
 
 def test_a_period_without_data_gives_typed_empty_tables(spark, data_dir):

@@ -1,10 +1,10 @@
-"""Every job with reference SQL returns exactly the SQL's rows, on the sample and on the odd tables."""
+"""Every job with a SQL statement of its result returns exactly that statement's rows, on the sample and on the odd tables."""
 
 import os
 
 import pytest
 
-import oracle
+import sql_compare
 from duesight.plans import jobs, sql_checks
 
 NAMES = sorted(n[: -len("_SQL")].lower() for n in dir(sql_checks) if n.endswith("_SQL"))
@@ -15,12 +15,12 @@ def tables(request, data_dir):
     root = os.path.join(data_dir, request.param)
     if not os.path.isdir(root):
         pytest.skip(f"no {request.param} tables")
-    return root, oracle.duck(root)
+    return root, sql_compare.duck(root)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_its_sql_statement(spark, tables, name):
     root, con = tables
     df = getattr(jobs, name)(spark, root)
-    problem = oracle.diff(df, con, getattr(sql_checks, name.upper() + "_SQL"))
+    problem = sql_compare.diff(df, con, getattr(sql_checks, name.upper() + "_SQL"))
     assert problem is None, problem

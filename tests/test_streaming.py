@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-import oracle
+import sql_compare
 from duesight.config import JUNE_2026
 from duesight.operators.cohort import account_cohort
 from duesight.plans import sql_checks
@@ -43,8 +43,8 @@ def test_payment_stream_restarts_without_loss_or_double_count(spark, data_dir):
         run()
     run()  # a restart with nothing new changes nothing
     result = VersionedTable(spark, table).read()
-    con = oracle.duck(root)
-    assert oracle.diff(result.select("disbursement_id", "total_collected", "last_collection_date", "last_collected_amount"),
+    con = sql_compare.duck(root)
+    assert sql_compare.diff(result.select("disbursement_id", "total_collected", "last_collection_date", "last_collected_amount"),
                        con, sql_checks.PAYMENT_UPSERT_SQL) is None
 
 
@@ -64,8 +64,8 @@ def test_attempt_counts_stream_matches_batch(spark, data_dir):
     from duesight.plans import jobs
 
     root = os.path.join(data_dir, "sf0.001")
-    con = oracle.duck(root)
-    assert oracle.diff(jobs.attempt_stream_counts(spark, root), con, sql_checks.ATTEMPT_STREAM_COUNTS_SQL) is None
+    con = sql_compare.duck(root)
+    assert sql_compare.diff(jobs.attempt_stream_counts(spark, root), con, sql_checks.ATTEMPT_STREAM_COUNTS_SQL) is None
 
 
 def test_reply_stream_keeps_the_newest_reply_across_restarts(spark, data_dir):
@@ -85,5 +85,5 @@ def test_reply_stream_keeps_the_newest_reply_across_restarts(spark, data_dir):
         q = sj.response_stream_latest(spark, incoming, JUNE_2026, ctx.cohort, ctx.voice, table, ckpt, max_files_per_trigger=1)
         sj.run_to_completion(q)
     result = VersionedTable(spark, table).read()
-    assert oracle.diff(result.select("loan_mst_id", "response_id", "status", "promise_date_time", "response_date_time"),
-                       oracle.duck(root), sql_checks.RESPONSE_STREAM_LATEST_SQL) is None
+    assert sql_compare.diff(result.select("loan_mst_id", "response_id", "status", "promise_date_time", "response_date_time"),
+                       sql_compare.duck(root), sql_checks.RESPONSE_STREAM_LATEST_SQL) is None
