@@ -98,8 +98,3 @@ def flag(c) -> Column:
 def true_(c) -> Column:
     """Null-safe truth: null counts as false."""
     return F.coalesce(col_(c), F.lit(False))
-
-
-def respell_busy(c) -> Column:
-    """Any-case ``busy`` inside a label becomes ``Busy``."""
-    return F.regexp_replace(col_(c), "(?i)busy", "Busy")

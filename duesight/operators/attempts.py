@@ -49,10 +49,6 @@ def _period(df: DataFrame, request: ReportRequest) -> DataFrame:
     return df.where((F.col("bank_mst_id") == request.tenant) & in_days(F.col("created_date"), request.start_date, request.end_date))
 
 
-def voice_eligible(calls: DataFrame) -> DataFrame:
-    return calls.where((F.col("call_tried") > 0) & F.col("call_id").isNotNull() & (F.col("call_id") != ""))
-
-
 def whatsapp_eligible(sends: DataFrame) -> DataFrame:
     return sends.where(true_("is_sent"))
 

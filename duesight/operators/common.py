@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType
+from pyspark.sql.types import TimestampNTZType
 
 # Rows a dimension may hold before it is joined by shuffle instead of broadcast.
 MAX_BROADCAST_ROWS = 100_000
@@ -17,25 +17,6 @@ def ts_lit(day: dt.date) -> Column:
     return F.lit(day.isoformat() + " 00:00:00").cast(TimestampNTZType())
 
 
-def date_lit(day: dt.date) -> Column:
-    return F.lit(day.isoformat()).cast(DateType())
-
-
 def in_days(ts: Column, start: dt.date, end: dt.date) -> Column:
     """The date of ``ts`` lies in ``[start, end]``, as a half-open timestamp range for pushdown."""
     return (ts >= ts_lit(start)) & (ts < ts_lit(end + dt.timedelta(days=1)))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    Counts one row past the bound, so the check reads little even for a large
-    input; beyond the bound the plain frame is returned and Spark shuffles.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def semi(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows of ``df`` whose ``on`` value occurs in ``keys`` (a left semi join)."""
-    return df.join(keys.select(on), on, "left_semi")
