@@ -344,7 +344,7 @@ def account_master_from_features(ctx: ReportContext) -> DataFrame:
     code_up = F.upper(F.coalesce(F.col("dp_code"), F.lit("")))
     return m.withColumns(
         {
-            "calling_date": F.greatest("calling_date", "blaster_calling_date", "whatsapp_sent_date"),
+            "calling_date": F.greatest("calling_date", "blaster_calling_date"),
             "voice_calling_date": F.col("calling_date"),
             "dp_code": F.when(code_up.contains("FAILED") | code_up.contains("CONGESTION"), F.lit("NO ANSWER")).otherwise(F.col("dp_code")),
             "last_connected_call_duration": F.when(calls_last, F.col("last_connected_call_duration")),
@@ -706,7 +706,7 @@ def account_master(ctx: ReportContext) -> DataFrame:
     code_up = F.upper(F.coalesce(F.col("dp_code"), F.lit("")))
     return m.withColumns(
         {
-            "calling_date": F.greatest("calling_date", "blaster_calling_date", "whatsapp_sent_date"),
+            "calling_date": F.greatest("calling_date", "blaster_calling_date"),
             "voice_calling_date": F.col("calling_date"),
             "dp_code": F.when(code_up.contains("FAILED") | code_up.contains("CONGESTION"), F.lit("NO ANSWER")).otherwise(F.col("dp_code")),
             "last_connected_call_duration": F.when(calls_last, F.col("last_connected_call_duration")),
