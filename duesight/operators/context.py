@@ -39,9 +39,14 @@ class ReportContext:
 
     def _keep(self, df: DataFrame, name: str = "stage") -> DataFrame:
         if self.materialize:
-            from duesight.sources.sinks import run_dir, write_table
+            from duesight.sources.sinks import has_shared_dir, run_dir, write_table
 
-            return write_table(df, run_dir(df.sparkSession, name))
+            if has_shared_dir(df.sparkSession):
+                return write_table(df, run_dir(df.sparkSession, name))
+            # No shared folder configured: keep the stage in executor memory and disk instead.
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._persisted.append(df)
+            return df
         if self.persist:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._persisted.append(df)

@@ -21,6 +21,10 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's output under the shared folder."""
     return f"{shared_dir(spark)}/duesight/{name}/run-{uuid.uuid4().hex}"
