@@ -95,8 +95,24 @@ class ReportContext:
         """Keep the cohort's loans of a per-loan aggregate."""
         return at.keep_cohort_keys(df, self.cohort)
 
+    @cached_property
+    def plain_attempts(self) -> DataFrame:
+        """Eligible period attempts of any loan without labels, for features that read no label.
+
+        When the run keeps a shared labelled table, that table serves here too, so the
+        sources are still scanned once.
+        """
+        if self.materialize or self.persist:
+            return self.period_attempts
+        return at.period_attempts(self.sources, self.request)
+
+    @cached_property
+    def plain_cohort_attempts(self) -> DataFrame:
+        """Eligible period attempts on cohort loans, without labels."""
+        return at.restrict_to_cohort(self.plain_attempts, self.cohort)
+
     def channel(self, name: str) -> DataFrame:
-        return self.attempts.where(F.col("channel") == name)
+        return self.plain_cohort_attempts.where(F.col("channel") == name)
 
     @cached_property
     def voice(self) -> DataFrame:

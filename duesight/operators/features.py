@@ -47,7 +47,7 @@ def _label_order() -> list:
 
 def attempt_totals(ctx: ReportContext) -> DataFrame:
     """Sum of dial tries per loan for voice and Blaster (a row with 3 tries adds 3)."""
-    calls = ctx.period_attempts.where(F.col("channel").isin(VOICE, BLASTER))
+    calls = ctx.plain_attempts.where(F.col("channel").isin(VOICE, BLASTER))
     agg = calls.groupBy("loan_mst_id").agg(
         F.coalesce(F.sum(F.when(F.col("channel") == VOICE, F.col("tries"))), F.lit(0)).cast("long").alias("voice_tries"),
         F.coalesce(F.sum(F.when(F.col("channel") == BLASTER, F.col("tries"))), F.lit(0)).cast("long").alias("blaster_tries"),
@@ -191,10 +191,10 @@ def _wa_with_flags(ctx: ReportContext, base: DataFrame) -> DataFrame:
 
 def connection_flags(ctx: ReportContext) -> DataFrame:
     """Per attempted loan: attempted (1), connected anywhere, by voice, by Blaster."""
-    wa = _wa_with_flags(ctx, ctx.period_attempts.where(F.col("channel") == WHATSAPP))
+    wa = _wa_with_flags(ctx, ctx.plain_attempts.where(F.col("channel") == WHATSAPP))
     wa_conn = wa.select("loan_mst_id", F.lit(WHATSAPP).alias("channel"),
                         (true_("is_read") | true_("received_after_send") | F.col("responded")).alias("conn"))
-    calls = ctx.period_attempts.where(F.col("channel") != WHATSAPP).select("loan_mst_id", "channel", F.col("connected").alias("conn"))
+    calls = ctx.plain_attempts.where(F.col("channel") != WHATSAPP).select("loan_mst_id", "channel", F.col("connected").alias("conn"))
     both = calls.unionByName(wa_conn)
     agg = both.groupBy("loan_mst_id").agg(
         F.lit(1).alias("unique_total_attempt"),
@@ -207,7 +207,7 @@ def connection_flags(ctx: ReportContext) -> DataFrame:
 
 def whatsapp_connected(ctx: ReportContext) -> DataFrame:
     """Per loan sent a message: any message read, replied to or answered."""
-    wa = _wa_with_flags(ctx, ctx.period_attempts.where(F.col("channel") == WHATSAPP))
+    wa = _wa_with_flags(ctx, ctx.plain_attempts.where(F.col("channel") == WHATSAPP))
     agg = wa.groupBy("loan_mst_id").agg(
         _any_int(true_("is_read") | true_("received_after_send") | F.col("responded")).alias("wa_connected")
     )
@@ -216,7 +216,7 @@ def whatsapp_connected(ctx: ReportContext) -> DataFrame:
 
 def whatsapp_funnel(ctx: ReportContext) -> DataFrame:
     """Per loan: messages sent, delivered, read and connected (read equals connected)."""
-    wa = _wa_with_flags(ctx, ctx.period_attempts.where(F.col("channel") == WHATSAPP))
+    wa = _wa_with_flags(ctx, ctx.plain_attempts.where(F.col("channel") == WHATSAPP))
     read = true_("is_read") | true_("received_after_send") | F.col("responded")
     delivered = read | true_("is_delivered")
     agg = wa.groupBy("loan_mst_id").agg(
@@ -234,10 +234,10 @@ def last_connected(ctx: ReportContext) -> DataFrame:
     WhatsApp connects on the send date when read or replied to, and on the
     latest reply date (which may fall after the period) when answered.
     """
-    calls = ctx.period_attempts.where((F.col("channel") != WHATSAPP) & F.col("connected")).select(
+    calls = ctx.plain_attempts.where((F.col("channel") != WHATSAPP) & F.col("connected")).select(
         "loan_mst_id", "channel", F.col("attempt_date").alias("event_date")
     )
-    wa = _wa_with_flags(ctx, ctx.period_attempts.where(F.col("channel") == WHATSAPP))
+    wa = _wa_with_flags(ctx, ctx.plain_attempts.where(F.col("channel") == WHATSAPP))
     read = wa.where(true_("is_read") | true_("received_after_send")).select(
         "loan_mst_id", "channel", F.col("attempt_date").alias("event_date")
     )
@@ -257,7 +257,7 @@ def last_connected(ctx: ReportContext) -> DataFrame:
 
 def last_call_duration(ctx: ReportContext) -> DataFrame:
     """Raw duration of the newest connected call (voice before Blaster on equal times)."""
-    calls = ctx.period_attempts.where((F.col("channel") != WHATSAPP) & F.col("connected"))
+    calls = ctx.plain_attempts.where((F.col("channel") != WHATSAPP) & F.col("connected"))
     agg = calls.groupBy("loan_mst_id").agg(
         first_by(
             [
@@ -274,7 +274,7 @@ def last_call_duration(ctx: ReportContext) -> DataFrame:
 
 def max_call_duration(ctx: ReportContext) -> DataFrame:
     """Longest connected call (unknown as 0) over voice and Blaster, and over voice alone."""
-    calls = ctx.period_attempts.where((F.col("channel") != WHATSAPP) & F.col("connected"))
+    calls = ctx.plain_attempts.where((F.col("channel") != WHATSAPP) & F.col("connected"))
     d = F.coalesce(F.col("duration"), F.lit(0))
     agg = calls.groupBy("loan_mst_id").agg(
         F.max(d).alias("max_connected_duration"),
@@ -285,7 +285,7 @@ def max_call_duration(ctx: ReportContext) -> DataFrame:
 
 def latest_connected_call(ctx: ReportContext) -> DataFrame:
     """Conclusion and recording of the newest connected voice call."""
-    calls = ctx.period_attempts.where((F.col("channel") == VOICE) & F.col("connected"))
+    calls = ctx.plain_attempts.where((F.col("channel") == VOICE) & F.col("connected"))
     agg = calls.groupBy("loan_mst_id").agg(
         first_by(
             [
@@ -312,7 +312,7 @@ def daily_dispositions(ctx: ReportContext, label: str = "label") -> DataFrame:
     """
     # The last call per (loan, day) is chosen before cohort loans are kept, so a hot loan is
     # combined map-side; the labels of all cohort calls then join on queue id.
-    last = ctx.period_attempts.where(F.col("channel") == VOICE).groupBy("loan_mst_id", "attempt_date").agg(
+    last = ctx.plain_attempts.where(F.col("channel") == VOICE).groupBy("loan_mst_id", "attempt_date").agg(
         first_by([desc("created_date", TimestampNTZType()), desc("queue_id", LongType())], q=F.col("queue_id")).alias("w")
     ).select("loan_mst_id", "attempt_date", F.col("w.q").alias("voicebot_queue_id"))
     last = ctx.per_loan(last)

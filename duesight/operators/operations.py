@@ -11,7 +11,7 @@ from duesight.operators.context import ReportContext
 
 def daily_channel_activity(ctx: ReportContext) -> DataFrame:
     """Per day and channel: attempts, connected attempts, loans reached and loans connected."""
-    att = ctx.attempts
+    att = ctx.plain_cohort_attempts
     return att.groupBy("attempt_date", "channel").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(F.col("connected"), F.lit(1))).alias("connected_attempts"),
@@ -26,7 +26,7 @@ def campaign_performance(ctx: ReportContext) -> DataFrame:
     A promise counts once per campaign when its reply names the queue id of
     any of the campaign's attempts.
     """
-    att = ctx.attempts.where(F.col("channel").isin(VOICE, WHATSAPP))
+    att = ctx.plain_cohort_attempts.where(F.col("channel").isin(VOICE, WHATSAPP))
     base = att.groupBy("channel", "campaign_mst_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(F.col("connected"), F.lit(1))).alias("connected_attempts"),
@@ -60,7 +60,7 @@ def campaign_performance(ctx: ReportContext) -> DataFrame:
 
 def dnd_contact_violations(ctx: ReportContext) -> DataFrame:
     """Do-not-disturb cohort accounts contacted in the period, with attempts per channel."""
-    per_loan = ctx.period_attempts.groupBy("loan_mst_id").agg(
+    per_loan = ctx.plain_attempts.groupBy("loan_mst_id").agg(
         F.count(F.when(F.col("channel") == VOICE, F.lit(1))).alias("voice_attempts"),
         F.count(F.when(F.col("channel") == WHATSAPP, F.lit(1))).alias("whatsapp_attempts"),
         F.count(F.when(F.col("channel") == BLASTER, F.lit(1))).alias("blaster_attempts"),
@@ -74,7 +74,7 @@ def dnd_contact_violations(ctx: ReportContext) -> DataFrame:
 
 def uncontacted_accounts(ctx: ReportContext) -> DataFrame:
     """Cohort accounts with no eligible attempt on any channel in the period."""
-    attempted = ctx.period_attempts.groupBy("loan_mst_id").agg(F.count(F.lit(1)).alias("n")).select("loan_mst_id")
+    attempted = ctx.plain_attempts.groupBy("loan_mst_id").agg(F.count(F.lit(1)).alias("n")).select("loan_mst_id")
     return ctx.cohort.join(attempted, "loan_mst_id", "left_anti").select(
         "disbursement_id", "loan_mst_id", "branch_code", "loan_status", "emi_amount"
     )

@@ -114,7 +114,7 @@ def carrier_code_map(spark, root, request=None) -> DataFrame:
 def attempt_log(spark, root, request=None) -> DataFrame:
     """Eligible period attempts on cohort loans, written partitioned by attempt day."""
     ctx = _ctx(spark, root, request)
-    log = ctx.attempts.select(*ATTEMPT_LOG_COLUMNS)
+    log = ctx.plain_cohort_attempts.select(*ATTEMPT_LOG_COLUMNS)
     return write_table(log, run_dir(spark, "attempt_log"), partition_by=["attempt_date"])
 
 
