@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, Lo
 
 from duesight.config import ReportRequest
 from duesight.functions.ordering import asc, desc, first_by
-from duesight.functions.text import day_label, effective_duration, has_recording, quote_code, strip_edges, true_
+from duesight.functions.text import effective_duration, has_recording, quote_code, strip_edges, true_
 from duesight.operators import classify as cl
 from duesight.operators import features as ft
 from duesight.operators import payments as pay
@@ -285,8 +285,11 @@ def daily_call_timeline(ctx: ReportContext, accounts: DataFrame) -> DataFrame:
     daily = ft.daily_dispositions(ctx, label="dispo_label")
     days = ctx.request.days
     names = [d.strftime("%d-%b-%y") for d in days]
-    per_day = daily.groupBy("loan_mst_id", day_label("attempt_date").alias("day")).agg(F.max("label").alias("label"))
-    wide = per_day.groupBy("loan_mst_id").pivot("day", names).agg(F.first("label"))
+    # One conditional maximum per period day in a single aggregation by loan (a repeated queue id
+    # can match several labels on one day; the greatest is shown).
+    wide = daily.groupBy("loan_mst_id").agg(
+        *[F.max(F.when(F.col("attempt_date") == F.lit(d), F.col("label"))).alias(n) for d, n in zip(days, names)]
+    )
     out = accounts.select("disbursement_id", "loan_mst_id").join(wide, "loan_mst_id", "left")
     return out.select("disbursement_id", "loan_mst_id", *[F.coalesce(F.col(f"`{n}`"), F.lit("")).alias(n) for n in names])
 
