@@ -9,20 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_CONF = "spark.duesight.output.dir"
 
 
+def _configured_dir(spark: SparkSession) -> str | None:
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    return root
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables.
 
-    Taken from ``spark.duesight.output.dir`` if set, else from the cluster's
-    ``spark.checkpoint.dir``; never a machine-local temporary folder.
+    In order: ``spark.duesight.output.dir``, the cluster's ``spark.checkpoint.dir`` (or the
+    context's checkpoint directory), then the SQL warehouse directory where the session keeps
+    its tables. The folder comes from the session's settings, never from a temporary folder.
     """
-    root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = _configured_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder")
     return root.rstrip("/")
 
 
 def has_shared_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None))
+    """Whether a shared folder is configured explicitly (output or checkpoint directory)."""
+    return bool(_configured_dir(spark))
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
