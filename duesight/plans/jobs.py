@@ -184,34 +184,64 @@ def communication_summary(spark, root, request=None) -> DataFrame:
 
 
 def build_communication_summary(ctx: ReportContext) -> DataFrame:
-    best = ft.best_disposition(ctx).select("loan_mst_id", "best_disposition", "best_category", "best_channel", "best_date")
-
-    def prefixed(df, prefix, date_col, attempts_col):
-        return df.select(
-            "loan_mst_id",
-            F.col(date_col).alias(f"{prefix}_last_date"),
-            F.col(attempts_col).alias(f"{prefix}_attempts"),
-            F.col("connected_count").alias(f"{prefix}_connected_count"),
-            F.col("cn_nc").alias(f"{prefix}_cn_nc"),
-            F.col("cn_flag").alias(f"{prefix}_cn_flag"),
-            F.col("latest_label").alias(f"{prefix}_latest_label"),
-            F.col("latest_label").alias(f"{prefix}_lm_dispo"),
-        )
+    """Cohort rows with best disposition and the three channel summaries, from one pass by loan.
 
+    A channel's columns are all null for a loan without rows on that channel, counts included.
+    """
+    from duesight.functions.ordering import asc, desc, first_by
+    from duesight.functions.text import true_
+    from duesight.operators.attempts import BLASTER
+    from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType
+
+    att = ctx.all_attempts
+    ch, logged, conn = F.col("channel"), F.col("logged"), F.col("connected")
+    is_v, is_w, is_b = ch == VOICE, (ch == WHATSAPP) & logged, (ch == BLASTER) & logged
+    latest_label_order = [desc("attempt_date", DateType()), desc("queue_id", LongType()), asc("label", StringType())]
+    queue_key = F.when(ch != WHATSAPP, F.col("queue_id"))
+    best_order = [
+        asc("rank_val", DoubleType()), desc("connected", BooleanType()),
+        asc(ft.channel_case({VOICE: 1, WHATSAPP: 2, BLASTER: 1}), IntegerType()), desc("attempt_date", DateType()),
+        desc(queue_key, LongType(), nulls_last=True), asc("label", StringType()),
+        asc(F.when(ch != WHATSAPP, F.col("text")), StringType(), nulls_last=True),
+    ]
+    agg = att.groupBy("loan_mst_id").agg(
+        first_by(best_order, where=logged, d=F.col("label"), c=F.col("category"), ch=ch, dt=F.col("attempt_date")).alias("best"),
+        F.to_date(F.max(F.when(is_v, F.col("created_date")))).alias("voice_last_date"),
+        F.count(F.when(is_v, F.lit(1))).alias("voice_n"),
+        F.count(F.when(is_v & conn, F.lit(1))).alias("voice_cn"),
+        first_by(latest_label_order, where=is_v & logged, label=F.col("label")).alias("voice_l"),
+        F.to_date(F.max(F.when(is_w, F.col("created_date")))).alias("wa_last_date"),
+        F.count(F.when(is_w, F.lit(1))).alias("wa_n"),
+        F.count(F.when(is_w & (true_("is_read") | true_("received_after_send")), F.lit(1))).alias("wa_cn"),
+        first_by(latest_label_order, where=is_w, label=F.col("label")).alias("wa_l"),
+        F.to_date(F.max(F.when(is_b, F.col("created_date")))).alias("blaster_last_date"),
+        F.count(F.when(is_b, F.lit(1))).alias("blaster_n"),
+        F.count(F.when(is_b & conn, F.lit(1))).alias("blaster_cn"),
+        first_by(latest_label_order, where=is_b, label=F.col("label")).alias("blaster_l"),
+    )
+
+    def channel_cols(prefix):
+        present = F.col(f"{prefix}_n") > 0
+        return [
+            F.when(present, F.col(f"{prefix}_last_date")).alias(f"{prefix}_last_date"),
+            F.when(present, F.col(f"{prefix}_n")).alias(f"{prefix}_attempts"),
+            F.when(present, F.col(f"{prefix}_cn")).alias(f"{prefix}_connected_count"),
+            F.when(present, F.when(F.col(f"{prefix}_cn") > 0, F.lit("Connected")).otherwise(F.lit("Not Connected"))).alias(f"{prefix}_cn_nc"),
+            F.when(present, F.when(F.col(f"{prefix}_cn") > 0, F.lit(1)).otherwise(F.lit(0))).alias(f"{prefix}_cn_flag"),
+            F.when(present, F.col(f"{prefix}_l.label")).alias(f"{prefix}_latest_label"),
+            F.when(present, F.col(f"{prefix}_l.label")).alias(f"{prefix}_lm_dispo"),
+        ]
+
+    per_loan = agg.select(
+        "loan_mst_id",
+        F.col("best.d").alias("best_disposition"), F.col("best.c").alias("best_category"),
+        F.col("best.ch").alias("best_channel"), F.col("best.dt").alias("best_date"),
+        *channel_cols("voice"), *channel_cols("wa"), *channel_cols("blaster"),
+    )
     base = ctx.cohort.select(
         "disbursement_id", "loan_mst_id", "customer_name", "mobile_no", "branch_code", "loan_status", "dnd", "emi_amount"
     )
-    return (
-        base.join(best, "loan_mst_id", "left")
-        .join(prefixed(ft.voice_summary(ctx), "voice", "calling_date", "call_attempts"), "loan_mst_id", "left")
-        .join(prefixed(ft.whatsapp_summary(ctx), "wa", "sent_date", "attempts"), "loan_mst_id", "left")
-        .join(prefixed(ft.blaster_summary(ctx), "blaster", "calling_date", "attempts"), "loan_mst_id", "left")
-        .select(
-            "disbursement_id", "loan_mst_id", "customer_name", "mobile_no", "branch_code", "loan_status", "dnd", "emi_amount",
-            "best_disposition", "best_category", "best_channel", "best_date",
-            *[f"{p}_{c}" for p in ("voice", "wa", "blaster") for c in ("last_date", "attempts", "connected_count", "cn_nc", "cn_flag", "latest_label", "lm_dispo")],
-        )
-    )
+    return base.join(per_loan, "loan_mst_id", "left")
 
 
 # Connections and durations -------------------------------------------------------
