@@ -52,7 +52,7 @@ def channel_dispositions(ctx: ReportContext, channel: str) -> DataFrame:
 def latest_call(ctx: ReportContext) -> DataFrame:
     """Each loan's newest voice call: code, category, reason, reply flags, connected and
     not-connected counts and the sum of tries."""
-    calls = ctx.period_attempts.where(F.col("channel") == VOICE)
+    calls = ctx.plain_attempts.where(F.col("channel") == VOICE)
     agg = calls.groupBy("loan_mst_id").agg(
         first_by(
             [desc("created_date", TimestampNTZType()), desc("queue_id", LongType())],
@@ -98,7 +98,7 @@ def latest_call(ctx: ReportContext) -> DataFrame:
 
 def latest_blaster(ctx: ReportContext) -> DataFrame:
     """Each loan's newest Blaster call: code, category, conclusion, raw duration and counts."""
-    calls = ctx.period_attempts.where(F.col("channel") == BLASTER)
+    calls = ctx.plain_attempts.where(F.col("channel") == BLASTER)
     agg = calls.groupBy("loan_mst_id").agg(
         first_by(
             [desc("created_date", TimestampNTZType()), desc("queue_id", LongType())],
@@ -137,7 +137,7 @@ def latest_whatsapp(ctx: ReportContext) -> DataFrame:
     """Each loan's most engaged message: answered first, then with text or read, replied
     to or delivered; newest within each, labelled with its real reply flags."""
     flags = ctx.whatsapp_flags.withColumnRenamed("whatsapp_queue_id", "queue_id")
-    msgs = ctx.attempts.where(F.col("channel") == WHATSAPP).drop(*[c for c in ctx.attempts.columns if c.startswith("dispo_")])
+    msgs = ctx.plain_cohort_attempts.where(F.col("channel") == WHATSAPP)
     msgs = msgs.join(flags, "queue_id", "left")
     responded = F.coalesce(F.col("has_any_response") == 1, F.lit(False))
     has_text = ~(F.col("text").isNull() | (strip_edges(F.col("text")) == ""))
