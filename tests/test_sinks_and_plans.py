@@ -98,3 +98,13 @@ def test_per_loan_features_combine_before_the_shuffle(spark, data_dir):
     exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(loan_mst_id" in line]
     assert partial and exchange and min(exchange) < max(partial)
     assert "LeftSemi" not in "".join(line for line in lines[: min(exchange)] if "loan_mst_id" in line)
+
+
+def test_command_line_writes_the_report(spark, data_dir, capsys):
+    from duesight.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/report"
+    main(["--tables", os.path.join(data_dir, "sf0.001"), "--start", "2026-06-01", "--end", "2026-06-30", "--out", out, "--format", "csv"])
+    assert "report rows" in capsys.readouterr().out
+    back = spark.read.option("header", "true").csv(out)
+    assert back.columns[0] == "Account Number" and back.count() > 0
