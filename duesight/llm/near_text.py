@@ -249,3 +249,18 @@ def near_text_components(documents: DataFrame, width: int = 5, percent: int = 80
     components = connected_components(links).select(F.col("node").alias("first_id"), "component")
     known = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
     return named.join(components, "first_id", "left").select("doc_id", "n_shingles", known.alias("component_id"))
+
+
+def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near copies: of each component only the row with the smallest doc_id stays.
+
+    If several rows have that id, one of them stays. Rows without a doc_id all stay.
+    """
+    found = scratch_table(near_text_components(documents, width, percent), "near_text")
+    copies = found.where("component_id <> doc_id").select("doc_id").distinct()
+    kept = documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    repeated = found.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.limit(1).count():
+        return kept
+    one = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*documents.columns).unionByName(one)
