@@ -24,6 +24,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ["email", "ip", "card", "phone"]
+_CONTEXT = 40
 
 #: Values that may be identifiers: at least six characters, four of them digits.
 IDENTIFIER = r"(?<![A-Za-z0-9@._+-])(?=(?:[A-Za-z@._+-]*+[0-9]){4})[A-Za-z0-9@._+-]{6,}+"
@@ -42,16 +43,22 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def base_spans(text: Column) -> dict[str, Column]:
-    """Start and end of the valid matches of each kind, from left to right."""
+    """The valid matches of each kind from left to right, as ``_instance`` puts them."""
     part = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
     count = lambda s: F.length(_digits(s["value"]))
     found = {
-        "email": find_spans(text, EMAIL, maybe=F.contains(text, F.lit("@"))),
-        "ip": F.filter(find_spans(text, IP), lambda s: s["value"].rlike(rf"^{part}(?:\.{part}){{3}}$")),
-        "card": F.filter(find_spans(text, CARD), lambda s: (count(s) <= 19) & passes_luhn(_digits(s["value"]))),
-        "phone": F.filter(find_spans(text, PHONE, maybe=F.contains(text, F.lit("+"))), lambda s: count(s).between(9, 15)),
+        "email": find_spans(text, EMAIL, _CONTEXT, maybe=F.contains(text, F.lit("@"))),
+        "ip": F.filter(find_spans(text, IP, _CONTEXT), lambda s: s["value"].rlike(rf"^{part}(?:\.{part}){{3}}$")),
+        "card": F.filter(find_spans(text, CARD, _CONTEXT), lambda s: (count(s) <= 19) & passes_luhn(_digits(s["value"]))),
+        "phone": F.filter(find_spans(text, PHONE, _CONTEXT, maybe=F.contains(text, F.lit("+"))), lambda s: count(s).between(9, 15)),
     }
-    return {kind: F.transform(spans, lambda s: F.struct(s["start"], s["end"])) for kind, spans in found.items()}
+    return {kind: F.transform(spans, _instance) for kind, spans in found.items()}
+
+
+def _instance(span: Column) -> Column:
+    """What the graph needs of a span: its place, the two words before it, and a hash of its value."""
+    pattern = F.regexp_extract(F.lower(span["before"]), r"([^\s]+\s+[^\s]+)[\s\"'(=:]*$", 1)
+    return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.nullif(pattern, F.lit("")).alias("pattern"), F.xxhash64(F.lower(span["value"])).alias("value"))
 
 
 def score_patterns(links: DataFrame, rounds: int = 3) -> DataFrame:
@@ -85,16 +92,17 @@ def find_personal_data(documents: DataFrame, least_seeds: int = 3, reliable: flo
     counts as empty. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    written = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), *[s.alias(k) for k, s in base_spans(text).items()], find_spans(text, IDENTIFIER, context=40).alias("possible"))
-    pattern = lambda s: F.nullif(F.regexp_extract(F.lower(s["before"]), r"([^\s]+\s+[^\s]+)[\s\"'(=:]*$", 1), F.lit(""))
+    written = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), *[s.alias(k) for k, s in base_spans(text).items()], find_spans(text, IDENTIFIER, _CONTEXT).alias("possible"))
     meets = lambda s: reduce(lambda a, b: a | b, [F.exists(k, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) for k in KINDS])
-    possible = F.transform("possible", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), pattern(s).alias("pattern"), F.xxhash64(F.lower(s["value"])).alias("value"), meets(s).alias("seed")))
-    table = scratch_table(written.withColumn("possible", possible), "personal_data")
+    unknown = F.transform(F.filter("possible", lambda s: ~meets(s)), _instance)
+    table = scratch_table(written.withColumn("possible", unknown), "personal_data")
 
+    seeds = table.select(F.explode(F.concat(*KINDS)).alias("s")).select("s.pattern", "s.value", F.lit(True).alias("seed"))
     found = table.select("row", F.explode("possible").alias("s")).select("row", "s.*").where("pattern is not null")
-    patterns = score_patterns(found.select("pattern", "value", "seed").distinct())
+    links = seeds.where("pattern is not null").union(found.select("pattern", "value", F.lit(False)))
+    patterns = score_patterns(links.distinct())
     patterns = patterns.where((F.col("seeds") >= least_seeds) & (F.col("reliability") >= reliable)).select("pattern")
-    further = found.where("not seed").join(patterns, "pattern").groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("context"))
+    further = found.join(patterns, "pattern").groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("context"))
 
     joined = table.drop("possible").join(further, "row", "left").withColumn("context", F.coalesce("context", F.array().cast("array<struct<start:int,end:int>>")))
     spelled = lambda kind: F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"].cast("string"), s["end"].cast("string")))
