@@ -358,6 +358,11 @@ def whatsapp_arms(v: TextView, raw: str, paid_f: str, denied_f: str, ptp_f: str,
     )
 
 
+def call_text(connected: Column) -> Column:
+    """Outcome text of a voice call: a connected call without ``extra_column1`` has it in ``deposition``."""
+    return F.when(connected, F.coalesce(strip_edges(F.col("text")), strip_edges(F.col("deposition")))).otherwise(F.col("text"))
+
+
 def classify_voice(df: DataFrame, rules, brief_seconds: int) -> DataFrame:
     """Label voice calls: connected calls read the bot disposition (falling back to
     ``deposition`` only when ``extra_column1`` is null), others the dialler text."""
@@ -471,7 +476,7 @@ def latest_call_code(v: TextView, raw_text: str, raw_duration: str, connected: s
         tok = token(v)
         sett = settle(v, codes=True)
     else:
-        tok = [(all_of(v.has("TOKEN_AMOUNT"), v.promise), q("PTP - Token Amount"))]
+        tok = [(v.has("TOKEN_AMOUNT"), q("PTP - Token Amount"))]
         sett = [(all_of(v.has("SETTLEMENT"), any_of(v.promise, v.is_(*FUTURE_PAY_CODES))), q("PTP - Settlement"))]
     arms = (
         [(v.blank, q("No Response"))]

@@ -137,7 +137,7 @@ class InvariantError(AssertionError):
 
 def enforce(checks: DataFrame) -> DataFrame:
     """Fail when any check did not pass; the check table is a handful of rows."""
-    failed = checks.where(~F.col("passed")).select("check_name").limit(100).collect()
+    failed = checks.where(~F.col("passed")).select("check_name").collect()
     if failed:
         raise InvariantError("failed checks: " + ", ".join(r.check_name for r in failed))
     return checks

@@ -20,7 +20,7 @@ from duesight.operators import features as ft
 from duesight.operators import payments as pay
 from duesight.operators.attempts import BLASTER, CHANNEL_ORDER, VOICE, WHATSAPP
 from duesight.operators.cohort import reportable_accounts
-from duesight.operators.common import in_days
+from duesight.operators.common import in_days, join_by_id
 from duesight.operators.context import ReportContext
 from duesight.operators.messages import customer_messages, message_transcript, reply_days
 
@@ -59,7 +59,7 @@ def latest_call(ctx: ReportContext) -> DataFrame:
             queue_id=F.col("queue_id"),
             attempt_date=F.col("attempt_date"),
             recording=F.col("recording"),
-            text=F.col("text"),
+            text=cl.call_text(F.col("connected")),
             reason=F.col("reason"),
             duration=F.col("duration"),
             connected=F.col("connected"),
@@ -200,7 +200,8 @@ def _lookback_rows(ctx: ReportContext) -> DataFrame:
         & F.col("call_id").isNotNull() & F.col("campaign_mst_id").isin(*req.voice_lookback_campaigns)
     ).select(
         F.lit(VOICE).alias("channel"), F.col("voicebot_queue_id").alias("queue_id"), "loan_mst_id", "created_date",
-        F.col("extra_column1").alias("text"), has_recording("recording").alias("connected"), F.col("call_duration").alias("duration"),
+        F.coalesce(strip_edges(F.col("extra_column1")), strip_edges(F.col("deposition"))).alias("text"),
+        has_recording("recording").alias("connected"), F.col("call_duration").alias("duration"),
     )
     wa = ctx.sources["whatsapp_sends"].where(
         (F.col("bank_mst_id") == req.tenant) & in_days(F.col("created_date"), lo, hi) & true_("is_sent")
@@ -248,7 +249,7 @@ def lookback_best_disposition(ctx: ReportContext) -> DataFrame:
     df = ctx.rules.with_alias(df, label_key(F.col(f"{p}cleaned")), p)
     ranking = F.coalesce(F.col(f"{p}alias_rank"), F.col(f"{p}cleaned"))
     df = ctx.rules.with_rank(df.withColumn(f"{p}ranking", ranking), label_key(F.col(f"{p}ranking")), p)
-    denied = F.coalesce(F.col(f"{p}rank_label") == "Denied", F.lit(False))
+    denied = F.coalesce(F.col(f"{p}ranking") == "Denied", F.lit(False))
     label = F.when(denied, F.lit("Refused to Pay")).otherwise(F.coalesce(F.col(f"{p}alias_norm"), F.col(f"{p}raw")))
     df = df.withColumns({
         "lm_label": label,
@@ -271,7 +272,8 @@ def lookback_best_disposition(ctx: ReportContext) -> DataFrame:
             last_month_date=F.to_date("created_date"),
         ).alias("w")
     )
-    return best.select("loan_mst_id", "w.*")
+    named = ["best_disposition", "rank", "category", "channel", "date"]
+    return best.select("loan_mst_id", *[f"w.last_month_{c}" for c in named])
 
 
 def daily_call_timeline(ctx: ReportContext, accounts: DataFrame) -> DataFrame:
@@ -570,7 +572,7 @@ def loan_state(ctx: ReportContext) -> DataFrame:
         channel_latest(is_w).alias("wa_dp"),
         first_by([desc("created_date", TimestampNTZType()), desc("queue_id", LongType())], where=is_v,
                  queue_id=F.col("queue_id"), attempt_date=F.col("attempt_date"), recording=F.col("recording"),
-                 text=F.col("text"), reason=F.col("reason"), duration=F.col("duration"), connected=conn).alias("vcall"),
+                 text=cl.call_text(conn), reason=F.col("reason"), duration=F.col("duration"), connected=conn).alias("vcall"),
         F.count(F.when(is_v & conn, F.lit(1))).alias("calls_connected"),
         F.count(F.when(is_v & ~conn, F.lit(1))).alias("calls_not_connected"),
         F.sum(F.when(is_v, F.col("tries"))).cast("long").alias("call_attempts"),
@@ -640,7 +642,7 @@ def loan_state(ctx: ReportContext) -> DataFrame:
         F.col("voicebot_queue_id"), F.col("has_paid").alias("call_has_paid"), F.col("has_denied").alias("call_has_denied"),
         F.col("has_ptp").alias("call_has_ptp"), F.col("promise_datetime").alias("call_promise_datetime"),
     )
-    flat = flat.join(vflags, "voicebot_queue_id", "left").withColumns(
+    flat = join_by_id(flat, vflags, "voicebot_queue_id", "loan_mst_id", "left").withColumns(
         {c: F.coalesce(F.col(c), F.lit(0)) for c in ("call_has_paid", "call_has_denied", "call_has_ptp")}
     )
     flat, v = cl.prepare_view(flat, "lc", F.col("v_text"), effective_duration(F.col("v_duration")))

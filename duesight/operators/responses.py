@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, TimestampNTZType
 from duesight.config import ReportRequest
 from duesight.functions.ordering import desc, first_by
 from duesight.operators.attempts import VOICE, WHATSAPP
-from duesight.operators.common import in_days
+from duesight.operators.common import in_days, join_by_id
 
 RESPONSE_COLUMNS = [
     "response_id",
@@ -95,7 +95,8 @@ def period_responses(responses: DataFrame, cohort: DataFrame, voice_attempts: Da
         in_days(F.col("response_date_time"), request.start_date, request.end_date)
     ).join(cohort.select("loan_mst_id"), "loan_mst_id", "left_semi")
     short = voice_call_durations(voice_attempts).where(F.col("max_duration") <= request.response_min_call_seconds)
-    return rows.join(short.select("voicebot_queue_id"), "voicebot_queue_id", "left_anti").select(*RESPONSE_COLUMNS)
+    kept = join_by_id(rows, short.select("voicebot_queue_id"), "voicebot_queue_id", "response_id", "left_anti")
+    return kept.select(*RESPONSE_COLUMNS)
 
 
 def promise_counts(period_rows: DataFrame, request: ReportRequest) -> DataFrame:

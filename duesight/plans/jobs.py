@@ -28,7 +28,7 @@ from duesight.operators.messages import reply_days as _reply_days
 from duesight.operators.rules import RuleBook
 from duesight.operators.rules import rule_lookup_tables as _rule_lookup_tables
 from duesight.functions.text import carrier_key, carrier_label, has_recording
-from duesight.sources.sinks import VersionedTable, run_dir, write_table
+from duesight.sources.sinks import VersionedTable, run_dir, state_path, write_table
 from duesight.sources.tables import Sources
 
 
@@ -45,11 +45,14 @@ def account_cohort(spark, root, request=None) -> DataFrame:
     return write_table(ctx.cohort.select(*COHORT_COLUMNS), run_dir(spark, "account_cohort"))
 
 
-def allocation_merge(spark, root, request=None) -> DataFrame:
-    """Merge primary and backup loads into the current-allocation table, upserting by account."""
+def allocation_merge(spark, root, request=None, table_dir=None) -> DataFrame:
+    """Merge primary and backup loads into the current-allocation table, upserting by account.
+
+    The table stays between runs over the same folder and period, at ``table_dir`` if given.
+    """
     ctx = _ctx(spark, root, request)
     merged = _allocation_merge(ctx.sources["allocations"], ctx.sources["allocation_backup"], ctx.request)
-    return upsert_current_allocation(VersionedTable(spark, run_dir(spark, "current_allocation")), merged)
+    return upsert_current_allocation(VersionedTable(spark, table_dir or state_path(spark, "current_allocation", root, ctx.request)), merged)
 
 
 def upsert_current_allocation(table: VersionedTable, merged: DataFrame) -> DataFrame:
@@ -241,7 +244,7 @@ def build_communication_summary(ctx: ReportContext) -> DataFrame:
     base = ctx.cohort.select(
         "disbursement_id", "loan_mst_id", "customer_name", "mobile_no", "branch_code", "loan_status", "dnd", "emi_amount"
     )
-    return base.join(per_loan, "loan_mst_id", "left")
+    return base.join(per_loan, "loan_mst_id", "left").select(*base.columns, *per_loan.columns[1:])
 
 
 # Connections and durations -------------------------------------------------------
@@ -505,29 +508,30 @@ def stream_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def _stream_dirs(spark, name: str) -> tuple[str, str]:
-    base = run_dir(spark, name)
+def _stream_dirs(spark, name: str, root: str, request, state_dir: str | None) -> tuple[str, str]:
+    """Table and checkpoint of a stream: the same at every start, so that it goes on where it stopped."""
+    base = state_dir or state_path(spark, name, root, request)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def attempt_stream_counts(spark, root, request=None) -> DataFrame:
+def attempt_stream_counts(spark, root, request=None, state_dir=None) -> DataFrame:
     """Stream the three channel tables into per-loan daily attempt counts and return the final table."""
     from duesight.streaming import jobs as sj
 
     ctx = _ctx(spark, root, request)
-    table, ckpt = _stream_dirs(spark, "attempt_stream_counts")
+    table, ckpt = _stream_dirs(spark, "attempt_stream_counts", root, ctx.request, state_dir)
     paths = {n: stream_path(root, n) for n in ("voice_calls", "whatsapp_sends", "blaster_calls")}
     sj.run_to_completion(sj.attempt_stream_counts(spark, paths, ctx.request, ctx.cohort, table, ckpt))
     return sj.current(spark, table, sj.ATTEMPT_COUNTS_SCHEMA)
 
 
-def payment_upsert(spark, root, request=None) -> DataFrame:
+def payment_upsert(spark, root, request=None, state_dir=None) -> DataFrame:
     """Stream payments into the per-account collection table and return its final state."""
     from duesight.streaming import jobs as sj
     from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
     ctx = _ctx(spark, root, request)
-    table, ckpt = _stream_dirs(spark, "payment_upsert")
+    table, ckpt = _stream_dirs(spark, "payment_upsert", root, ctx.request, state_dir)
     sj.run_to_completion(sj.payment_upsert(spark, stream_path(root, "loan_payments"), ctx.request, ctx.cohort, table, ckpt))
     schema = StructType(
         [
@@ -540,14 +544,14 @@ def payment_upsert(spark, root, request=None) -> DataFrame:
     return sj.current(spark, table, schema)
 
 
-def response_stream_latest(spark, root, request=None) -> DataFrame:
+def response_stream_latest(spark, root, request=None, state_dir=None) -> DataFrame:
     """Stream replies into the per-loan latest-reply table and return its final state."""
     from duesight.streaming import jobs as sj
     from duesight.sources.schemas import ATTEMPT_RESPONSES
     from pyspark.sql.types import StructType
 
     ctx = _ctx(spark, root, request)
-    table, ckpt = _stream_dirs(spark, "response_stream_latest")
+    table, ckpt = _stream_dirs(spark, "response_stream_latest", root, ctx.request, state_dir)
     q = sj.response_stream_latest(
         spark, stream_path(root, "attempt_responses"), ctx.request, ctx.cohort, ctx.voice, table, ckpt
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/duesight/{name}/run-{uuid.uuid4().hex}"
 
 
+def state_path(spark: SparkSession, name: str, root: str, request) -> str:
+    """A folder under the shared folder that is the same for every run over ``root`` with equal settings."""
+    own = hashlib.sha256(f"{root.rstrip('/')}|{request!r}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/duesight/{name}/state-{own}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` and return the written table read back (lineage cut)."""
     writer = df.write.mode("overwrite").format(fmt)
@@ -47,7 +54,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
     # Read back with the known schema, so an empty result is still a typed table.
     out = df.sparkSession.read.schema(df.schema).format(fmt).load(path)
-    return out.select(*df.columns)
+    return out.select(*[f"`{c.replace('`', '``')}`" for c in df.columns])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -97,6 +104,10 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(version))
 
 
+#: CSV options under which every text value reads back as it was written.
+_CSV = {"escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 class EmptyReportError(ValueError):
     """Raised instead of writing a report with no rows."""
 
@@ -105,19 +116,22 @@ def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> DataFram
     """Write a finished report to ``path`` as Parquet, CSV (with header) or JSON.
 
     Column order and types are kept (dates as ``yyyy-MM-dd`` in text
-    formats); a report without rows is refused rather than written.
+    formats); a report without rows is refused rather than written. Text in
+    CSV is kept as it is, line breaks and edge spaces included; ``\\N`` marks
+    a null, so that empty text stays empty text.
     """
+    report = write_table(report, run_dir(report.sparkSession, "report_rows"))
     if not report.take(1):
         raise EmptyReportError("the report has no rows; nothing was written")
     writer = report.write.mode("overwrite").format(fmt)
     if fmt in ("csv", "json"):
         writer = writer.option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(header=True, **_CSV)
     writer.save(path)
     reader = report.sparkSession.read.format(fmt)
     if fmt == "parquet":
         return reader.load(path)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("dateFormat", "yyyy-MM-dd")
+        reader = reader.options(header=True, multiLine=True, dateFormat="yyyy-MM-dd", timestampNTZFormat="yyyy-MM-dd HH:mm:ss", **_CSV)
     return reader.schema(report.schema).load(path)

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from duesight.config import ReportRequest
 from duesight.operators import attempts as at
 from duesight.operators.responses import valid_responses, voice_call_durations
-from duesight.operators.common import in_days
+from duesight.operators.common import in_days, join_by_id
 from duesight.sources.schemas import SCHEMAS
 from duesight.sources.sinks import VersionedTable
 from duesight.streaming.upsert import read_current, start_upsert
@@ -81,8 +81,8 @@ def response_stream_latest(spark, path, request, cohort, voice_attempts, table_p
         valid_responses(replies, request)
         .where(in_days(F.col("response_date_time"), request.start_date, request.end_date))
         .join(cohort.select("loan_mst_id"), "loan_mst_id", "left_semi")
-        .join(short.select("voicebot_queue_id"), "voicebot_queue_id", "left_anti")
     )
+    rows = join_by_id(rows, short.select("voicebot_queue_id"), "voicebot_queue_id", "response_id", "left_anti")
     agg = rows.groupBy("loan_mst_id").agg(
         F.max(F.struct("response_date_time", "response_id", "status", "promise_date_time")).alias("w")
     )

@@ -108,3 +108,18 @@ def test_command_line_writes_the_report(spark, data_dir, capsys):
     assert "report rows" in capsys.readouterr().out
     back = spark.read.option("header", "true").csv(out)
     assert back.columns[0] == "Account Number" and back.count() > 0
+
+
+def test_csv_keeps_text_as_it_is(spark, scratch_dir):
+    rows = [(1, " edge "), (2, ""), (3, None), (4, 'a "b", c'), (5, "back\\slash"), (6, "line\nbreak"), (7, "\r\n")]
+    df = spark.createDataFrame(rows, "n int, text string")
+    back = write_report(df, os.path.join(scratch_dir, "texts"), "csv")
+    assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_summary_columns_are_in_order(spark, data_dir):
+    summary = jobs.communication_summary(spark, os.path.join(data_dir, "sf0.001"))
+    assert summary.columns[:3] == ["disbursement_id", "loan_mst_id", "customer_name"]
+    assert [c for c in summary.columns if c.startswith("voice_")] == [
+        f"voice_{c}" for c in ("last_date", "attempts", "connected_count", "cn_nc", "cn_flag", "latest_label", "lm_dispo")
+    ]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 import sql_compare
 from duesight.config import JUNE_2026
 from duesight.operators.cohort import account_cohort
-from duesight.plans import sql_checks
+from duesight.plans import jobs, sql_checks
+from duesight.sources.schemas import SCHEMAS
 from duesight.sources.sinks import VersionedTable
 from duesight.sources.tables import Sources
 from duesight.streaming import jobs as sj
@@ -86,3 +87,19 @@ def test_reply_stream_keeps_the_newest_reply_across_restarts(spark, data_dir):
     result = VersionedTable(spark, table).read()
     assert sql_compare.diff(result.select("loan_mst_id", "response_id", "status", "promise_date_time", "response_date_time"),
                        sql_compare.duck(root), sql_checks.RESPONSE_STREAM_LATEST_SQL) is None
+
+
+def test_named_streams_go_on_where_they_stopped(spark, scratch_dir, data_dir):
+    """A job that is started again over a grown folder updates the same table."""
+    root = os.path.join(scratch_dir, "growing")
+    for name in SCHEMAS:
+        table = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
+        part = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(2)) == 0) if name == "loan_payments" else table
+        part.write.parquet(f"{root}/{name}.parquet")
+    jobs.payment_upsert(spark, root).count()
+    table = spark.read.parquet(os.path.join(data_dir, "sf0.001", "loan_payments.parquet"))
+    table.where(F.pmod(F.xxhash64(*table.columns), F.lit(2)) == 1).write.mode("append").parquet(f"{root}/loan_payments.parquet")
+    again = sorted(map(tuple, jobs.payment_upsert(spark, root).collect()), key=repr)
+    assert again == sorted(map(tuple, jobs.payment_upsert(spark, os.path.join(data_dir, "sf0.001")).collect()), key=repr)
+    first = sorted(map(tuple, jobs.allocation_merge(spark, root).collect()), key=repr)
+    assert first == sorted(map(tuple, jobs.allocation_merge(spark, root).collect()), key=repr)
