@@ -227,7 +227,7 @@ def sample_block(vocabulary: Vocabulary, block: Block, seeds: np.ndarray, k: int
         log_chance = np.log(chance)
         running = np.append(0, np.cumsum(log_chance))
         before = running[:-1] - running[bounds[:-1]][of_row]
-        log_prob = np.add.reduceat(np.append(log_chance, 0), bounds[:-1]) * (bounds[1:] > bounds[:-1])
+        log_prob = np.where(bounds[1:] > bounds[:-1], np.add.reduceat(np.append(log_chance, 0), bounds[:-1]), 0.0)
         yield alive, bounds, lattice.piece[choice], log_prob, top
         # What remains beside each newly taken piece, and the largest value in it, which stays below this sample's.
         rest = np.maximum(1 - chance, 0)
