@@ -224,7 +224,8 @@ def sample_block(vocabulary: Vocabulary, block: Block, seeds: np.ndarray, k: int
         of_row = row[word]
         bounds = np.searchsorted(of_row, np.arange(rows + 1))
         chance = lattice.chance[choice]
-        log_chance = np.log(chance)
+        # In steps of 2^-28 sums are exact, and so the same whichever rows share a block.
+        log_chance = np.round(np.log(chance) * 2.0**28) / 2.0**28
         running = np.append(0, np.cumsum(log_chance))
         before = running[:-1] - running[bounds[:-1]][of_row]
         log_prob = np.where(bounds[1:] > bounds[:-1], np.add.reduceat(np.append(log_chance, 0), bounds[:-1]), 0.0)
