@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from duesight.llm.word_blocks import Block, hash_of, mix, span_hashes, text_blocks
 
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 20
 _SPACE = 32
 #: Words longer than this many bytes are cut; pieces don't run over the cut.
 _WORD_BYTES = 40
