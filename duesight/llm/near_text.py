@@ -9,7 +9,9 @@ prefix. The join works in these steps:
 2. Groups that share a prefix shingle are candidates. First every group is tried against a single
    partner, which already connects most families of near copies.
 3. Only where sets of different components still share a prefix shingle, all of them are paired,
-   filtered by size and by how their shingles spread over buckets, and verified.
+   filtered by size, by the parity of their shingles in 256 buckets (each bucket that is odd in one
+   set and even in the other holds a shingle that they don't share) and by how many shingles they
+   have in each of 64 buckets, and verified.
 
 So families of copies cost about as much as their rows, not the square of them, while every link
 between components is still tried.
@@ -28,6 +30,8 @@ from duesight.llm.graph import connected_components, scratch_table
 from duesight.llm.word_blocks import NOT_SPACE, Block, mix, text_blocks, words
 
 _SPREAD = 64
+#: Parities are kept as this many 64-bit numbers.
+_PARITY_WORDS = 4
 _ORDER_BITS = 22
 #: Shingle hashes keep this many bits, so that a row number fits beside them while sorting.
 _HASH_BITS = np.uint64(52)
@@ -106,12 +110,12 @@ def _set_sums(hashes: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def set_summary(text: Column, counts: np.ndarray, width: int, percent: int, spark) -> Column:
-    """For each text: the size of its set, two 64-bit sums that tell sets apart, its prefix, and how many shingles fall in each of 64 buckets."""
+    """For each text: the size of its set, two 64-bit sums that tell sets apart, its prefix, how many shingles fall in each of 64 buckets, and whether those in each of 256 are odd in number."""
     order = spark.sparkContext.broadcast(np.minimum(counts, 2**31 - 1))
 
     def summarise(column: pa.Array) -> pa.Array:
         sizes, lengths, prefixes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        sums, spreads = [np.zeros((0, 2), np.uint64)], [np.zeros(0, np.int32)]
+        sums, spreads, parities = [np.zeros((0, 2), np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for block in text_blocks(column):
             row, hashes = shingles(block, width)
             size = np.bincount(row, minlength=block.last - block.first)
@@ -122,15 +126,19 @@ def set_summary(text: Column, counts: np.ndarray, width: int, percent: int, spar
             length = np.where(size > 0, prefix_length(size, percent), 0)
             place = np.arange(len(hashes)) - start[row]
             prefixes.append(hashes[rank[place < length[row]]])
-            spreads.append(np.bincount(row * _SPREAD + (hashes % np.uint64(_SPREAD)).astype(np.int64), minlength=len(size) * _SPREAD).astype(np.int32))
+            buckets = _SPREAD * _PARITY_WORDS
+            held = np.bincount(row * buckets + (hashes % np.uint64(buckets)).astype(np.int64), minlength=len(size) * buckets)
+            spreads.append(held.reshape(-1, _PARITY_WORDS, _SPREAD).sum(axis=1, dtype=np.int32).reshape(-1))
+            parities.append(np.packbits((held & 1).astype(bool)).view(np.int64))
             sizes.append(size)
             lengths.append(length)
         first, second = (np.ascontiguousarray(x) for x in np.concatenate(sums).view(np.int64).T)
         prefix = _lists(np.concatenate(lengths), np.concatenate(prefixes).view(np.int64))
         spread = _lists(np.full(len(column), _SPREAD), np.concatenate(spreads))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(first), pa.array(second), prefix, spread], ["size", "sum1", "sum2", "prefix", "spread"])
+        parity = _lists(np.full(len(column), _PARITY_WORDS), np.concatenate(parities))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(first), pa.array(second), prefix, spread, parity], ["size", "sum1", "sum2", "prefix", "spread", "parity"])
 
-    return F.arrow_udf(summarise, "size long, sum1 long, sum2 long, prefix array<long>, spread array<int>").asNondeterministic()(text)
+    return F.arrow_udf(summarise, "size long, sum1 long, sum2 long, prefix array<long>, spread array<int>, parity array<long>").asNondeterministic()(text)
 
 
 def _wanted_slots(keys: DataFrame, slots: int) -> np.ndarray:
@@ -188,6 +196,15 @@ def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, pe
     return scratch_table(linked.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), "near_text")
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sides a and b, each one set or several, differ in few enough buckets for a link.
+
+    ``all`` has the buckets that are odd in every set of a side, ``any`` those odd in at least one.
+    """
+    apart = [f"bit_count((a_all[{i}] & ~b_any[{i}]) | (b_all[{i}] & ~a_any[{i}]))" for i in range(_PARITY_WORDS)]
+    return F.expr(f"({' + '.join(apart)}) * {100 + percent} <= (a_size + b_size) * {100 - percent}")
+
+
 def near_text_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Connected components of documents (doc_id: long, text) whose shingle sets are linked.
 
@@ -205,12 +222,12 @@ def near_text_components(documents: DataFrame, width: int = 5, percent: int = 80
 
     # One node per distinct set, named by its smallest document; nodes of one size and prefix form a group.
     key = ["size", "sum1", "sum2"]
-    first = summary.where("size > 0 and doc_id is not null").groupBy(*key).agg(F.min(F.struct("doc_id", "prefix", "spread")).alias("first"))
-    nodes = first.select(F.struct("first.doc_id", "sum1").alias("node"), *key, "first.prefix", "first.spread", F.xxhash64("first.prefix").alias("prefix_key"))
+    first = summary.where("size > 0 and doc_id is not null").groupBy(*key).agg(F.min(F.struct("doc_id", "prefix", "spread", "parity")).alias("first"))
+    nodes = first.select(F.struct("first.doc_id", "sum1").alias("node"), *key, "first.prefix", "first.spread", "first.parity", F.xxhash64("first.prefix").alias("prefix_key"))
     nodes = scratch_table(nodes, "near_text")
     groups = nodes.groupBy("size", "prefix_key").agg(F.min(F.struct("node", "prefix")).alias("first"))
     groups = groups.select("size", "prefix_key", F.col("first.node").alias("group"), F.col("first.prefix").alias("prefix"))
-    members = nodes.select("node", "size", "prefix_key").join(groups.drop("prefix"), ["size", "prefix_key"]).select("node", "size", "group")
+    members = nodes.select("node", "size", "parity", "prefix_key").join(groups.drop("prefix"), ["size", "prefix_key"]).select("node", "size", "parity", "group")
     members = scratch_table(members, "near_text")
 
     # Prefix shingles that several groups share; the smallest of these is the hub that the others are tried against.
@@ -226,19 +243,20 @@ def near_text_components(documents: DataFrame, width: int = 5, percent: int = 80
     # Where different components still share a prefix shingle or a group, all their members are tried.
     reached = connected_components(links)
     members = members.join(reached.select(F.col("node").alias("doc_id"), "component"), F.col("node.doc_id") == F.col("doc_id"), "left")
-    members = scratch_table(members.select("node", "size", "group", F.coalesce("component", "node.doc_id").alias("component")), "near_text")
-    parts = members.select("group", "size", "component").distinct()
+    members = scratch_table(members.select("node", "size", "parity", "group", F.coalesce("component", "node.doc_id").alias("component")), "near_text")
+    every, some = (F.array(*[F.expr(f"{f}(parity[{i}])") for i in range(_PARITY_WORDS)]) for f in ("bit_and", "bit_or"))
+    parts = members.groupBy("group", "size", "component").agg(every.alias("all"), some.alias("any"))
     lists = postings.select("shingle", "group").join(parts, "group")
     mixed = lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     lists = scratch_table(lists.join(mixed, "shingle"), "near_text")
     side = lambda df, x: df.select(*[F.col(c).alias(c if c == "shingle" else f"{x}_{c}") for c in df.columns])
-    apart = (F.col("a_component") < F.col("b_component")) & fits(F.col("a_size"), F.col("b_size"))
+    apart = (F.col("a_component") < F.col("b_component")) & fits(F.col("a_size"), F.col("b_size")) & _may_link(percent)
     across = side(lists, "a").join(side(lists, "b"), "shingle").where(apart).drop("shingle")
-    within = side(parts, "a").join(side(parts, "b"), F.col("a_group") == F.col("b_group")).where("a_component < b_component")
+    within = side(parts, "a").join(side(parts, "b"), F.col("a_group") == F.col("b_group")).where((F.col("a_component") < F.col("b_component")) & _may_link(percent))
     pairs = across.unionByName(within).select("a_group", "a_component", "b_group", "b_component").distinct()
-    for x in "ab":
-        own = members.select(F.col("node").alias(x), F.col("group").alias(f"{x}_group"), F.col("component").alias(f"{x}_component"))
-        pairs = pairs.join(own, [f"{x}_group", f"{x}_component"])
+    own = members.select("group", "component", "node", "size", F.col("parity").alias("all"), F.col("parity").alias("any"))
+    pairs = pairs.join(side(own, "a"), ["a_group", "a_component"]).join(side(own, "b"), ["b_group", "b_component"]).where(_may_link(percent))
+    pairs = pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
     links = links.union(_linked(pairs.select("a", "b"), nodes, texts, width, percent))
 
     # Rows that share an id tie their nodes together.
