@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from duesight.config import JUNE_2026, ReportRequest
 from duesight.operators import features as ft
 from duesight.operators import operations as ops
+from duesight.operators import outcomes as oc
 from duesight.operators import payments as pay
 from duesight.operators import quality as qa
 from duesight.operators.attempts import ATTEMPT_LOG_COLUMNS, VOICE, WHATSAPP
@@ -74,6 +75,19 @@ def upsert_current_allocation(table: VersionedTable, merged: DataFrame) -> DataF
     return table.commit(best, nxt)
 
 
+def allocation_history(spark, root, request=None, table_dir=None) -> DataFrame:
+    """Which allocation values each account had from when to when.
+
+    Every snapshot seen is kept in a table between runs, at ``table_dir`` if given. Later runs add
+    theirs, in any order of load times, and loading snapshots again changes nothing.
+    """
+    ctx = _ctx(spark, root, request)
+    table = VersionedTable(spark, table_dir or state_path(spark, "allocation_history", root, ctx.request))
+    seen, new = table.read(), oc.tenant_snapshots(ctx.sources["allocations"], ctx.sources["allocation_backup"], ctx.request.tenant)
+    merged = new if seen is None else oc.one_per_load(seen.unionByName(new))
+    return oc.allocation_history(table.commit(merged, (table.latest_version() or 0) + 1))
+
+
 def invalid_mobile_accounts(spark, root, request=None) -> DataFrame:
     """Cohort accounts with an unusable mobile, written as a quarantine table."""
     ctx = _ctx(spark, root, request)
@@ -322,6 +336,24 @@ def payment_account_mismatch(spark, root, request=None) -> DataFrame:
     return write_table(out, run_dir(spark, "payment_account_mismatch"))
 
 
+# Outcomes ------------------------------------------------------------------------
+
+
+def promise_fulfilment(spark, root, request=None) -> DataFrame:
+    ctx = _ctx(spark, root, request)
+    return oc.promise_fulfilment(ctx, _cohort_payments(ctx))
+
+
+def collection_attribution(spark, root, request=None) -> DataFrame:
+    ctx = _ctx(spark, root, request)
+    return oc.collection_attribution(ctx, _cohort_payments(ctx))
+
+
+def mtd_progress(spark, root, request=None) -> DataFrame:
+    ctx = _ctx(spark, root, request)
+    return oc.mtd_progress(ctx, _cohort_payments(ctx))
+
+
 # Operations ----------------------------------------------------------------------
 
 

@@ -615,3 +615,72 @@ DATA_PROFILE_SQL = "\nUNION ALL\n".join(
         "attempt_responses", "chat_messages", "loan_payments", "disposition_ranks", "disposition_aliases",
     )
 )
+
+_PROMISED = "status IN ('Pending', 'Fulfilled', 'Broken', 'Partially Paid')"
+
+PROMISE_FULFILMENT_SQL = f"""WITH {RESPONSE_CTES},
+promises AS (
+    SELECT p.response_id, p.loan_mst_id, c.disbursement_id, CAST(p.promise_date_time AS DATE) AS promised_date, c.emi_amount,
+        p.status AS recorded_status,
+        COALESCE((SELECT sum(y.collected_amt) FROM loan_payments y
+            WHERE y.bank_mst_id = 53 AND {_june('y.collected_date')} AND y.loan_mst_id IN (SELECT loan_mst_id FROM cohort)
+              AND y.disbursement_id = c.disbursement_id
+              AND CAST(y.collected_date AS DATE) BETWEEN CAST(p.response_date_time AS DATE) AND CAST(p.promise_date_time AS DATE)), 0)::DECIMAL(18,2) AS paid_amount
+    FROM period_resp p JOIN cohort c ON c.loan_mst_id = p.loan_mst_id
+    WHERE p.{_PROMISED} AND p.promise_date_time IS NOT NULL
+)
+SELECT *, CASE WHEN paid_amount > 0 AND paid_amount >= emi_amount THEN 'Fulfilled' WHEN promised_date > DATE '2026-06-30' THEN 'Pending'
+    WHEN paid_amount > 0 THEN 'Partially Paid' ELSE 'Broken' END AS outcome FROM promises"""
+
+COLLECTION_ATTRIBUTION_SQL = f"""WITH {ATTEMPT_CTES},
+pays AS (
+    SELECT row_number() OVER () AS pay_id, loan_mst_id, CAST(collected_date AS DATE) AS day, collected_amt FROM loan_payments
+    WHERE bank_mst_id = 53 AND {_june('collected_date')} AND loan_mst_id IN (SELECT loan_mst_id FROM cohort)
+),
+campaigns AS (
+    SELECT DISTINCT 'VoiceBot' AS channel, voicebot_queue_id AS queue_id, loan_mst_id, created_date, campaign_mst_id FROM voice_calls
+    WHERE bank_mst_id = 53 AND call_tried > 0 AND call_id <> '' AND strlen(recording) > 1
+    UNION ALL
+    SELECT DISTINCT 'WhatsApp', whatsapp_queue_id, loan_mst_id, created_date, campaign_mst_id FROM whatsapp_sends WHERE bank_mst_id = 53 AND is_sent
+),
+contacts AS (
+    SELECT a.channel, a.queue_id, a.loan_mst_id, a.created_date, a.attempt_date, k.campaign_mst_id
+    FROM attempts a LEFT JOIN campaigns k USING (channel, queue_id, loan_mst_id, created_date) WHERE a.connected
+),
+credited AS (
+    SELECT p.*, c.channel, c.campaign_mst_id, row_number() OVER (PARTITION BY p.pay_id ORDER BY c.created_date DESC NULLS LAST,
+        CASE c.channel WHEN 'VoiceBot' THEN 1 WHEN 'WhatsApp' THEN 2 ELSE 3 END, c.queue_id DESC, c.campaign_mst_id NULLS LAST) AS rn
+    FROM pays p LEFT JOIN contacts c ON c.loan_mst_id = p.loan_mst_id AND c.attempt_date <= p.day
+)
+SELECT channel, campaign_mst_id, count(*) AS payments, count(DISTINCT loan_mst_id) AS loans, COALESCE(sum(collected_amt), 0)::DECIMAL(28,2) AS collected
+FROM credited WHERE rn = 1 GROUP BY channel, campaign_mst_id"""
+
+MTD_PROGRESS_SQL = f"""WITH {RESPONSE_CTES},
+pays AS (
+    SELECT disbursement_id, CAST(collected_date AS DATE) AS day, collected_amt FROM loan_payments
+    WHERE bank_mst_id = 53 AND {_june('collected_date')} AND loan_mst_id IN (SELECT loan_mst_id FROM cohort)
+),
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-06-01', DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS day),
+tried AS (SELECT d.day, count(*) AS n, count(DISTINCT loan_mst_id) AS loans, count(DISTINCT loan_mst_id) FILTER (WHERE connected) AS reached
+    FROM days d JOIN attempts a ON a.attempt_date <= d.day GROUP BY d.day),
+promising AS (SELECT d.day, count(DISTINCT loan_mst_id) AS n FROM days d
+    JOIN period_resp p ON p.{_PROMISED} AND CAST(p.response_date_time AS DATE) <= d.day GROUP BY d.day),
+money AS (SELECT d.day, sum(collected_amt) AS total FROM days d JOIN pays p ON p.day <= d.day GROUP BY d.day),
+emi AS (SELECT day, count(*) AS n FROM (
+    SELECT d.day, c.disbursement_id FROM days d JOIN pays p ON p.day <= d.day JOIN cohort c ON c.disbursement_id = p.disbursement_id
+    GROUP BY d.day, c.disbursement_id, c.emi_amount HAVING sum(p.collected_amt) > 0 AND sum(p.collected_amt) >= c.emi_amount) GROUP BY day)
+SELECT d.day, COALESCE(t.n, 0) AS attempts, COALESCE(t.loans, 0) AS attempted_loans, COALESCE(t.reached, 0) AS connected_loans,
+    COALESCE(promising.n, 0) AS promising_loans, COALESCE(money.total, 0)::DECIMAL(28,2) AS collected, COALESCE(emi.n, 0) AS emi_accounts
+FROM days d LEFT JOIN tried t ON t.day = d.day LEFT JOIN promising ON promising.day = d.day LEFT JOIN money ON money.day = d.day LEFT JOIN emi ON emi.day = d.day"""
+
+_HISTORY_VALUES = "customer_name, mobile_no, branch_code, loan_classification, overdue_amount, emi_amount, total_outstanding"
+
+ALLOCATION_HISTORY_SQL = f"""WITH loads AS (
+    SELECT disbursement_id, inserted_date, {_HISTORY_VALUES}, 1 AS priority FROM allocations WHERE bank_mst_id = 53
+    UNION ALL SELECT disbursement_id, inserted_date, {_HISTORY_VALUES}, 2 FROM allocation_backup WHERE bank_mst_id = 53
+),
+one AS (SELECT * FROM loads QUALIFY row_number() OVER (PARTITION BY disbursement_id, inserted_date ORDER BY priority) = 1),
+opening AS (SELECT * FROM one WINDOW w AS (PARTITION BY disbursement_id ORDER BY inserted_date)
+    QUALIFY row_number() OVER w = 1 OR row({_HISTORY_VALUES}) IS DISTINCT FROM lag(row({_HISTORY_VALUES})) OVER w)
+SELECT disbursement_id, inserted_date AS valid_from, lead(inserted_date) OVER w AS valid_to, lead(inserted_date) OVER w IS NULL AS is_current, {_HISTORY_VALUES}
+FROM opening WINDOW w AS (PARTITION BY disbursement_id ORDER BY inserted_date)"""
