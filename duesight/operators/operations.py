@@ -11,12 +11,17 @@ from duesight.operators.context import ReportContext
 
 def daily_channel_activity(ctx: ReportContext) -> DataFrame:
     """Per day and channel: attempts, connected attempts, loans reached and loans connected."""
-    att = ctx.plain_cohort_attempts
-    return att.groupBy("attempt_date", "channel").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count(F.when(F.col("connected"), F.lit(1))).alias("connected_attempts"),
-        F.countDistinct("loan_mst_id").alias("loans"),
-        F.countDistinct(F.when(F.col("connected"), F.col("loan_mst_id"))).alias("connected_loans"),
+    # One row per loan first, so that loans are counted without copying every attempt.
+    per_loan = ctx.per_loan(
+        ctx.plain_attempts.groupBy("attempt_date", "channel", "loan_mst_id").agg(
+            F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("connected"), F.lit(1))).alias("connected")
+        )
+    )
+    return per_loan.groupBy("attempt_date", "channel").agg(
+        F.sum("attempts").alias("attempts"),
+        F.sum("connected").alias("connected_attempts"),
+        F.count(F.lit(1)).alias("loans"),
+        F.count(F.when(F.col("connected") > 0, F.lit(1))).alias("connected_loans"),
     )
 
 
