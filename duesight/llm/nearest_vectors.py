@@ -6,11 +6,15 @@ r bits, then in at least one substring they differ in at most r / 8 (pigeonhole)
 substrings that are that close finds every code within r; these are ranked by their true vectors.
 
 An extra coordinate gives all vectors the same length, so that the largest inner product is also
-the smallest angle, which codes measure.
+the smallest angle, which codes measure. The more length it has to add, the less angles differ, so
+vectors are split into bands of similar length, each with codes of its own. Bands of few vectors
+need no codes: their vectors are all compared.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,18 +25,22 @@ from pyspark.sql import functions as F
 from duesight.llm.vectors import is_usable, matrix, sample_matrix
 
 _BITS, _PARTS = 64, 8
+#: The longest vectors of a band are this many times as long as its shortest.
+_BAND = 1.1
 _NEAR = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None, :])
 
 
 class Coder(NamedTuple):
-    """length: the one that all vectors are brought to; middle and turn: what codes are made with."""
+    """length: the one that all vectors of a band are brought to; middle and turn: what codes are made with."""
 
     length: float
     middle: np.ndarray
     turn: np.ndarray
 
     def codes(self, rows: np.ndarray, query: bool) -> np.ndarray:
-        """One row of eight bytes per vector."""
+        """One row of eight bytes per vector; queries are scaled to the band's length."""
+        if query:
+            rows = rows * (self.length / np.linalg.norm(rows, axis=1))[:, None]
         gap = np.zeros(len(rows)) if query else np.sqrt(np.maximum(self.length**2 - (rows**2).sum(1), 0))
         return np.packbits((np.column_stack([rows, gap]) - self.middle) @ self.turn > 0, axis=1)
 
@@ -70,22 +78,28 @@ class Index:
         return rows[np.bitwise_count(self.codes[rows] ^ code.view(np.uint64)[0]) <= radius]
 
 
-def _search(coder: Coder, k: int, radius: int):
-    def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
+def _search(coders: list[Coder | None], k: int, radius: int):
+    """Finds the best rows of a block; ``coders`` has the one of each block, None where all rows are compared."""
+
+    def run(key: tuple, queries: pa.Table, rows: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
         if queries.num_rows and rows.num_rows:
+            coder = coders[key[1].as_py()]
             asked, stored = matrix(queries.column("vector")), matrix(rows.column("vector"))
             query_ids, ids = queries.column("vec_id").to_numpy(), rows.column("vec_id").to_numpy()
-            index, rough = Index(coder.codes(stored, False)), stored.astype(np.float32)
-            for query, code, own in zip(asked, coder.codes(asked, True), query_ids):
-                near = index.within(code, radius)
+            longest = np.linalg.norm(stored, axis=1).max()
+            rough = (stored / longest).astype(np.float32)
+            if coder:
+                index, codes = Index(coder.codes(stored, False)), coder.codes(asked, True)
+            for i, (query, own) in enumerate(zip(asked, query_ids)):
+                near = index.within(codes[i], radius) if coder else []
                 if len(near) <= k:  # too few to choose from: every row of the block counts
                     near = np.arange(len(ids))
                 near = near[ids[near] != own]
                 if len(near) > 4 * k:  # single precision is enough to leave out what is far behind
-                    score = rough[near] @ query.astype(np.float32)
+                    score = rough[near] @ (query / np.linalg.norm(query)).astype(np.float32)
                     least = np.partition(score, len(score) - k)[len(score) - k]
-                    near = near[score >= least - 1e-4 * max(1.0, abs(float(least)), coder.length**2)]
+                    near = near[score >= least - 1e-4]
                 score = stored[near] @ query
                 best = np.lexsort((ids[near], -score))[:k]
                 found["query_id"].append(np.full(len(best), own))
@@ -97,12 +111,13 @@ def _search(coder: Coder, k: int, radius: int):
     return run
 
 
-def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, radius: int = 30, sample: int = 10000, block: int = 16384) -> DataFrame:
+def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, radius: int = 30, sample: int = 10000, block: int = 16384, few: int = 1024) -> DataFrame:
     """The ``k`` nearest other vectors found for each query.
 
     ``embeddings`` has vec_id (long) and embedding; ``is_query`` tells which rows are queries. Codes
-    are learned from at most about ``sample`` vectors; all are indexed, in blocks of about ``block``,
-    and every block of queries meets every block of vectors. A larger ``radius`` finds more.
+    of each band of lengths are learned from at most about ``sample`` vectors; all are indexed, in
+    blocks of about ``block``, and every block of queries meets every block of vectors. Vectors in
+    bands of less than ``few`` are compared with every query. A larger ``radius`` finds more.
 
     Returns query_id, rank (from 1), vec_id and score (inner product in double precision), ties to
     the smaller vec_id. Vectors that are null, empty, zero or hold null or non-finite numbers take no
@@ -112,19 +127,35 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, radius
     vectors = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     vectors = vectors.where(is_usable(F.col("vector")) & F.col("vec_id").isNotNull())
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    sizes = vectors.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("rows"), F.max(norm).alias("length"), F.sum(F.col("asks").cast("long")).alias("asking"))
-    usual = sizes.orderBy(F.desc("rows"), "size").first()
-    if usual is None:
+    # Whole powers lie in the middle of a band, so that vectors of length 1 share one.
+    band = F.round(F.log(F.greatest(F.lit(1e-150), F.least(F.lit(1e150), norm))) / math.log(_BAND)).cast("int")
+    vectors = vectors.withColumn("band", band)
+    bands = vectors.groupBy(F.size("vector").alias("size"), "band").agg(F.count("*").alias("rows"), F.max(norm).alias("length"), F.sum(F.col("asks").cast("long")).alias("asking")).collect()
+    if not bands:
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    vectors = vectors.where(F.size("vector") == usual["size"])
-    coder = learn(sample_matrix(vectors, "vec_id", sample), usual["length"])
-
-    row_blocks, query_blocks = -(-usual["rows"] // block), max(1, -(-usual["asking"] // (block // 8)))
-    in_block = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
+    sizes = Counter()
+    for b in bands:
+        sizes[b["size"]] += b["rows"]
+    usual = min(sizes, key=lambda size: (-sizes[size], size))
+    vectors = vectors.where(F.size("vector") == usual)
+    bands = sorted((b for b in bands if b["size"] == usual), key=lambda b: b["band"])
+
+    # Blocks are numbered through; each band has some of its own, and small bands share the first ones.
+    small = sum(b["rows"] for b in bands if b["rows"] < few)
+    coders: list[Coder | None] = [None] * -(-small // block)
+    first, count = F.lit(0), F.lit(max(1, len(coders)))
+    for b in bands:
+        if b["rows"] >= few:
+            own, here = -(-b["rows"] // block), F.col("band") == b["band"]
+            first, count = F.when(here, len(coders)).otherwise(first), F.when(here, own).otherwise(count)
+            coders += [learn(sample_matrix(vectors.where(here), "vec_id", sample), b["length"])] * own
+
+    query_blocks = max(1, -(-sum(b["asking"] for b in bands) // (block // 8)))
+    in_block = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), n).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    rows = vectors.select("vec_id", "vector", in_block(row_blocks, "row").alias("r"), each(query_blocks).alias("q"))
+    rows = vectors.select("vec_id", "vector", (first + in_block(count, "row")).alias("r"), each(query_blocks).alias("q"))
     queries = vectors.where("asks").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    queries = queries.select("vec_id", "vector", in_block(query_blocks, "query").alias("q"), each(row_blocks).alias("r"))
-    found = queries.groupBy("q", "r").cogroup(rows.groupBy("q", "r")).applyInArrow(_search(coder, k, radius), "query_id long, vec_id long, score double")
+    queries = queries.select("vec_id", "vector", in_block(F.lit(query_blocks), "query").alias("q"), each(len(coders)).alias("r"))
+    found = queries.groupBy("q", "r").cogroup(rows.groupBy("q", "r")).applyInArrow(_search(coders, k, radius), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

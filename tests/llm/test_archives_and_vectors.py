@@ -87,6 +87,25 @@ def test_nearest_vectors_reach_their_recall(spark, block):
     assert right / total >= 0.9
 
 
+def test_a_few_long_vectors_leave_the_recall_of_others(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(100, 32))
+    x = centres[np.arange(6000) % 100] + 0.7 * rng.normal(size=(6000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x[2500:5000] *= 1.5
+    x[[7, 1003, 4001]] *= 30
+    x = x.astype(np.float32).astype(float)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = nearest_vectors(table, F.col("vec_id") % 20 == 0).collect()
+    right = 0
+    for q in range(0, 6000, 20):
+        score = x @ x[q]
+        score[q] = -np.inf
+        least = np.sort(score)[-20]
+        right += sum(r.score >= least - 1e-9 for r in found if r.query_id == q)
+    assert len(found) == 6000 and right / len(found) >= 0.9
+
+
 def test_few_vectors_are_all_neighbours(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 5.0]), (2, [-1.0, 0.0]), (3, [0.0, 5.0])], "vec_id long, embedding array<float>")
     found = nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect()
