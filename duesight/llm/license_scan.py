@@ -1,7 +1,8 @@
 """Finding license notices with a positional index of rare words.
 
 Template notices are indexed by word and position. For each text, the template words that are
-rarest in the corpus are looked up. Every hit says where the notice would begin; places on which
+rarest in the corpus are looked up, so many that enough are left in any notice that may count.
+Every hit says where the notice would begin; places on which
 several hits agree are compared with the template word by word, and the template's key phrase must
 stand there in full. Short base phrases are found wherever their words stand in a row.
 """
@@ -79,12 +80,13 @@ def _places(hashes: np.ndarray, row: np.ndarray, phrase: np.ndarray) -> np.ndarr
     return at
 
 
-def scan_licenses(documents: DataFrame, templates: Templates | None = None, rarest: int = 3, agreement: int = 2, least: float = 0.8) -> DataFrame:
+def scan_licenses(documents: DataFrame, templates: Templates | None = None, agreement: int = 2, least: float = 0.8) -> DataFrame:
     """License notices in whole texts of documents (doc_id, text).
 
-    Each template is looked up by its ``rarest`` words of highest inverse document frequency in
-    these documents. Where at least ``agreement`` of them point to the same start, the notice
-    counts if its key phrase is there and a share of ``least`` of its words stand in their place.
+    A notice counts where a template's key phrase is there and a share of ``least`` of its words
+    stand in their place. Each template is looked up by its words of highest inverse document
+    frequency in these documents: as many as may be missing and ``agreement`` more, so that at least
+    ``agreement`` of them point to the start of every such notice.
 
     Returns doc_id, n_words, n_base (places of base phrases), first_word and last_word (smallest and
     largest start of those, null if none), base_labels, labels (base and template labels, distinct,
@@ -95,12 +97,15 @@ def scan_licenses(documents: DataFrame, templates: Templates | None = None, rare
     frequency = word_frequencies(documents.select("text"), t.vocabulary)
     idf = np.log((frequency[-1] + 1) / (frequency[:-1] + 1))
     # Postings of the rarest words: word, template, position in it.
-    postings: dict[int, list[tuple[int, int]]] = {}
+    postings = []
     for number, notice in enumerate(t.words):
         order = np.argsort(-idf[np.searchsorted(t.vocabulary, notice)], kind="stable")
-        for position in order[:rarest]:
-            postings.setdefault(int(notice[position]), []).append((number, int(position)))
-    looked_up = np.array(sorted(postings), np.uint64)
+        missing = int((1 - least) * len(notice) + 1e-9)
+        postings += [(notice[position], number, position) for position in order[: missing + agreement]]
+    postings.sort()
+    posted = np.array([word for word, _, _ in postings], np.uint64)
+    template, position = (np.array([x[i] for x in postings], np.int64) for i in (1, 2))
+    looked_up, begin_of, count_of = np.unique(posted, return_index=True, return_counts=True)
 
     def scan(column: pa.Array) -> pa.Array:
         size = len(column)
@@ -126,13 +131,14 @@ def scan_licenses(documents: DataFrame, templates: Templates | None = None, rare
                     score[i] = 1.0
             # Rare words vote for where a template would begin.
             place = np.minimum(np.searchsorted(looked_up, w.hash), len(looked_up) - 1)
-            votes: dict[tuple[int, int], int] = {}
-            for at in np.flatnonzero(looked_up[place] == w.hash):
-                for number, position in postings[int(w.hash[at])]:
-                    votes[number, at - position] = votes.get((number, at - position), 0) + 1
-            for (number, start), count in votes.items():
+            hits = np.flatnonzero(looked_up[place] == w.hash)
+            times = count_of[place[hits]]
+            posting = np.repeat(begin_of[place[hits]] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            votes, count = np.unique((np.repeat(hits, times) - position[posting]) * len(t.words) + template[posting], return_counts=True)
+            for vote in votes[count >= agreement]:
+                start, number = divmod(int(vote), len(t.words))
                 notice, key = t.words[number], t.keys[number]
-                if count < agreement or start + key.start < 0 or start + key.stop > len(w.hash):
+                if start + key.start < 0 or start + key.stop > len(w.hash):
                     continue
                 row = w.row[start + key.start]
                 span = np.arange(max(start, begin[row]), min(start + len(notice), len(w.hash)))

@@ -180,3 +180,16 @@ def test_licenses_and_base_phrases(spark):
         r = found[i]
         assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(at), at[0] if at else None, at[-1] if at else None)
     assert [found[i].labels for i in (0, 1, 2, 3, 8)] == ["cc-by,cc-by-nc", "cc-by,gpl,reserved", "mit", "", "gpl,gpl-3.0"]
+
+
+def test_license_notices_may_lack_any_fifth_of_their_words(spark):
+    """Whichever words outside the key phrase are changed, up to the share that may be."""
+    notice = "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license".split()
+    texts = ["This manual is free documentation; you can redistribute it and/or modify it under the terms of the GNU General Public License"]
+    rng = random.Random(6)
+    for changed in [4] * 60 + [5] * 20:
+        places = set(rng.sample(range(len(notice) - 4), changed))
+        texts.append(" ".join("other" if k in places else word for k, word in enumerate(notice)))
+    texts += ["program", "free software"] + ["you can modify it and redistribute it under the terms"] * 40
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts)).collect()}
+    assert all(found[i] == "gpl,gpl-notice" for i in range(61)) and all(found[i] == "gpl" for i in range(61, 81))
