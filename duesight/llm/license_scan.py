@@ -4,11 +4,13 @@ Template notices are indexed by word and position. For each text, the template w
 rarest in the corpus are looked up, so many that enough are left in any notice that may count.
 Every hit says where the notice would begin; places on which
 several hits agree are compared with the template word by word, and the template's key phrase must
-stand there in full. Short base phrases are found wherever their words stand in a row.
+stand there in full, followed by the version that the label names, if any. Short base phrases are found wherever their words stand in a row.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,22 @@ TEMPLATES = [
     ("cc0", "to the extent possible under law the author has waived all copyright", "waived all copyright"),
 ]
 
+#: Up to how many words after the key phrase a version may end, as in "published by ..., either version 3".
+_VERSION_WITHIN = 12
+_DIGITS = {word_hash(str(n)): str(n) for n in range(10)}
+_V_DIGITS = {word_hash(f"v{n}"): str(n) for n in range(10)}
+_VERSION_WORDS = {word_hash("version"), word_hash("v")}
+
+
+def stated_version(following: list[int]) -> str | None:
+    """First digit of the first version in the words (hashes) after a license's name: "version 3", "v 3", "v3", or "3" right after it."""
+    for k, word in enumerate(following[:_VERSION_WITHIN]):
+        if word in _V_DIGITS:
+            return _V_DIGITS[word]
+        if word in _DIGITS and (k == 0 or following[k - 1] in _VERSION_WORDS):
+            return _DIGITS[word]
+    return None
+
 
 class Templates:
     """Templates as word hashes, with the vocabulary they use and where each word stands."""
@@ -41,6 +59,9 @@ class Templates:
     def __init__(self, templates=TEMPLATES, phrases=BASE_PHRASES):
         self.labels = [label for label, _, _ in templates]
         self.words = [np.array([word_hash(w) for w in notice.split()], np.uint64) for _, notice, _ in templates]
+        # Of these licenses, no two versions begin with the same digit as the one named.
+        versions = [re.search(r"-([0-9])\.[0-9]$", label) for label in self.labels]
+        self.versions = [v and v[1] for v in versions]
         self.keys = []
         for _, notice, key in templates:
             before = notice.split(f"{key}", 1)[0].split()
@@ -83,8 +104,8 @@ def _places(hashes: np.ndarray, row: np.ndarray, phrase: np.ndarray) -> np.ndarr
 def scan_licenses(documents: DataFrame, templates: Templates | None = None, agreement: int = 2, least: float = 0.8) -> DataFrame:
     """License notices in whole texts of documents (doc_id, text).
 
-    A notice counts where a template's key phrase is there and a share of ``least`` of its words
-    stand in their place. Each template is looked up by its words of highest inverse document
+    A notice counts where a template's key phrase is there, with the version if its label names one,
+    and a share of ``least`` of its words stand in their place. Each template is looked up by its words of highest inverse document
     frequency in these documents: as many as may be missing and ``agreement`` more, so that at least
     ``agreement`` of them point to the start of every such notice.
 
@@ -144,6 +165,9 @@ def scan_licenses(documents: DataFrame, templates: Templates | None = None, agre
                 span = np.arange(max(start, begin[row]), min(start + len(notice), len(w.hash)))
                 same = (w.hash[span] == notice[span - start]) & (w.row[span] == row)
                 whole = np.isin(np.arange(start + key.start, start + key.stop), span[same]).all()
+                if whole and t.versions[number]:
+                    after = slice(start + key.stop, start + key.stop + _VERSION_WITHIN)
+                    whole = stated_version(w.hash[after][w.row[after] == row].tolist()) == t.versions[number]
                 if whole and same.sum() >= least * len(notice):
                     i = block.first + row
                     more[i].add(t.labels[number])

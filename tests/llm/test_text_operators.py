@@ -193,3 +193,21 @@ def test_license_notices_may_lack_any_fifth_of_their_words(spark):
     texts += ["program", "free software"] + ["you can modify it and redistribute it under the terms"] * 40
     found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts)).collect()}
     assert all(found[i] == "gpl,gpl-notice" for i in range(61)) and all(found[i] == "gpl" for i in range(61, 81))
+
+
+def test_license_labels_name_the_stated_version(spark):
+    gpl, apache = "This work is licensed under the GNU General Public License", "Licensed under the Apache License"
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License"
+    labels = {
+        f"{gpl}, version 2.": "gpl",
+        f"{gpl}.": "gpl",
+        f"{gpl}, version 3.": "gpl,gpl-3.0",
+        f"{gpl} v3": "gpl,gpl-3.0",
+        f"{gpl} (GPL) version 3": "gpl,gpl-3.0",
+        f"{apache}, Version 1.0": "",
+        f"{apache}, Version 2.0": "apache-2.0",
+        f"{mpl}, v. 1.1": "",
+        f"{mpl}, version 2.0": "mpl-2.0",
+    }
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, list(labels))).collect()}
+    assert [found[i] for i in range(len(labels))] == list(labels.values())
