@@ -8,7 +8,8 @@ that it has not yet opened, opens the part with the largest one, and so reaches
 order. The noise comes from hashes of the row's key, so that reruns agree.
 
 Pieces never run over the start of a word, which keeps lattices short and shared: each distinct
-word of a block is laid out once. Any text comes back exactly from its pieces, as single bytes are
+word of a block is laid out once. Long words are laid out in parts where no piece runs over, which
+leaves out no way to cut them. Any text comes back exactly from its pieces, as single bytes are
 pieces too.
 """
 
@@ -28,7 +29,7 @@ from duesight.llm.word_blocks import Block, hash_of, mix, span_hashes, text_bloc
 
 _BLOCK_BYTES = 1 << 20
 _SPACE = 32
-#: Words longer than this many bytes are cut; pieces don't run over the cut.
+#: Words longer than this many bytes are laid out in parts, if there are places that no piece runs over.
 _WORD_BYTES = 40
 _SCHEMA = "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double"
 
@@ -96,7 +97,8 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         size = len(data)
-        left = (np.repeat(ends, ends - starts) - np.arange(size)).astype(np.uint8)
+        longest = int((ends - starts).max(initial=0))
+        left = (np.repeat(ends, ends - starts) - np.arange(size)).astype(np.min_scalar_type(longest))
         by_left = np.argsort(left, kind="stable")
         self.position = np.empty(size, np.int32)
         self.position[by_left] = np.arange(size, dtype=np.int32)
@@ -123,19 +125,29 @@ class Lattice:
             place = last[here] - slot
             self.piece[place], self.chance[place] = piece, weight
             self.target[place] = np.where(left[here] == length, size, following[here + length])
-        # From the ends of the words back: the weight of all ways to the end.
+        # From the ends of the words back: the weight of all ways to the end, as a logarithm where it could get too small.
         total = np.ones(size + 1)
-        bounds = np.searchsorted(left[by_left], np.arange(1, _WORD_BYTES + 6))
-        for a, b in zip(bounds, bounds[1:]):
+        plain = int(600 / -vocabulary.byte_weight)
+        bounds = np.searchsorted(left[by_left], np.arange(1, longest + 2))
+        for distance, (a, b) in enumerate(zip(bounds, bounds[1:]), 1):
+            if distance == plain + 1:
+                total = np.log(total)
             if a < b:
                 own = slice(self.begin[a], self.begin[b])
-                ways = self.chance[own] * total[self.target[own]]
-                first = self.begin[a:b] - self.begin[a]
-                total[a:b] = np.add.reduceat(ways, first)
-                ways /= np.repeat(total[a:b], np.diff(self.begin[a : b + 1]))
+                first, choices = self.begin[a:b] - self.begin[a], np.diff(self.begin[a : b + 1])
+                if distance <= plain:
+                    ways = self.chance[own] * total[self.target[own]]
+                    total[a:b] = whole = np.add.reduceat(ways, first)
+                else:
+                    ways = np.log(self.chance[own]) + total[self.target[own]]
+                    most = np.maximum.reduceat(ways, first)
+                    ways = np.exp(ways - np.repeat(most, choices))
+                    whole = np.add.reduceat(ways, first)
+                    total[a:b] = most + np.log(whole)
+                ways /= np.repeat(whole, choices)
                 self.chance[own] = ways
                 sums = np.cumsum(ways)
-                self.upto[own] = sums - np.repeat((sums - ways)[first], np.diff(self.begin[a : b + 1]))
+                self.upto[own] = sums - np.repeat((sums - ways)[first], choices)
         self.upto[self.begin[1:] - 1] = 2.0
 
     def choose(self, at: np.ndarray, u: np.ndarray) -> np.ndarray:
@@ -149,19 +161,37 @@ class Lattice:
         return choice
 
 
-def _word_starts(block: Block, lead: np.ndarray) -> np.ndarray:
-    """Where words begin: at a row's start, at a space after another character, and in long words at cuts."""
+def _free_places(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Places in the given words that no piece runs over, about one in each half of ``_WORD_BYTES``."""
+    size = ends - starts
+    at = np.repeat(ends - np.cumsum(size), size) + np.arange(size.sum())
+    end, reach = np.repeat(ends, size), at + 1
+    open_, node, depth = np.arange(len(at)), np.zeros(len(at), np.int32), 0
+    while len(open_):
+        node = vocabulary.following[node, data[at[open_] + depth]]
+        open_, node, depth = open_[node > 0], node[node > 0], depth + 1
+        whole = open_[vocabulary.piece[node] >= 0]
+        reach[whole] = at[whole] + depth
+        more = end[open_] > at[open_] + depth
+        open_, node = open_[more], node[more]
+    free = np.flatnonzero(np.maximum.accumulate(reach)[:-1] <= at[1:]) + 1
+    stretch = (at[free] - np.repeat(starts, size)[free]) // (_WORD_BYTES // 2)
+    fresh = np.ones(len(free), bool)
+    fresh[1:] = (np.diff(stretch) != 0) | (np.diff(end[free]) != 0)
+    return at[free[fresh]]
+
+
+def _word_starts(vocabulary: Vocabulary, block: Block) -> np.ndarray:
+    """Where words begin: at a row's start, at a space after another character, and in long words where no piece runs over."""
     data = block.data
     start = np.zeros(len(data), bool)
     start[1:] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
     start[block.offsets[:-1][np.diff(block.offsets) > 0]] = True
     first = np.flatnonzero(start)
-    size = np.diff(np.append(first, len(data)))
-    for a, n in zip(first[size > _WORD_BYTES], size[size > _WORD_BYTES]):
-        cuts = np.arange(a + _WORD_BYTES - 3, a + n, _WORD_BYTES - 3)
-        for back in range(3):
-            cuts = np.where(lead[cuts], cuts, cuts - 1)
-        start[cuts] = True
+    end = np.append(first[1:], len(data))
+    long = end - first > _WORD_BYTES
+    if long.any():
+        start[_free_places(vocabulary, data, first[long], end[long])] = True
     return np.flatnonzero(start)
 
 
@@ -201,8 +231,7 @@ def sample_block(vocabulary: Vocabulary, block: Block, seeds: np.ndarray, k: int
     would have won, which tells how likely each way was to be among the winners.
     """
     rows = len(block.offsets) - 1
-    lead = (block.data & 0xC0) != 0x80
-    start = _word_starts(block, lead)
+    start = _word_starts(vocabulary, block)
     end = np.append(start[1:], len(block.data))
     row = np.searchsorted(block.offsets, start, "right") - 1
     _, first, which = np.unique(hash_of(span_hashes(block.data), start, end), return_index=True, return_inverse=True)

@@ -2,6 +2,8 @@
 
 import collections
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
@@ -13,7 +15,7 @@ from duesight.llm.language_id import UNDETERMINED, codewords, identify_languages
 from duesight.llm.license_scan import BASE_PHRASES, scan_licenses
 from duesight.llm.near_text import drop_near_copies, near_text_components
 from duesight.llm.personal_data import KINDS, find_personal_data
-from duesight.llm.piece_sampling import decode_pieces, sample_segmentations
+from duesight.llm.piece_sampling import Vocabulary, decode_pieces, sample_segmentations
 from duesight.llm.secret_scan import find_secrets, mask_secrets
 from duesight.llm.source_mixing import mix_documents, take_mix
 
@@ -161,8 +163,6 @@ def test_segmentations_are_distinct_and_decode(spark):
 
 def test_first_sample_follows_the_probabilities(spark):
     """Over many keys, each way to cut a text comes first as often as its probability says."""
-    import math
-
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = sample_segmentations(documents(spark, ["then"] * 4000), model, 1).groupBy("ids").agg(F.count("*").alias("n"), F.first("log_prob").alias("p")).collect()
     for r in rows:
@@ -170,6 +170,32 @@ def test_first_sample_follows_the_probabilities(spark):
         assert abs(r.n / 4000 - share) < 5 * math.sqrt(share * (1 - share) / 4000) + 1e-3
 
 
+def test_long_words_are_cut_in_every_way(spark):
+    """The probability of a way is its pieces' weight over that of all ways, however long the word."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = Vocabulary(model)
+    weights = {int(i): math.log(w) for i, w in zip(vocabulary.piece, vocabulary.weight) if i >= 0}
+    spelled = collections.defaultdict(list)
+    for i, weight in weights.items():
+        spelled[vocabulary.text[i]].append(weight)
+    texts = ["international" * 9, "https://example.org/" + "station/of/the/river?" * 5, "x" * 700, "\u6211\u4eec\u5728\u4e2d\u56fd\u7684\u5927\u5b66" * 12]
+    rows = sample_segmentations(documents(spark, texts * 10), model, 2).collect()
+    for number, text in enumerate(texts):
+        data = (" " + text).encode()
+        total = [0.0] * (len(data) + 1)
+        for a in reversed(range(len(data))):
+            ways = [vocabulary.byte_weight + total[a + 1]]
+            ways += [w + total[b] for b in range(a + 1, min(a + 64, len(data)) + 1) for w in spelled.get(data[a:b], [])]
+            total[a] = max(ways) + math.log(sum(math.exp(w - max(ways)) for w in ways))
+        own = [r for r in rows if r.doc_id % len(texts) == number]
+        assert len(own) == 20
+        for r in own:
+            assert b"".join(vocabulary.text[i] for i in r.ids) == data
+            assert r.log_prob == pytest.approx(sum(weights.get(i, vocabulary.byte_weight) for i in r.ids) - total[0], abs=1e-4)
+    crossed = [r for r in rows if r.doc_id % len(texts) == 0 and 37 not in itertools.accumulate(len(vocabulary.text[i]) for i in r.ids)]
+    assert crossed
+
+
 def test_licenses_and_base_phrases(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "cc. BY x general public\nLICENSE all rights reserved", "released under the MIT license", "mit license", None, "", "gnu general public", "é" * 5000]
     texts += ["This work is licensed under the GNU General Public License, version 3."] * 2
