@@ -101,9 +101,9 @@ def fit(findings: DataFrame, most: int = 20000, trees: int = 20, depth: int = 6)
 
 
 def judge(found: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
-    """Adds score, the share of the forest that takes a candidate for a secret; without a forest, its certain label or 0."""
+    """Adds score, the share of the forest that takes a candidate for a secret; without a forest, its certain label, else 1 if it is assigned to a credential's name."""
     if model is None:
-        return found.withColumn("score", F.coalesce("label", F.lit(0.0)))
+        return found.withColumn("score", F.coalesce("label", "assigned"))
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
     return scored.withColumn("score", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 

@@ -132,6 +132,12 @@ def test_secrets_are_found_and_masked(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_assigned_passwords_are_secrets_without_a_forest(spark):
+    """No finding here is harmless beyond doubt, so no forest can be trained. The password is made up."""
+    docs = documents(spark, ['password = "correct-horse-battery"', "build a1b2c3d4e5f6a7b8c9d0 done"])
+    assert [r.text for r in mask_secrets(docs).orderBy("doc_id").collect()] == ['password = "[secret]"', "build a1b2c3d4e5f6a7b8c9d0 done"]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(1)
     texts = [" ".join(["w"] * rng.randrange(1, 60)) for _ in range(900)] + [None, ""]
