@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duesight.llm.graph import scratch_table
 from duesight.llm.language_id import keep_identified
 from duesight.llm.near_text import drop_near_copies
-from duesight.llm.piece_sampling import sample_segmentations
+from duesight.llm.piece_sampling import segment_copies
 from duesight.llm.queries import MIX_SHARE, MIX_WEIGHTS, tokenizer_file
 from duesight.llm.secret_scan import mask_secrets
 from duesight.llm.source_mixing import take_mix
@@ -38,8 +38,8 @@ def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Segment each document into the pieces of the vocabulary, one sampled way per document."""
-    return sample_segmentations(documents, tokenizer_file(), k=1)
+    """Segment each document into the pieces of the vocabulary, one sampled way per document and another for its copy."""
+    return segment_copies(documents, tokenizer_file())
 
 
 STAGES = [("identify", identify), ("deduplicate", deduplicate), ("mask", mask), ("mix", mix), ("encode", encode)]

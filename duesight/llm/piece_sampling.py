@@ -22,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesight.llm.word_blocks import Block, hash_of, mix, span_hashes, text_blocks
@@ -224,8 +224,8 @@ def _in_order(parts: list[np.ndarray], words: int) -> list[np.ndarray]:
     return [x[place] for x in parts]
 
 
-def sample_block(vocabulary: Vocabulary, block: Block, seeds: np.ndarray, k: int):
-    """Up to k distinct segmentations of each row, likeliest noise first.
+def sample_block(vocabulary: Vocabulary, block: Block, seeds: np.ndarray, wanted: np.ndarray):
+    """Up to as many distinct segmentations of each row as are ``wanted``, likeliest noise first.
 
     Yields (rows, offsets, ids, log_prob, value) for each sample, then the next value per row that
     would have won, which tells how likely each way was to be among the winners.
@@ -248,7 +248,8 @@ def sample_block(vocabulary: Vocabulary, block: Block, seeds: np.ndarray, k: int
     path = _in_order(_finish(lattice, words, begins, np.zeros(len(start), np.int64), word_seed, 0), len(start))
     fresh = np.ones(len(path[0]), bool)
     opened, taken = [], {}  # taken: the choices already made where a path left another
-    for sample in range(k):
+    least = top
+    for sample in range(wanted.max()):
         word, step, choice = path
         of_row = row[word]
         bounds = np.searchsorted(of_row, np.arange(rows + 1))
@@ -276,8 +277,9 @@ def sample_block(vocabulary: Vocabulary, block: Block, seeds: np.ndarray, k: int
             if filled.any():
                 best[i, filled] = np.maximum.reduceat(v, b[:-1][filled])
         source, top = best.argmax(0), best.max(0)
-        alive = top > -np.inf
-        if sample == k - 1 or not alive.any():
+        least = np.where(wanted > sample, top, least)
+        alive = (top > -np.inf) & (wanted > sample + 1)
+        if not alive.any():
             break
         kept, added, left_at = [], [], {}
         for i, (own, v, b, own_taken) in enumerate(opened):
@@ -315,17 +317,22 @@ def sample_block(vocabulary: Vocabulary, block: Block, seeds: np.ndarray, k: int
         *path, fresh = _in_order([np.concatenate(x) for x in zip(*kept)], len(start))
         first_piece = np.searchsorted(path[0], np.array([w for w, _ in left_at]))
         taken = {int(i) + int(s): others for i, ((_, s), others) in zip(first_piece, left_at.items())}
-    yield top
+    yield least
+
+
+def _segment(model_file: str, fill: bool = False):
+    """Segments rows of doc_id, text, seed and wanted; ``fill`` repeats the first way of a text that has fewer than wanted."""
 
 
-def _segment(model_file: str, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(SparkFiles.get(model_file))
         for batch in batches:
             seeds = batch.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
+            wanted = batch.column("wanted").to_numpy(zero_copy_only=False)
             # Encoding puts a space before every text.
             for block in text_blocks(batch.column("text"), _BLOCK_BYTES):
-                *samples, least = sample_block(vocabulary, block, mix(seeds[block.first : block.last]), k)
+                *samples, least = sample_block(vocabulary, block, mix(seeds[block.first : block.last]), wanted[block.first : block.last])
+                missing = wanted[block.first : block.last] - np.maximum(1, sum(alive.astype(np.int64) for alive, *_ in samples))
                 for number, (alive, bounds, ids, log_prob, _) in enumerate(samples, 1):
                     rows = np.flatnonzero(alive | ((number == 1) & (np.diff(block.offsets) == 0)))
                     lengths = np.diff(bounds)
@@ -337,7 +344,10 @@ def _segment(model_file: str, k: int):
                     values = ids[np.repeat(np.isin(np.arange(len(lengths)), rows), lengths)]
                     lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
                     keys = batch.column("doc_id").slice(block.first, block.last - block.first).take(pa.array(rows))
-                    yield pa.RecordBatch.from_arrays([keys, pa.array(np.full(len(rows), number), pa.int32()), lists, pa.array(log_prob[rows]), pa.array(inclusion[rows])], ["doc_id", "sample", "ids", "log_prob", "log_inclusion"])
+                    found = pa.RecordBatch.from_arrays([keys, pa.array(np.full(len(rows), number), pa.int32()), lists, pa.array(log_prob[rows]), pa.array(inclusion[rows])], ["doc_id", "sample", "ids", "log_prob", "log_inclusion"])
+                    yield found
+                    if fill and number == 1 and missing.any():
+                        yield found.take(pa.array(np.repeat(np.arange(len(rows)), missing[rows])))
 
     return run
 
@@ -351,10 +361,23 @@ def sample_segmentations(documents: DataFrame, model_file: str, k: int = 2) -> D
     than k ways gives fewer rows; a null or empty text gives one row without ids. Rows with the
     same id and text get the same samples. Other columns are ignored.
     """
+    return _rows(documents, model_file, F.lit(k)).mapInArrow(_segment(os.path.basename(model_file)), _SCHEMA)
+
+
+def segment_copies(documents: DataFrame, model_file: str) -> DataFrame:
+    """One segmentation of each row, a different one for every copy of a document.
+
+    Rows with the same doc_id and text are copies. Returns the columns of ``sample_segmentations``,
+    one row per input row; only if a text has fewer ways than copies, its first one is repeated.
+    """
+    copies = documents.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    return _rows(copies, model_file, F.col("copies")).mapInArrow(_segment(os.path.basename(model_file), fill=True), _SCHEMA)
+
+
+def _rows(documents: DataFrame, model_file: str, wanted: Column) -> DataFrame:
     documents.sparkSession.sparkContext.addFile(model_file)
     text = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("")
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64("doc_id").alias("seed"))
-    return rows.mapInArrow(_segment(os.path.basename(model_file), k), _SCHEMA)
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64("doc_id").alias("seed"), wanted.cast("long").alias("wanted"))
 
 
 def decode_pieces(segmented: DataFrame, model_file: str) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from duesight.llm.language_id import UNDETERMINED, codewords, identify_languages, keep_identified
 from duesight.llm.license_scan import BASE_PHRASES, scan_licenses
 from duesight.llm.near_text import drop_near_copies, near_text_components
@@ -176,6 +177,18 @@ def test_first_sample_follows_the_probabilities(spark):
         assert abs(r.n / 4000 - share) < 5 * math.sqrt(share * (1 - share) / 4000) + 1e-3
 
 
+def test_copies_are_segmented_differently(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["river stone light", "under paper", None, "", "x" * 90]
+    docs = documents(spark, texts)
+    rows = decode_pieces(corpus_pipeline.encode(spark, docs.union(docs.where("doc_id != 1")), ""), model).collect()
+    assert collections.Counter(r.doc_id for r in rows) == {0: 2, 1: 1, 2: 2, 3: 2, 4: 2}
+    assert all(r.text == (texts[r.doc_id] or "") for r in rows)
+    assert len({(r.doc_id, tuple(r.ids)) for r in rows if r.ids}) == 5
+    single = {str(r) for k in (1, 2) for r in decode_pieces(sample_segmentations(docs.where(f"doc_id {'=' if k == 1 else '!='} 1"), model, k), model).collect()}
+    assert {str(r) for r in rows} == single
+
+
 def test_long_words_are_cut_in_every_way(spark):
     """The probability of a way is its pieces' weight over that of all ways, however long the word."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
