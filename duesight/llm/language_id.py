@@ -23,16 +23,18 @@ UNDETERMINED = "und"
 AMBIGUOUS = 0.55
 _SYMBOLS = 64
 _FEATURES = _SYMBOLS**3
+#: Texts are read in blocks of so many bytes, each of which needs about twenty bytes of memory.
+_BLOCK_BYTES = 1 << 18
 
 #: Symbols of letter sequences: 0 for all that is no letter, 1-26 for a-z, the rest for bytes beyond ASCII.
-_SYMBOL = np.zeros(256, dtype=np.int32)
+_SYMBOL = np.zeros(256, dtype=np.uint8)
 _SYMBOL[97:123] = np.arange(1, 27)
 _SYMBOL[128:] = 27 + np.arange(128) % (_SYMBOLS - 27)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """languages; codewords (language x bit, of -1 and 1); weights (letter sequence x bit)."""
+    """languages; codewords (language x bit, of -1 and 1); weights (bit x letter sequence)."""
 
     languages: list[str]
     codewords: np.ndarray
@@ -60,10 +62,17 @@ def codewords(count: int) -> np.ndarray:
 
 def _sequences(column: pa.Array):
     """Blocks of a text column with the number of each three-letter sequence and where each row's begin."""
-    for block in text_blocks(pc.utf8_lower(column)):
-        symbols = np.concatenate([[0], _SYMBOL[block.data], [0, 0]])
-        numbers = (symbols[:-2] * _SYMBOLS + symbols[1:-1]) * _SYMBOLS + symbols[2:]
-        yield block, numbers[:-1], symbols[1:-2] > 0
+    for block in text_blocks(pc.utf8_lower(column), _BLOCK_BYTES):
+        symbols = _SYMBOL[block.data]
+        before, after = np.zeros((2, len(symbols)), np.uint8)
+        before[1:], after[:-1] = symbols[:-1], symbols[1:]
+        starts = block.offsets[1:-1]
+        before[starts[starts < len(symbols)]] = after[starts[starts > 0] - 1] = 0
+        numbers = before.astype(np.int32)
+        for following in (symbols, after):
+            numbers *= _SYMBOLS
+            numbers += following
+        yield block, numbers, symbols > 0
 
 
 def _count(batches):
@@ -92,17 +101,17 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", row_key: st
     languages = sorted(r["lang"] for r in sizes)
     code = codewords(len(languages))
     if len(languages) < 2:
-        return LanguageModel(languages, np.zeros((len(languages), 0), np.float32), np.zeros((_FEATURES, 0), np.float32))
+        return LanguageModel(languages, np.zeros((len(languages), 0), np.float32), np.zeros((0, _FEATURES), np.float32))
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, per_language / r["count"]))])
     drawn = rows.where(F.pmod(F.xxhash64("k", F.lit("language")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     counts = {x: np.zeros(_FEATURES) for x in languages}
     for r in drawn.select("lang", "text").repartition(tasks).mapInArrow(_count, "lang string, counts binary").toLocalIterator():
         counts[r["lang"]] += np.frombuffer(r["counts"], np.int64)
     rates = np.stack([(counts[x] + 0.05) / (counts[x].sum() + 0.05 * _FEATURES) for x in languages])
-    weights = np.empty((_FEATURES, code.shape[1]), np.float32)
+    weights = np.empty((code.shape[1], _FEATURES), np.float32)
     for bit in range(code.shape[1]):
         one = code[:, bit] > 0
-        weights[:, bit] = np.log(rates[one].mean(0)) - np.log(rates[~one].mean(0))
+        weights[bit] = np.log(rates[one].mean(0)) - np.log(rates[~one].mean(0))
     return LanguageModel(languages, code, weights)
 
 
@@ -128,14 +137,15 @@ def predict_language(text: Column, model: LanguageModel, spark) -> Column:
     def predict(column: pa.Array) -> pa.Array:
         m = known.value
         best, score = np.zeros(len(column), np.int64), np.ones(len(column))
-        if m.weights.shape[1]:
+        if len(m.weights):
             for block, numbers, letter in _sequences(column):
-                numbers = np.where(letter, numbers, 0)
-                values = np.concatenate([m.weights[numbers] * letter[:, None], np.zeros((1, m.weights.shape[1]), np.float32)])
-                sums = np.add.reduceat(values, block.offsets[:-1], axis=0, dtype=np.float64)
-                filled = np.diff(block.offsets) > 0
-                seen = np.add.reduceat(np.append(letter, False), block.offsets[:-1], dtype=np.int64)
-                margins = np.where(filled[:, None], sums, 0) / np.sqrt(np.maximum(seen, 1))[:, None]
+                # Only the letters count, so each row's begin among them is needed.
+                numbers, begin = numbers[letter], np.concatenate([[0], np.cumsum(letter)])[block.offsets]
+                seen = np.diff(begin)
+                margins = np.zeros((len(seen), len(m.weights)))
+                for bit, weights in enumerate(m.weights):
+                    margins[seen > 0, bit] = np.add.reduceat(weights[numbers], begin[:-1][seen > 0], dtype=np.float64) if len(numbers) else 0
+                margins /= np.sqrt(np.maximum(seen, 1))[:, None]
                 best[block.first : block.last], score[block.first : block.last] = decode(margins, m.codewords)
         names = pa.array([*m.languages, UNDETERMINED]).take(pa.array(best if m.languages else np.zeros(len(column), np.int64)))
         return pa.StructArray.from_arrays([names, pa.array(score if m.languages else score * 0)], ["lang", "score"])

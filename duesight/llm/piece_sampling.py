@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from duesight.llm.word_blocks import Block, hash_of, mix, span_hashes, text_blocks
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 19
 _SPACE = 32
 #: Words longer than this many bytes are laid out in parts, if there are places that no piece runs over.
 _WORD_BYTES = 40
@@ -68,7 +68,8 @@ class Vocabulary:
             for byte in spelled:
                 node = index.setdefault((node, byte), len(index) + 1)
             ends[node] = (i, weight)
-        self.following = np.zeros((len(index) + 1, 256), np.int32)
+        # The largest array of a worker, so its numbers are as narrow as they can be.
+        self.following = np.zeros((len(index) + 1, 256), np.min_scalar_type(len(index)))
         for (node, byte), child in index.items():
             self.following[node, byte] = child
         self.piece = np.full(len(index) + 1, -1, np.int32)
