@@ -1,8 +1,8 @@
-"""Connected components of a graph held as a table of edges."""
+"""Intermediate tables in the shared folder, and connected components of a graph held as a table of edges."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesight.sources.sinks import run_dir, write_table
@@ -13,6 +13,37 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, run_dir(df.sparkSession, name))
 
 
+class Scratch:
+    """Intermediate tables of one computation, each of which is removed once it has served.
+
+    Leaving the ``with`` block removes all that are left, so a result that still reads them must be
+    stored before, outside of this object.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name = spark, name
+        self._held: list[tuple[DataFrame, str]] = []
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back, which cuts its lineage."""
+        path = run_dir(self._spark, self._name)
+        self._held.append((write_table(df, path), path))
+        return self._held[-1][0]
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that ``table`` returned."""
+        for own in [x for x in self._held if any(x[0] is t for t in tables)]:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(own[1])
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._held.remove(own)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.drop(*[df for df, _ in self._held])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Nodes of ``edges`` (a, b: long) with the smallest node of their component.
 
@@ -21,10 +52,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows with the logarithm of the longest path. The smallest neighbour is an aggregate that
     combines before the shuffle, so a node with very many links is no heavier than others.
     Self-links and repeated edges don't matter; nodes that are null are left out.
-    Returns node, component; each step is written to the shared folder.
+    Returns node, component; each step is written to the shared folder and replaces the one before.
     """
+    steps = Scratch(edges.sparkSession, "components")
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    pairs = scratch_table(pairs, "components")
+    pairs = steps.table(pairs)
     while True:
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
@@ -33,8 +65,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", "low"), F.struct(F.col("b").alias("a"), "low"))).alias("e"))
         small = small.select(F.col("e.a").alias("a"), F.col("e.low").alias("b")).where("a > b").distinct()
-        after = scratch_table(small, "components")
+        after = steps.table(small)
         changed = after.exceptAll(pairs).limit(1).count() or pairs.exceptAll(after).limit(1).count()
+        steps.drop(pairs)
         pairs = after
         if not changed:
             break

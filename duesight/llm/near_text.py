@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duesight.llm.graph import connected_components, scratch_table
+from duesight.llm.graph import Scratch, connected_components, scratch_table
 from duesight.llm.word_blocks import NOT_SPACE, Block, mix, text_blocks, words
 
 _SPREAD = 64
@@ -151,7 +151,7 @@ def _wanted_slots(keys: DataFrame, slots: int) -> np.ndarray:
     return wanted.reshape(-1)
 
 
-def _whole_sets(texts: DataFrame, nodes: DataFrame, width: int, slots: int = 1 << 24) -> DataFrame:
+def _whole_sets(texts: DataFrame, nodes: DataFrame, width: int, scratch: Scratch, slots: int = 1 << 24) -> DataFrame:
     """node and the hashes of its whole set, for the wanted ``nodes``.
 
     The texts are not shuffled: a bitmap of fixed size over hashes of the wanted ids goes to every
@@ -175,10 +175,10 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, width: int, slots: int = 1 <
     found = F.arrow_udf(whole, "sum1 long, members array<long>").asNondeterministic()
     sets = texts.select("doc_id", found(F.pmod(F.xxhash64("doc_id"), F.lit(slots)), "text").alias("set")).where(F.size("set.members") > 0)
     sets = sets.select(F.struct("doc_id", "set.sum1").alias("node"), "set.members")
-    return scratch_table(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "near_text")
+    return scratch.table(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """Document ids (a, b) of the pairs of nodes whose whole sets are linked.
 
     Pairs that the spread over buckets rules out go first: two sets share no more shingles in a
@@ -187,13 +187,15 @@ def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, pe
     a, b = (nodes.select(F.col("node").alias(x), F.col("size").alias(f"{x}_size"), F.col("spread").alias(f"{x}_spread")) for x in "ab")
     most = F.aggregate(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     likely = pairs.join(a, "a").join(b, "b").where(most * 100 >= (F.col("a_size") + F.col("b_size") - most) * percent)
-    likely = scratch_table(likely.select("a", "b"), "near_text")
-    sets = _whole_sets(texts, likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct(), width)
+    likely = scratch.table(likely.select("a", "b"))
+    sets = _whole_sets(texts, likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct(), width, scratch)
     a, b = (sets.select(F.col("node").alias(x), F.col("members").alias(f"{x}_set")) for x in "ab")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - shared
     linked = likely.join(a, "a").join(b, "b").where(shared * 100 >= union * percent)
-    return scratch_table(linked.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), "near_text")
+    found = scratch.table(linked.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
+    scratch.drop(likely, sets)
+    return found
 
 
 def _may_link(percent: int) -> Column:
@@ -212,43 +214,54 @@ def near_text_components(documents: DataFrame, width: int = 5, percent: int = 80
     input row. Words are runs of characters other than white space, with A-Z lower-cased. A text
     that is null or without words has no shingles and no links. Rows that share a doc_id count as
     one document that has the links of all of them. A row without doc_id links with nothing and
-    has a null component. Other columns are ignored.
+    has a null component. Other columns are ignored. The result is a stored table; all other
+    intermediate tables are removed.
     """
+    with Scratch(documents.sparkSession, "near_text") as scratch:
+        return scratch_table(_components(documents, width, percent, scratch), "near_text")
+
+
+def _components(documents: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counts = shingle_counts(texts.select("text"), width)
     summary = texts.select("doc_id", set_summary(F.col("text"), counts, width, percent, spark).alias("s")).select("doc_id", "s.*")
-    summary = scratch_table(summary, "near_text")
+    summary = scratch.table(summary)
 
     # One node per distinct set, named by its smallest document; nodes of one size and prefix form a group.
     key = ["size", "sum1", "sum2"]
     first = summary.where("size > 0 and doc_id is not null").groupBy(*key).agg(F.min(F.struct("doc_id", "prefix", "spread", "parity")).alias("first"))
     nodes = first.select(F.struct("first.doc_id", "sum1").alias("node"), *key, "first.prefix", "first.spread", "first.parity", F.xxhash64("first.prefix").alias("prefix_key"))
-    nodes = scratch_table(nodes, "near_text")
+    nodes = scratch.table(nodes)
+    named = summary.select("doc_id", F.col("size").alias("n_shingles"), *key).join(nodes.select(*key, F.col("node.doc_id").alias("first_id")), key, "left")
+    named = scratch.table(named.select("doc_id", "n_shingles", "first_id"))
+    scratch.drop(summary)
     groups = nodes.groupBy("size", "prefix_key").agg(F.min(F.struct("node", "prefix")).alias("first"))
     groups = groups.select("size", "prefix_key", F.col("first.node").alias("group"), F.col("first.prefix").alias("prefix"))
     members = nodes.select("node", "size", "parity", "prefix_key").join(groups.drop("prefix"), ["size", "prefix_key"]).select("node", "size", "parity", "group")
-    members = scratch_table(members, "near_text")
+    members = scratch.table(members)
 
     # Prefix shingles that several groups share; the smallest of these is the hub that the others are tried against.
     postings = groups.select("group", "size", F.explode("prefix").alias("shingle"))
     hubs = postings.groupBy("shingle").agg(F.min(F.struct("group", "size")).alias("hub"), F.max("group").alias("last")).where("hub.group < last").drop("last")
-    postings = scratch_table(postings.join(hubs, "shingle"), "near_text")
+    postings = scratch.table(postings.join(hubs, "shingle"))
     fits = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
     to_hub = postings.where((F.col("group") > F.col("hub.group")) & fits(F.col("size"), F.col("hub.size")))
     to_hub = to_hub.groupBy(F.col("group").alias("a")).agg(F.min("hub.group").alias("b"))
     to_leader = members.where("node > group").select(F.col("node").alias("a"), F.col("group").alias("b"))
-    links = _linked(to_hub.union(to_leader), nodes, texts, width, percent)
+    links = _linked(to_hub.union(to_leader), nodes, texts, width, percent, scratch)
 
     # Where different components still share a prefix shingle or a group, all their members are tried.
     reached = connected_components(links)
     members = members.join(reached.select(F.col("node").alias("doc_id"), "component"), F.col("node.doc_id") == F.col("doc_id"), "left")
-    members = scratch_table(members.select("node", "size", "parity", "group", F.coalesce("component", "node.doc_id").alias("component")), "near_text")
+    ungrouped, members = members, scratch.table(members.select("node", "size", "parity", "group", F.coalesce("component", "node.doc_id").alias("component")))
+    scratch.drop(ungrouped)
     every, some = (F.array(*[F.expr(f"{f}(parity[{i}])") for i in range(_PARITY_WORDS)]) for f in ("bit_and", "bit_or"))
     parts = members.groupBy("group", "size", "component").agg(every.alias("all"), some.alias("any"))
     lists = postings.select("shingle", "group").join(parts, "group")
     mixed = lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    lists = scratch_table(lists.join(mixed, "shingle"), "near_text")
+    lists = scratch.table(lists.join(mixed, "shingle"))
+    scratch.drop(postings)
     side = lambda df, x: df.select(*[F.col(c).alias(c if c == "shingle" else f"{x}_{c}") for c in df.columns])
     apart = (F.col("a_component") < F.col("b_component")) & fits(F.col("a_size"), F.col("b_size")) & _may_link(percent)
     across = side(lists, "a").join(side(lists, "b"), "shingle").where(apart).drop("shingle")
@@ -257,11 +270,9 @@ def near_text_components(documents: DataFrame, width: int = 5, percent: int = 80
     own = members.select("group", "component", "node", "size", F.col("parity").alias("all"), F.col("parity").alias("any"))
     pairs = pairs.join(side(own, "a"), ["a_group", "a_component"]).join(side(own, "b"), ["b_group", "b_component"]).where(_may_link(percent))
     pairs = pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
-    links = links.union(_linked(pairs.select("a", "b"), nodes, texts, width, percent))
+    links = links.union(_linked(pairs.select("a", "b"), nodes, texts, width, percent, scratch))
 
     # Rows that share an id tie their nodes together.
-    named = summary.select("doc_id", F.col("size").alias("n_shingles"), *key).join(nodes.select(*key, F.col("node.doc_id").alias("first_id")), key, "left")
-    named = scratch_table(named.select("doc_id", "n_shingles", "first_id"), "near_text")
     repeated = named.groupBy("doc_id").agg(F.min("first_id").alias("a"), F.max("first_id").alias("last")).where("a < last").select("doc_id", "a")
     links = links.union(named.join(repeated, "doc_id").select("a", F.col("first_id").alias("b")))
     components = connected_components(links).select(F.col("node").alias("first_id"), "component")
@@ -274,7 +285,7 @@ def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     If several rows have that id, one of them stays. Rows without a doc_id all stay.
     """
-    found = scratch_table(near_text_components(documents, width, percent), "near_text")
+    found = near_text_components(documents, width, percent)
     copies = found.where("component_id <> doc_id").select("doc_id").distinct()
     kept = documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
     repeated = found.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from duesight.llm import warc
 from duesight.llm.language_id import identify_languages
 from duesight.llm.license_scan import scan_licenses
+from duesight.llm.line_quality import judge_documents
 from duesight.llm.near_text import near_text_components
 from duesight.llm.near_vectors import near_vectors
 from duesight.llm.nearest_vectors import nearest_vectors
@@ -20,6 +21,7 @@ from duesight.llm.personal_data import find_personal_data
 from duesight.llm.piece_sampling import sample_segmentations
 from duesight.llm.secret_scan import find_secrets
 from duesight.llm.source_mixing import mix_documents
+from duesight.llm.whitening import whiten
 from duesight.sources.sinks import run_dir
 
 #: Sources weigh so much in turn, and the mix has half as many words again as the documents.
@@ -88,3 +90,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in every document."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its first four whitened components."""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document, and whether it stays once lines that are frequent in its source are gone."""
+    judged = judge_documents(_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_left")

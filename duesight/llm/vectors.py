@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def all_finite(vector: Column) -> Column:
+    """True for vectors that are not null and hold only finite numbers; an empty one holds none others."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
 def is_usable(vector: Column) -> Column:
     """True for vectors that are not null, empty or all zero and hold only finite numbers."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce(all_finite(vector) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    """A list column of equally long vectors as a matrix of doubles."""
+def matrix(column: pa.Array, kind: type = np.float64) -> np.ndarray:
+    """A list column of equally long vectors as a matrix, of doubles by default."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
 
 
 def sample_matrix(vectors: DataFrame, key: str, most: int) -> np.ndarray:

@@ -93,8 +93,12 @@ def hash_of(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((sums[end] - sums[start]) * _powers_of(_BASE_INVERSE, len(sums))[start])
 
 
-def words(block: Block, word_bytes: np.ndarray) -> Words:
-    """All words of a block with A-Z lower-cased; a word never runs over the end of its row."""
+#: Every byte as it is.
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
+
+
+def words(block: Block, word_bytes: np.ndarray, spelling: np.ndarray = LOWER) -> Words:
+    """All words of a block, by default with A-Z lower-cased; a word never runs over the end of its row."""
     inside = word_bytes[block.data]
     size = len(inside)
     before, after = np.zeros(size, dtype=bool), np.zeros(size, dtype=bool)
@@ -106,7 +110,7 @@ def words(block: Block, word_bytes: np.ndarray) -> Words:
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
     row = np.searchsorted(block.offsets, start, "right") - 1
-    return Words(row, start, end, hash_of(span_hashes(LOWER[block.data]), start, end))
+    return Words(row, start, end, hash_of(span_hashes(spelling[block.data]), start, end))
 
 
 def word_hash(word: str) -> int:
