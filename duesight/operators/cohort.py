@@ -65,7 +65,11 @@ def allocation_merge(primary: DataFrame, backup: DataFrame, request: ReportReque
         *[F.col(c) if c in backup.columns else F.lit(None).cast("string").alias(c) for c in SNAPSHOT_COLUMNS],
         F.lit(2).alias("source_priority"),
     )
-    both = p.unionByName(b)
+    return newest_snapshots(p.unionByName(b))
+
+
+def newest_snapshots(both: DataFrame) -> DataFrame:
+    """Each account's newest snapshot, the primary load's on equal times."""
     payload = {c: F.col(c) for c in SNAPSHOT_COLUMNS[1:] + ["source_priority"]}
     best = both.groupBy("disbursement_id").agg(
         first_by([desc("inserted_date", TimestampNTZType()), asc("source_priority", IntegerType())], **payload).alias("w")
@@ -137,8 +141,3 @@ def invalid_mobile_accounts(cohort: DataFrame, request: ReportRequest) -> DataFr
 
 def reportable_accounts(cohort: DataFrame, request: ReportRequest) -> DataFrame:
     return cohort.where(~invalid_mobile(request))
-
-
-def cohort_page(cohort: DataFrame, page: int, page_size: int) -> DataFrame:
-    """One page of the cohort in ascending account order (pages count from 1)."""
-    return cohort.orderBy("disbursement_id").offset((page - 1) * page_size).limit(page_size)

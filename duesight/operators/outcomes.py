@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
+from duesight.config import ReportRequest
 from duesight.functions.ordering import asc, desc, first_by
+from duesight.functions.text import label_key
 from duesight.operators.attempts import CHANNEL_ORDER
+from duesight.operators.common import in_days, ts_lit
 from duesight.operators.context import ReportContext
 from duesight.operators.features import channel_case
 
@@ -141,3 +144,32 @@ def allocation_history(snapshots: DataFrame) -> DataFrame:
     return opening.select(
         "disbursement_id", F.col("inserted_date").alias("valid_from"), until.alias("valid_to"), until.isNull().alias("is_current"), *HISTORY_VALUES
     )
+
+
+def pool_migration(primary: DataFrame, backup: DataFrame, request: ReportRequest) -> DataFrame:
+    """Accounts and outstanding that moved between loan pools over the period, and the share of each opening pool that went there.
+
+    An account opens with its latest snapshot before the period, else its first one within, and closes with
+    its latest within. Pools are compared without case and edge spaces; a missing or blank one counts as null.
+    """
+    pool = F.nullif(label_key("loan_classification"), F.lit("")).alias("pool")
+    snapshots = [
+        df.where(F.col("bank_mst_id") == request.tenant).select("disbursement_id", "inserted_date", pool, "total_outstanding", F.lit(n).alias("priority"))
+        for n, df in ((1, primary), (2, backup))
+    ]
+    within = in_days(F.col("inserted_date"), request.start_date, request.end_date)
+    newest, oldest = ([order("inserted_date", TimestampNTZType()), asc("priority", IntegerType())] for order in (desc, asc))
+    value = dict(pool=F.col("pool"), outstanding=F.coalesce("total_outstanding", F.lit(0)).cast("decimal(18,2)"))
+    accounts = snapshots[0].unionByName(snapshots[1]).groupBy("disbursement_id").agg(
+        first_by(newest, where=F.col("inserted_date") < ts_lit(request.start_date), **value).alias("before"),
+        first_by(oldest, where=within, **value).alias("first"),
+        first_by(newest, where=within, **value).alias("last"),
+    )
+    opening = lambda field: F.when(F.col("before").isNotNull(), F.col(f"before.{field}")).otherwise(F.col(f"first.{field}"))
+    moves = accounts.where("last is not null").groupBy(opening("pool").alias("from_pool"), F.col("last.pool").alias("to_pool")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum(opening("outstanding")).cast("decimal(28,2)").alias("opening_outstanding"),
+        F.sum("last.outstanding").cast("decimal(28,2)").alias("closing_outstanding"),
+    )
+    # One row per pair of pools, so the window is small.
+    return moves.withColumn("roll_rate", F.col("accounts") / F.sum("accounts").over(Window.partitionBy("from_pool")))

@@ -4,35 +4,29 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from duesight.operators.attempts import BLASTER, VOICE, WHATSAPP
 
 
 def _stacked(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per (table, column, value) cell, the value rendered exactly as text.
+    """One row per (table, column, value) cell, the value as two 64-bit hashes of its exact text.
 
     Text keeps its code points; numbers, decimals, dates and timestamps render
     one way per value (a negative zero is folded into zero), so equal values
-    give equal text and different values different text.
+    give equal text and different values different text. The hashes keep long
+    texts out of the shuffle; they are null where the value is.
     """
     cells = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if field.dataType.typeName() in ("double", "float"):
             c = c + F.lit(0.0)
-        cells.append(F.struct(F.lit(field.name.lower()).alias("column_name"), c.cast("string").alias("value")))
+        text = c.cast("string")
+        value = F.when(c.isNotNull(), F.struct(F.xxhash64(text).alias("first"), F.xxhash64(F.lit("second"), text).alias("second")))
+        cells.append(F.struct(F.lit(field.name.lower()).alias("column_name"), value.alias("value")))
     return df.select(F.lit(table_name).alias("table_name"), F.explode(F.array(*cells)).alias("cell")).select(
         "table_name", "cell.column_name", "cell.value"
     )
@@ -102,33 +96,25 @@ def column_widths(df: DataFrame, min_width: int = 10, max_width: int = 50, paddi
     return wide.select(F.explode(F.array(*rows)).alias("w")).select("w.*")
 
 
-INVARIANT_SCHEMA = StructType(
-    [
-        StructField("check_name", StringType()),
-        StructField("expected", LongType()),
-        StructField("actual", LongType()),
-        StructField("passed", BooleanType()),
+def stage_counts(stages: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows and distinct keys of each stage, given as (table, key column), one row per stage."""
+    counted = [
+        df.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys")).select(F.lit(name).alias("stage"), "rows", "keys")
+        for name, (df, key) in stages.items()
     ]
-)
+    return reduce(DataFrame.unionByName, counted)
 
 
-def count_check(name: str, expected: DataFrame, actual_df: DataFrame, key: str | None = None) -> DataFrame:
-    """A check row: ``expected`` is a one-row frame with column ``n``; actual counts rows or distinct keys."""
-    actual = actual_df.agg((F.countDistinct(key) if key else F.count(F.lit(1))).alias("a"))
-    both = expected.select(F.col("n").cast("long").alias("e"), F.lit(None).cast("long").alias("a")).unionByName(
-        actual.select(F.lit(None).cast("long").alias("e"), F.col("a").cast("long").alias("a"))
-    )
-    return both.agg(F.max("e").alias("expected"), F.max("a").alias("actual")).select(
-        F.lit(name).alias("check_name"), "expected", "actual", (F.col("expected") == F.col("actual")).alias("passed")
-    )
-
-
-def rows_of(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
+def count_of(stage: str, column: str) -> Column:
+    """Aggregate over ``stage_counts``: one stage's rows or keys."""
+    return F.max(F.when(F.col("stage") == stage, F.col(column)))
 
 
-def unique_check(name: str, df: DataFrame, key: str) -> DataFrame:
-    return count_check(name, rows_of(df), df, key)
+def compare_counts(counts: DataFrame, checks: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """One row per check, given as (expected, actual) aggregates of ``counts``; it passes if they are equal."""
+    both = [F.struct(F.lit(name).alias("check_name"), expected.alias("expected"), actual.alias("actual")) for name, (expected, actual) in checks.items()]
+    rows = counts.agg(F.array(*both).alias("checks")).select(F.explode("checks").alias("c")).select("c.*")
+    return rows.withColumn("passed", F.col("expected") == F.col("actual"))
 
 
 class InvariantError(AssertionError):

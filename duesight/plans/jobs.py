@@ -21,7 +21,7 @@ from duesight.operators import quality as qa
 from duesight.operators.attempts import ATTEMPT_LOG_COLUMNS, VOICE, WHATSAPP
 from duesight.operators.attempts import lookback_attempts as _lookback_attempts
 from duesight.operators.cohort import COHORT_COLUMNS, allocation_merge as _allocation_merge
-from duesight.operators.cohort import cohort_page, invalid_mobile_accounts as _invalid_mobiles, reportable_accounts
+from duesight.operators.cohort import invalid_mobile_accounts as _invalid_mobiles, newest_snapshots, reportable_accounts
 from duesight.operators.context import ReportContext
 from duesight.operators.messages import customer_messages
 from duesight.operators.messages import message_transcript as _transcript
@@ -29,7 +29,9 @@ from duesight.operators.messages import reply_days as _reply_days
 from duesight.operators.rules import RuleBook
 from duesight.operators.rules import rule_lookup_tables as _rule_lookup_tables
 from duesight.functions.text import carrier_key, carrier_label, has_recording
-from duesight.sources.sinks import VersionedTable, run_dir, state_path, write_table
+from duesight.sources.keyed_table import KeyedTable
+from duesight.sources.paged_table import PagedTable
+from duesight.sources.sinks import run_dir, state_path, write_table
 from duesight.sources.tables import Sources
 
 
@@ -53,26 +55,8 @@ def allocation_merge(spark, root, request=None, table_dir=None) -> DataFrame:
     """
     ctx = _ctx(spark, root, request)
     merged = _allocation_merge(ctx.sources["allocations"], ctx.sources["allocation_backup"], ctx.request)
-    return upsert_current_allocation(VersionedTable(spark, table_dir or state_path(spark, "current_allocation", root, ctx.request)), merged)
-
-
-def upsert_current_allocation(table: VersionedTable, merged: DataFrame) -> DataFrame:
-    """Upsert snapshots into a current-allocation table: per account the newest load wins,
-    the primary load on equal times."""
-    from duesight.functions.ordering import asc, desc, first_by
-    from pyspark.sql.types import IntegerType, TimestampNTZType
-
-    current = table.read()
-    rows = merged if current is None else current.unionByName(merged)
-    cols = [c for c in merged.columns if c != "disbursement_id"]
-    best = rows.groupBy("disbursement_id").agg(
-        first_by(
-            [desc("inserted_date", TimestampNTZType()), asc("source_priority", IntegerType())],
-            **{c: F.col(c) for c in cols},
-        ).alias("w")
-    ).select("disbursement_id", *[F.col(f"w.{c}").alias(c) for c in cols])
-    nxt = (table.latest_version() or 0) + 1
-    return table.commit(best, nxt)
+    table = KeyedTable(spark, table_dir or state_path(spark, "current_allocation", root, ctx.request), ["disbursement_id"])
+    return table.upsert(merged, merge=lambda current, new: newest_snapshots(current.unionByName(new)))
 
 
 def allocation_history(spark, root, request=None, table_dir=None) -> DataFrame:
@@ -82,10 +66,9 @@ def allocation_history(spark, root, request=None, table_dir=None) -> DataFrame:
     theirs, in any order of load times, and loading snapshots again changes nothing.
     """
     ctx = _ctx(spark, root, request)
-    table = VersionedTable(spark, table_dir or state_path(spark, "allocation_history", root, ctx.request))
-    seen, new = table.read(), oc.tenant_snapshots(ctx.sources["allocations"], ctx.sources["allocation_backup"], ctx.request.tenant)
-    merged = new if seen is None else oc.one_per_load(seen.unionByName(new))
-    return oc.allocation_history(table.commit(merged, (table.latest_version() or 0) + 1))
+    table = KeyedTable(spark, table_dir or state_path(spark, "allocation_history", root, ctx.request), ["disbursement_id", "inserted_date"])
+    new = oc.tenant_snapshots(ctx.sources["allocations"], ctx.sources["allocation_backup"], ctx.request.tenant)
+    return oc.allocation_history(table.upsert(new, merge=lambda seen, rows: oc.one_per_load(seen.unionByName(rows))))
 
 
 def invalid_mobile_accounts(spark, root, request=None) -> DataFrame:
@@ -95,10 +78,14 @@ def invalid_mobile_accounts(spark, root, request=None) -> DataFrame:
 
 
 def report_page(spark, root, request=None) -> DataFrame:
-    """Page 3 of 100 cohort rows in account order (page and size come from the request)."""
+    """Page 3 of 100 cohort rows in account order (page and size come from the request).
+
+    To serve many pages, store the cohort once with ``PagedTable.store`` and read each page from there.
+    """
     req = request or ReportRequest(JUNE_2026.start_date, JUNE_2026.end_date, page=3, page_size=100)
-    ctx = _ctx(spark, root, req)
-    return cohort_page(ctx.cohort.select(*COHORT_COLUMNS), req.page, req.page_size)
+    pages = PagedTable(spark, run_dir(spark, "account_pages"), "disbursement_id")
+    pages.store(_ctx(spark, root, req).cohort.select(*COHORT_COLUMNS))
+    return pages.read(req.page, req.page_size)
 
 
 # Rules and classification ---------------------------------------------------
@@ -339,6 +326,12 @@ def payment_account_mismatch(spark, root, request=None) -> DataFrame:
 # Outcomes ------------------------------------------------------------------------
 
 
+def pool_migration(spark, root, request=None) -> DataFrame:
+    """How many accounts and how much outstanding moved from each loan pool to each other one in the period."""
+    ctx = _ctx(spark, root, request)
+    return oc.pool_migration(ctx.sources["allocations"], ctx.sources["allocation_backup"], ctx.request)
+
+
 def promise_fulfilment(spark, root, request=None) -> DataFrame:
     ctx = _ctx(spark, root, request)
     return oc.promise_fulfilment(ctx, _cohort_payments(ctx))
@@ -506,29 +499,26 @@ def invariant_checks(spark, root, request=None) -> DataFrame:
     """Row-count and key-uniqueness checks over the report stages; fails when any check fails."""
     from duesight.operators.report import daily_call_timeline
 
-    ctx = ReportContext(Sources.from_parquet(spark, root), request or JUNE_2026, materialize=True)
-    cohort = ctx.cohort
-    reportable = reportable_accounts(cohort, ctx.request)
-    timeline = daily_call_timeline(_report_ctx(spark, root, request), reportable)
-    invalid = _invalid_mobiles(cohort, ctx.request)
-    n_cohort = qa.rows_of(cohort)
-    expected_timeline = n_cohort.select("n").unionByName(qa.rows_of(invalid).select((-F.col("n")).alias("n"))).agg(F.sum("n").alias("n"))
-    checks = [
-        qa.count_check("cohort_unique", n_cohort, cohort, "disbursement_id"),
-        qa.count_check("summary_rows", n_cohort, build_communication_summary(ctx)),
-        qa.count_check("timeline_rows", expected_timeline, timeline),
-        qa.unique_check("timeline_unique", timeline, "disbursement_id"),
-        qa.unique_check("best_disposition_unique", ft.best_disposition(ctx), "loan_mst_id"),
-        qa.unique_check("voice_summary_unique", ft.voice_summary(ctx), "loan_mst_id"),
-        qa.unique_check("whatsapp_summary_unique", ft.whatsapp_summary(ctx), "loan_mst_id"),
-        qa.unique_check("blaster_summary_unique", ft.blaster_summary(ctx), "loan_mst_id"),
-        qa.unique_check("connection_flags_unique", ft.connection_flags(ctx), "loan_mst_id"),
-        qa.unique_check("latest_connected_call_unique", ft.latest_connected_call(ctx), "loan_mst_id"),
-    ]
-    from functools import reduce
-
-    table = reduce(DataFrame.unionByName, checks)
-    return qa.enforce(table)
+    ctx = _report_ctx(spark, root, request, materialize=True)
+    stages = {
+        "cohort": (ctx.cohort, "disbursement_id"),
+        "invalid": (_invalid_mobiles(ctx.cohort, ctx.request), "disbursement_id"),
+        "summary": (build_communication_summary(ctx), "disbursement_id"),
+        "timeline": (daily_call_timeline(ctx, reportable_accounts(ctx.cohort, ctx.request)), "disbursement_id"),
+    }
+    per_loan = (ft.best_disposition, ft.voice_summary, ft.whatsapp_summary, ft.blaster_summary, ft.connection_flags, ft.latest_connected_call)
+    stages |= {feature.__name__: (feature(ctx), "loan_mst_id") for feature in per_loan}
+    # Each stage is computed once, for all of its checks.
+    counts = write_table(qa.stage_counts(stages), run_dir(spark, "stage_counts"))
+    rows, keys = (lambda stage: qa.count_of(stage, "rows")), (lambda stage: qa.count_of(stage, "keys"))
+    checks = {
+        "cohort_unique": (rows("cohort"), keys("cohort")),
+        "summary_rows": (rows("cohort"), rows("summary")),
+        "timeline_rows": (rows("cohort") - rows("invalid"), rows("timeline")),
+        "timeline_unique": (rows("timeline"), keys("timeline")),
+    }
+    checks |= {f"{feature.__name__}_unique": (rows(feature.__name__), keys(feature.__name__)) for feature in per_loan}
+    return qa.enforce(qa.compare_counts(counts, checks))
 
 
 # Streaming ------------------------------------------------------------------------

@@ -160,6 +160,24 @@ ACCOUNT_COHORT_SQL = f"WITH {COHORT_CTES} SELECT * FROM cohort"
 
 ALLOCATION_MERGE_SQL = f"WITH {COHORT_CTES} SELECT * FROM merged"
 
+POOL_MIGRATION_SQL = f"""WITH {COHORT_CTES},
+loads AS (
+    SELECT disbursement_id, inserted_date, loan_classification, total_outstanding, 1 AS priority FROM allocations WHERE bank_mst_id = 53
+    UNION ALL
+    SELECT disbursement_id, inserted_date, loan_classification, total_outstanding, 2 FROM allocation_backup WHERE bank_mst_id = 53),
+opening AS (
+    SELECT *, row_number() OVER (PARTITION BY disbursement_id ORDER BY inserted_date < TIMESTAMP '2026-06-01' DESC,
+        CASE WHEN inserted_date < TIMESTAMP '2026-06-01' THEN inserted_date END DESC, inserted_date, priority) AS n
+    FROM loads WHERE inserted_date < TIMESTAMP '2026-07-01'),
+moves AS (
+    SELECT NULLIF({_key('o.loan_classification')}, '') AS from_pool, NULLIF({_key('m.loan_classification')}, '') AS to_pool,
+           COALESCE(o.total_outstanding, 0) AS opened, COALESCE(m.total_outstanding, 0) AS closed
+    FROM merged m JOIN opening o ON o.disbursement_id = m.disbursement_id AND o.n = 1)
+SELECT from_pool, to_pool, count(*) AS accounts, CAST(sum(opened) AS DECIMAL(28,2)) AS opening_outstanding,
+       CAST(sum(closed) AS DECIMAL(28,2)) AS closing_outstanding,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_pool) AS roll_rate
+FROM moves GROUP BY from_pool, to_pool"""
+
 INVALID_MOBILE_ACCOUNTS_SQL = f"""WITH {COHORT_CTES}
 SELECT disbursement_id, loan_mst_id, mobile_no FROM cohort WHERE mobile_no IS NULL OR mobile_no IN ('0', 'nan')"""
 

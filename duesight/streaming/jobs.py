@@ -17,8 +17,8 @@ from duesight.operators import attempts as at
 from duesight.operators.responses import valid_responses, voice_call_durations
 from duesight.operators.common import in_days, join_by_id
 from duesight.sources.schemas import SCHEMAS
-from duesight.sources.sinks import VersionedTable
-from duesight.streaming.upsert import read_current, start_upsert
+from duesight.sources.keyed_table import KeyedTable
+from duesight.streaming.upsert import start_upsert
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,12 +28,11 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def _attempt_stream(spark, paths: dict[str, str], request: ReportRequest, cohort: DataFrame, max_files) -> DataFrame:
+def _attempt_stream(spark, paths: dict[str, str], request: ReportRequest, max_files) -> DataFrame:
     voice = at.voice_attempts(read_stream(spark, paths["voice_calls"], "voice_calls", max_files), request)
     wa = at.whatsapp_attempts(read_stream(spark, paths["whatsapp_sends"], "whatsapp_sends", max_files), request)
     bl = at.blaster_attempts(read_stream(spark, paths["blaster_calls"], "blaster_calls", max_files), request)
-    rows = voice.unionByName(wa).unionByName(bl)
-    return rows.join(cohort.select("loan_mst_id"), "loan_mst_id", "left_semi")
+    return voice.unionByName(wa).unionByName(bl)
 
 
 ATTEMPT_COUNT_KEYS = ["loan_mst_id", "channel", "attempt_date"]
@@ -44,13 +43,14 @@ def attempt_stream_counts(spark, paths, request, cohort, table_path, checkpoint,
 
     Returns the running query; the table at ``table_path`` holds the counts.
     """
-    rows = _attempt_stream(spark, paths, request, cohort, max_files_per_trigger)
+    rows = _attempt_stream(spark, paths, request, max_files_per_trigger)
     agg = rows.groupBy(*ATTEMPT_COUNT_KEYS).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(F.col("connected"), F.lit(1))).alias("connected_attempts"),
         F.sum(F.coalesce(F.col("tries"), F.lit(0)).cast("long")).alias("tries_total"),
     )
-    return start_upsert(agg, VersionedTable(spark, table_path), ATTEMPT_COUNT_KEYS, checkpoint)
+    # Rows are combined first, so that a loan with very many calls is small when it meets the cohort.
+    return start_upsert(at.keep_cohort_keys(agg, cohort), KeyedTable(spark, table_path, ATTEMPT_COUNT_KEYS), checkpoint)
 
 
 def payment_upsert(spark, path, request, cohort, table_path, checkpoint, max_files_per_trigger=None):
@@ -70,7 +70,7 @@ def payment_upsert(spark, path, request, cohort, table_path, checkpoint, max_fil
         F.to_date("latest.collected_date").alias("last_collection_date"),
         F.col("latest.collected_amt").alias("last_collected_amount"),
     )
-    return start_upsert(out, VersionedTable(spark, table_path), ["disbursement_id"], checkpoint)
+    return start_upsert(out, KeyedTable(spark, table_path, ["disbursement_id"]), checkpoint)
 
 
 def response_stream_latest(spark, path, request, cohort, voice_attempts, table_path, checkpoint, max_files_per_trigger=None):
@@ -80,14 +80,13 @@ def response_stream_latest(spark, path, request, cohort, voice_attempts, table_p
     rows = (
         valid_responses(replies, request)
         .where(in_days(F.col("response_date_time"), request.start_date, request.end_date))
-        .join(cohort.select("loan_mst_id"), "loan_mst_id", "left_semi")
     )
     rows = join_by_id(rows, short.select("voicebot_queue_id"), "voicebot_queue_id", "response_id", "left_anti")
     agg = rows.groupBy("loan_mst_id").agg(
         F.max(F.struct("response_date_time", "response_id", "status", "promise_date_time")).alias("w")
     )
     out = agg.select("loan_mst_id", "w.response_id", "w.status", "w.promise_date_time", "w.response_date_time")
-    return start_upsert(out, VersionedTable(spark, table_path), ["loan_mst_id"], checkpoint)
+    return start_upsert(at.keep_cohort_keys(out, cohort), KeyedTable(spark, table_path, ["loan_mst_id"]), checkpoint)
 
 
 ATTEMPT_COUNTS_SCHEMA = StructType(
@@ -109,4 +108,6 @@ def run_to_completion(query) -> None:
 
 
 def current(spark, table_path, schema) -> DataFrame:
-    return read_current(spark, VersionedTable(spark, table_path), schema)
+    """The rows of a stream's table; an empty table if it has written none yet."""
+    rows = KeyedTable(spark, table_path, []).read()
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.names)

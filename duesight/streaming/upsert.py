@@ -2,56 +2,34 @@
 
 The streaming aggregation runs in update mode, so each micro-batch carries
 the complete new value of every key it touched (Spark's state store keeps
-the running aggregates, checkpointed with the query). The sink replaces
-those keys' rows: version *b+1* of the table is version *b* minus the touched
-keys plus the batch. A micro-batch replayed after a failure rewrites the
-same version from the same inputs, so nothing is lost or counted twice.
+the running aggregates, checkpointed with the query). Micro-batch *b* becomes
+version *b+1* of the table, which holds only the parts that it changes. A
+micro-batch replayed after a failure rewrites the same version from the same
+inputs, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from duesight.sources.sinks import VersionedTable
-
-
-def upsert_batch(table: VersionedTable, batch: DataFrame, batch_id: int, keys: list[str]) -> None:
-    version = batch_id + 1
-    previous = table.latest_version(before=version)
-    if previous is None:
-        merged = batch
-    else:
-        current = table.read(previous)
-        touched = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(touched[f"_k_{k}"]) for k in keys])
-        merged = current.join(touched, cond, "left_anti").unionByName(batch.select(*current.columns))
-    table.commit(merged, version)
+from duesight.sources.keyed_table import KeyedTable
 
 
 def start_upsert(
     aggregated: DataFrame,
-    table: VersionedTable,
-    keys: list[str],
+    table: KeyedTable,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Start the stream writing ``aggregated`` (a streaming aggregate) into ``table`` by ``keys``."""
+    """Start the stream writing ``aggregated`` (a streaming aggregate) into ``table`` by its keys."""
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: upsert_batch(table, df, batch_id, keys))
+        .foreachBatch(lambda rows, batch_id: table.upsert(rows, version=batch_id + 1))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
-
-
-def read_current(spark: SparkSession, table: VersionedTable, schema) -> DataFrame:
-    df = table.read()
-    return spark.createDataFrame([], schema) if df is None else df

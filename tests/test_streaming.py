@@ -10,10 +10,9 @@ from duesight.config import JUNE_2026
 from duesight.operators.cohort import account_cohort
 from duesight.plans import jobs, sql_checks
 from duesight.sources.schemas import SCHEMAS
-from duesight.sources.sinks import VersionedTable
+from duesight.sources.keyed_table import KeyedTable
 from duesight.sources.tables import Sources
 from duesight.streaming import jobs as sj
-from duesight.streaming.upsert import upsert_batch
 
 
 def _split_into_files(spark, src_path, out_dir, parts):
@@ -42,7 +41,7 @@ def test_payment_stream_restarts_without_loss_or_double_count(spark, data_dir):
                 os.link(os.path.join(part, name), os.path.join(incoming, f"p{i}-{name}"))
         run()
     run()  # a restart with nothing new changes nothing
-    result = VersionedTable(spark, table).read()
+    result = KeyedTable(spark, table, ["disbursement_id"]).read()
     con = sql_compare.duck(root)
     assert sql_compare.diff(result.select("disbursement_id", "total_collected", "last_collection_date", "last_collected_amount"),
                        con, sql_checks.PAYMENT_UPSERT_SQL) is None
@@ -50,12 +49,12 @@ def test_payment_stream_restarts_without_loss_or_double_count(spark, data_dir):
 
 def test_replayed_batch_is_idempotent(spark):
     work = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
-    table = VersionedTable(spark, os.path.join(work, "t"))
+    table = KeyedTable(spark, os.path.join(work, "t"), ["k"])
     first = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
-    upsert_batch(table, first, 0, ["k"])
+    table.upsert(first, version=1)
     update = spark.createDataFrame([("b", 5), (None, 7)], "k string, v int")
-    upsert_batch(table, update, 1, ["k"])
-    upsert_batch(table, update, 1, ["k"])  # replay of the same micro-batch
+    table.upsert(update, version=2)
+    table.upsert(update, version=2)  # replay of the same micro-batch
     assert sorted(table.read().collect(), key=lambda r: (r.k is None, r.k)) == [("a", 1), ("b", 5), (None, 7)]
     assert table.versions() == [1, 2]
 
@@ -84,7 +83,7 @@ def test_reply_stream_keeps_the_newest_reply_across_restarts(spark, data_dir):
                 os.link(os.path.join(part, name), os.path.join(incoming, f"p{i}-{name}"))
         q = sj.response_stream_latest(spark, incoming, JUNE_2026, ctx.cohort, ctx.voice, table, ckpt, max_files_per_trigger=1)
         sj.run_to_completion(q)
-    result = VersionedTable(spark, table).read()
+    result = KeyedTable(spark, table, ["loan_mst_id"]).read()
     assert sql_compare.diff(result.select("loan_mst_id", "response_id", "status", "promise_date_time", "response_date_time"),
                        sql_compare.duck(root), sql_checks.RESPONSE_STREAM_LATEST_SQL) is None
 
