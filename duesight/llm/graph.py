@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duesight.sources.sinks import run_dir, write_table
+from duesight.sources.sinks import Scratch, run_dir, write_table
 
 
 def scratch_table(df: DataFrame, name: str) -> DataFrame:
@@ -13,37 +13,6 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, run_dir(df.sparkSession, name))
 
 
-class Scratch:
-    """Intermediate tables of one computation, each of which is removed once it has served.
-
-    Leaving the ``with`` block removes all that are left, so a result that still reads them must be
-    stored before, outside of this object.
-    """
-
-    def __init__(self, spark: SparkSession, name: str):
-        self._spark, self._name = spark, name
-        self._held: list[tuple[DataFrame, str]] = []
-
-    def table(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and read it back, which cuts its lineage."""
-        path = run_dir(self._spark, self._name)
-        self._held.append((write_table(df, path), path))
-        return self._held[-1][0]
-
-    def drop(self, *tables: DataFrame) -> None:
-        """Remove tables that ``table`` returned."""
-        for own in [x for x in self._held if any(x[0] is t for t in tables)]:
-            path = self._spark._jvm.org.apache.hadoop.fs.Path(own[1])
-            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
-            self._held.remove(own)
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error) -> None:
-        self.drop(*[df for df, _ in self._held])
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Nodes of ``edges`` (a, b: long) with the smallest node of their component.
 
