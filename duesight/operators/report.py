@@ -23,6 +23,7 @@ from duesight.operators.cohort import reportable_accounts
 from duesight.operators.common import in_days, join_by_id
 from duesight.operators.context import ReportContext
 from duesight.operators.messages import customer_messages, message_transcript, reply_days
+from duesight.operators.responses import latest_response
 
 DISPO = dict(label="dispo_label", rank="dispo_rank_val", category="dispo_category")
 
@@ -551,7 +552,7 @@ def loan_state(ctx: ReportContext) -> DataFrame:
             [desc("attempt_date", DateType()), desc("connected", BooleanType()),
              asc(R, DoubleType()), asc(L, StringType()), asc(C, StringType())],
             where=flag,
-            label=F.col(L),
+            label=F.col(L), category=F.col(C), date=F.col("attempt_date"),
         )
 
     aggs = [
@@ -560,7 +561,7 @@ def loan_state(ctx: ReportContext) -> DataFrame:
              asc(channel_priority, IntegerType()), desc("attempt_date", DateType()), desc(queue_key, LongType(), nulls_last=True),
              asc(L, StringType()), asc(source_text, StringType(), nulls_last=True)],
             best_disposition=F.col(L), best_category=F.col(C), best_channel=ch, best_date=F.col("attempt_date"),
-            best_source_text=source_text,
+            best_source_text=source_text, best_source_queue_id=queue_key, best_is_ptp_source=F.col("dispo_is_ptp_source"),
         ).alias("best"),
         first_by(
             [desc("attempt_date", DateType()), asc(channel_rank, IntegerType()), desc("created_date", TimestampNTZType()),
@@ -570,6 +571,7 @@ def loan_state(ctx: ReportContext) -> DataFrame:
         ).alias("latest"),
         channel_latest(is_v).alias("voice_dp"),
         channel_latest(is_w).alias("wa_dp"),
+        channel_latest(is_b).alias("blaster_dp"),
         first_by([desc("created_date", TimestampNTZType()), desc("queue_id", LongType())], where=is_v,
                  queue_id=F.col("queue_id"), attempt_date=F.col("attempt_date"), recording=F.col("recording"),
                  text=cl.call_text(conn), reason=F.col("reason"), duration=F.col("duration"), connected=conn).alias("vcall"),
@@ -577,8 +579,9 @@ def loan_state(ctx: ReportContext) -> DataFrame:
         F.count(F.when(is_v & ~conn, F.lit(1))).alias("calls_not_connected"),
         F.sum(F.when(is_v, F.col("tries"))).cast("long").alias("call_attempts"),
         first_by([desc("created_date", TimestampNTZType()), desc("queue_id", LongType())], where=is_b,
-                 attempt_date=F.col("attempt_date"), text=F.col("text"), duration=F.col("duration"), connected=conn).alias("bcall"),
+                 attempt_date=F.col("attempt_date"), text=F.col("text"), duration=F.col("duration"), connected=conn, queue_id=F.col("queue_id")).alias("bcall"),
         F.count(F.when(is_b & conn, F.lit(1))).alias("blaster_connected_count"),
+        F.count(F.when(is_b & ~conn, F.lit(1))).alias("blaster_not_connected_count"),
         F.sum(F.when(is_b, F.col("tries"))).cast("long").alias("blaster_attempts"),
         first_by(
             [asc(tier, IntegerType()), desc(F.when(responded, ts), TimestampNTZType(), nulls_last=False),
@@ -589,7 +592,7 @@ def loan_state(ctx: ReportContext) -> DataFrame:
             attempt_date=F.col("attempt_date"), text=F.col("text"), connected=conn,
             is_delivered=F.col("is_delivered"), is_read=F.col("is_read"), received_after_send=F.col("received_after_send"),
             has_paid=F.col("wa_has_paid"), has_denied=F.col("wa_has_denied"), has_ptp=F.col("wa_has_ptp"),
-            responded=responded, promise_datetime=F.col("wa_promise_datetime"),
+            responded=responded, promise_datetime=F.col("wa_promise_datetime"), queue_id=F.col("queue_id"), reason=F.col("reason"),
         ).alias("wmsg"),
         F.count(F.when(is_w, F.lit(1))).alias("whatsapp_attempts"),
         F.count(F.when(is_w & (wa_read | true_("is_delivered")), F.lit(1))).alias("whatsapp_delivered_count"),
@@ -603,6 +606,7 @@ def loan_state(ctx: ReportContext) -> DataFrame:
         first_by([desc("created_date", TimestampNTZType()), asc(channel_rank, IntegerType()), desc("queue_id", LongType()),
                   desc("duration", IntegerType(), nulls_last=True)], where=is_call & conn, d=F.col("duration")).alias("lastdur"),
         F.max(F.when(is_call & conn, F.coalesce(F.col("duration"), F.lit(0)))).alias("max_connected_call_duration"),
+        F.max(F.when(is_v & conn, F.coalesce(F.col("duration"), F.lit(0)))).alias("voicebot_max_connected_call_duration"),
         first_by([desc("created_date", TimestampNTZType()), desc("queue_id", LongType()),
                   asc("conclusion", StringType(), nulls_last=True), asc("recording", StringType())],
                  where=is_v & conn, conclusion=F.col("conclusion"), recording=F.col("recording")).alias("vconn"),
@@ -611,16 +615,20 @@ def loan_state(ctx: ReportContext) -> DataFrame:
     flat = agg.select(
         "loan_mst_id",
         "best.best_disposition", "best.best_category", "best.best_channel", "best.best_date", "best.best_source_text",
+        "best.best_source_queue_id", "best.best_is_ptp_source",
         "latest.latest_disposition", "latest.latest_category", "latest.latest_channel", "latest.latest_date",
         F.col("voice_dp.label").alias("voicebot_latest_disposition"),
         F.col("wa_dp.label").alias("whatsapp_channel_disposition"),
+        F.col("blaster_dp.label").alias("blaster_latest_disposition"),
+        *[F.col(f"{ch}_dp.{c}").alias(f"{name}_latest_disposition_{c}") for ch, name in (("voice", "voicebot"), ("blaster", "blaster"), ("wa", "whatsapp")) for c in ("category", "date")],
         F.col("vcall.queue_id").alias("voicebot_queue_id"), F.col("vcall.attempt_date").alias("calling_date"),
         F.col("vcall.recording").alias("recording"), F.col("vcall.text").alias("v_text"), F.col("vcall.reason").alias("dp_reason"),
         F.col("vcall.duration").alias("v_duration"), F.col("vcall.connected").alias("connected_latest"),
         "calls_connected", "calls_not_connected", "call_attempts",
         F.col("bcall.attempt_date").alias("blaster_calling_date"), F.col("bcall.text").alias("b_text"),
         F.col("bcall.duration").alias("blaster_call_duration"), F.col("bcall.connected").alias("blaster_connected_latest"),
-        "blaster_connected_count", "blaster_attempts",
+        F.col("bcall.queue_id").alias("blaster_queue_id"), "blaster_connected_count", "blaster_not_connected_count", "blaster_attempts",
+        F.col("wmsg.queue_id").alias("whatsapp_queue_id"), F.col("wmsg.reason").alias("whatsapp_reason"),
         F.col("wmsg.attempt_date").alias("whatsapp_sent_date"), F.col("wmsg.text").alias("text"),
         F.col("wmsg.connected").alias("connected"), F.col("wmsg.is_delivered").alias("last_wa_delivered_raw"),
         F.col("wmsg.is_read").alias("last_wa_read_raw"), F.col("wmsg.has_paid").alias("has_paid"),
@@ -633,7 +641,7 @@ def loan_state(ctx: ReportContext) -> DataFrame:
         "wa_connected_mtd",
         F.col("lastconn.d").alias("last_connected_date"), F.col("lastconn.c").alias("last_connected_channel"),
         F.col("lastdur.d").alias("last_connected_call_duration"),
-        "max_connected_call_duration",
+        "max_connected_call_duration", "voicebot_max_connected_call_duration",
         F.col("vconn.conclusion").alias("latest_connected_conclusion"), F.col("vconn.recording").alias("latest_connected_recording"),
     )
     flat = ctx.per_loan(flat)
@@ -686,6 +694,16 @@ def loan_state(ctx: ReportContext) -> DataFrame:
            "last_wa_delivered_raw", "last_wa_read_raw")
 
 
+def _newest_replies(ctx: ReportContext) -> DataFrame:
+    """Each loan's newest replies overall, on voice calls and on WhatsApp messages, in one row."""
+    newest = latest_response(ctx.period_responses, queue_ids=True)
+    pick = lambda scope, column: F.max(F.when(F.col("scope") == scope, F.col(column)))
+    columns = {"reply_whatsapp_queue_id": pick("all", "whatsapp_queue_id"), "latest_resp_whatsapp_id": pick(WHATSAPP, "response_id")}
+    for scope, name, queue_id in ((VOICE, "voice_reply", "voicebot_queue_id"), (WHATSAPP, "whatsapp_reply", "whatsapp_queue_id")):
+        columns |= {f"{name}_status": pick(scope, "status"), f"{name}_promise_datetime": pick(scope, "promise_date_time"), f"{name}_queue_id": pick(scope, queue_id)}
+    return newest.groupBy("loan_mst_id").agg(*[c.alias(name) for name, c in columns.items()])
+
+
 def account_master(ctx: ReportContext) -> DataFrame:
     """Reportable accounts (valid mobiles) with every per-loan and per-account feature.
 
@@ -695,16 +713,13 @@ def account_master(ctx: ReportContext) -> DataFrame:
     req = ctx.request
     accounts = reportable_accounts(ctx.cohort, req)
     promises = ctx.promise_counts.select("loan_mst_id", F.col("voice_ptp_count").alias("ai_ptp_count"), "wa_ptp_count")
-    latest_wa_resp = ctx.latest_response.where(F.col("scope") == WHATSAPP).select(
-        "loan_mst_id", F.col("response_id").alias("latest_resp_whatsapp_id")
-    )
     msgs = customer_messages(ctx.sources["chat_messages"], ctx.cohort, req)
     transcript = message_transcript(msgs)
     replied = reply_days(msgs).groupBy("loan_mst_id").agg(F.lit(1).alias("has_wa_received"))
-    lm = lookback_best_disposition(ctx).select("loan_mst_id", "last_month_best_disposition")
+    lm = lookback_best_disposition(ctx).select("loan_mst_id", "last_month_best_disposition", "last_month_category")
     totals = pay.collection_totals(pay.cohort_payments(ctx.sources["loan_payments"], ctx.cohort, req))
     m = accounts
-    for feature in (loan_state(ctx), promises, latest_wa_resp, transcript, replied, lm):
+    for feature in (loan_state(ctx), promises, _newest_replies(ctx), transcript, replied, lm):
         m = m.join(feature, "loan_mst_id", "left")
     m = m.join(totals, "disbursement_id", "left")
     calls_last = F.col("last_connected_channel").isin(VOICE, BLASTER)
@@ -717,3 +732,42 @@ def account_master(ctx: ReportContext) -> DataFrame:
             "last_connected_call_duration": F.when(calls_last, F.col("last_connected_call_duration")),
         }
     )
+
+
+#: The account master's columns in order; a second name is the one under which ``account_master`` has it.
+MASTER_COLUMNS = """
+loan_mst_id disbursement_id customer_name customer_id mobile_no branch_name branch_code loan_classification loan_status dnd
+overdue_amount emi_amount total_outstanding
+voice_calling_date blaster_calling_date calling_date whatsapp_sent_date
+call_attempts calls_connected calls_not_connected
+blaster_attempts blaster_connected_count blaster_not_connected_count
+whatsapp_attempts whatsapp_delivered_count whatsapp_read_count whatsapp_connected_count
+dp_code blaster_dp_code blaster_dp_category=blaster_dp_code whatsapp_dp_category=whatsapp_latest_disposition whatsapp_reason dp_category dp_reason
+voice_reply_status voice_reply_promise_datetime voice_reply_queue_id reply_whatsapp_queue_id
+whatsapp_reply_status whatsapp_reply_promise_datetime whatsapp_reply_queue_id
+voicebot_queue_id blaster_queue_id whatsapp_queue_id
+last_collected_amount last_collection_date total_collected_amt
+all_messages latest_connected_conclusion latest_connected_recording
+connected_latest not_connected_latest call_has_paid call_has_denied call_has_ptp call_promise_datetime
+blaster_connected_latest blaster_not_connected_latest last_wa_sent last_wa_delivered last_wa_read
+unique_total_attempt unique_total_connect ai_connected_mtd blaster_connected_mtd wa_connected_mtd
+best_disposition best_category best_channel best_date best_ptp_date best_is_ptp_source best_source_queue_id best_source_text
+voicebot_latest_disposition voicebot_latest_disposition_category voicebot_latest_disposition_date
+blaster_latest_disposition blaster_latest_disposition_category blaster_latest_disposition_date
+whatsapp_latest_disposition=whatsapp_channel_disposition whatsapp_latest_disposition_category whatsapp_latest_disposition_date whatsapp_latest_disposition_ptp_date
+last_month_best_disposition last_month_best_category=last_month_category
+latest_disposition latest_category latest_channel latest_date
+last_connected_date last_connected_channel ai_ptp_count wa_ptp_count
+last_connected_call_duration max_connected_call_duration voicebot_max_connected_call_duration
+""".split()
+
+
+def master_table(ctx: ReportContext) -> DataFrame:
+    """The account master as a table of its own: one row per account with a usable mobile.
+
+    Replies are not tied to single attempts of the period, so the promise dates of the best and of the
+    latest WhatsApp disposition are always null.
+    """
+    unknown = F.lit(None).cast("date")
+    m = account_master(ctx).withColumns({"best_ptp_date": unknown, "whatsapp_latest_disposition_ptp_date": unknown})
+    return m.select(*[F.col(c.split("=")[-1]).alias(c.split("=")[0]) for c in MASTER_COLUMNS])

@@ -108,8 +108,8 @@ def promise_counts(period_rows: DataFrame, request: ReportRequest) -> DataFrame:
     ).withColumn("total_ptp", F.col("voice_ptp_count") + F.col("wa_ptp_count"))
 
 
-def latest_response(period_rows: DataFrame) -> DataFrame:
-    """Newest reply per loan overall ('all'), on voice calls and on WhatsApp messages.
+def latest_response(period_rows: DataFrame, queue_ids: bool = False) -> DataFrame:
+    """Newest reply per loan overall ('all'), on voice calls and on WhatsApp messages, with the ids of its attempts if asked for.
 
     Each reply is tagged with the scopes it belongs to and one aggregation by
     (loan, scope) picks the newest, so the three scopes share one shuffle.
@@ -129,10 +129,9 @@ def latest_response(period_rows: DataFrame) -> DataFrame:
             status=F.col("status"),
             promise_date_time=F.col("promise_date_time"),
             response_date_time=F.col("response_date_time"),
+            voicebot_queue_id=F.col("voicebot_queue_id"),
+            whatsapp_queue_id=F.col("whatsapp_queue_id"),
         ).alias("w")
     )
-    return best.select(
-        "loan_mst_id",
-        "scope",
-        *[F.col(f"w.{c}").alias(c) for c in ("response_id", "status", "promise_date_time", "response_date_time")],
-    )
+    fields = ["response_id", "status", "promise_date_time", "response_date_time"] + ["voicebot_queue_id", "whatsapp_queue_id"] * queue_ids
+    return best.select("loan_mst_id", "scope", *[F.col(f"w.{c}").alias(c) for c in fields])

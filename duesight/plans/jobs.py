@@ -469,9 +469,10 @@ def channel_status(spark, root, request=None) -> DataFrame:
 
 
 def account_master(spark, root, request=None) -> DataFrame:
-    from duesight.operators.report import account_master as _account_master
+    """Every reported account with all of its contact, reply, promise and payment features."""
+    from duesight.operators.report import master_table
 
-    return _account_master(_report_ctx(spark, root, request, materialize=True))
+    return master_table(_report_ctx(spark, root, request, materialize=True))
 
 
 def collections_report(spark, root, request=None) -> DataFrame:

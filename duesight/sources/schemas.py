@@ -152,6 +152,13 @@ SCHEMAS: dict[str, StructType] = {
     "disposition_aliases": DISPOSITION_ALIASES,
 }
 
+# Columns that a delivery of a source may leave out; they are then null.
+OPTIONAL_COLUMNS: dict[str, set[str]] = {
+    "voice_calls": {"disbursement_id"},
+    "whatsapp_sends": {"disbursement_id", "received_after_send"},
+    "blaster_calls": {"disbursement_id"},
+}
+
 # Spellings used by the operational database, mapped to our snake_case names.
 # Matching ignores case and underscores, so "LoanMstID", "loanmstid" and
 # "loan_mst_id" all resolve to loan_mst_id; only names that differ beyond that

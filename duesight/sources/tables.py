@@ -15,34 +15,39 @@ def _norm(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Project ``df`` onto ``schema``: resolve spellings, cast, fill missing columns with typed nulls.
+def match_columns(columns: list[str], schema: StructType) -> dict[str, str]:
+    """The column that holds each field of ``schema``, for fields that have one.
 
-    Column names match ignoring case and underscores (``LoanMstID`` is
-    ``loan_mst_id``), plus the few spellings in ``COLUMN_SPELLINGS``. The result
-    is one ``select``, so it costs nothing at run time and keeps pruning intact.
+    Names match ignoring case and underscores (``LoanMstID`` is ``loan_mst_id``), plus the few
+    spellings in ``COLUMN_SPELLINGS``.
     """
     by_norm: dict[str, str] = {}
-    for name in df.columns:
+    for name in columns:
         by_norm.setdefault(_norm(name), name)
     for alias, target in COLUMN_SPELLINGS.items():
         if _norm(target) not in by_norm and alias in by_norm:
             by_norm[_norm(target)] = by_norm[alias]
+    return {f.name: by_norm[_norm(f.name)] for f in schema.fields if _norm(f.name) in by_norm}
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Project ``df`` onto ``schema``: resolve spellings, cast, fill missing columns with typed nulls.
+
+    The result is one ``select``, so it costs nothing at run time and keeps pruning intact.
+    """
+    matched = match_columns(df.columns, schema)
     cols = []
     for field in schema.fields:
-        src = by_norm.get(_norm(field.name))
-        if src is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif df.schema[src].dataType == field.dataType:
-            cols.append(F.col(f"`{src}`").alias(field.name))
-        else:
-            cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
+        src = matched.get(field.name)
+        value = F.lit(None) if src is None else F.col(f"`{src}`")
+        same = src is not None and df.schema[src].dataType == field.dataType
+        cols.append((value if same else value.cast(field.dataType)).alias(field.name))
     return df.select(*cols)
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one Parquet source with its declared schema (no inference job)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Read one Parquet source under its own column names and conform it to the declared schema."""
+    return conform(spark.read.parquet(path), SCHEMAS[name])
 
 
 def read_jdbc(

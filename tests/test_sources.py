@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from duesight.config import ReportRequest
+from duesight.sources.intake import MissingColumnError, load_delivery, stored_source
 from duesight.sources.schemas import LOAN_ACCOUNTS, VOICE_CALLS
 from duesight.sources.tables import Sources, conform
 
@@ -40,3 +43,25 @@ def test_empty_sources_are_typed(spark):
 
     cohort = account_cohort(Sources(spark, frames), ReportRequest("2026-06-01", "2026-06-30"))
     assert cohort.count() == 0 and "loan_status" in cohort.columns
+
+
+def test_parquet_files_keep_their_own_spellings(spark, scratch_dir):
+    rows = spark.createDataFrame([(53, "LN1", 7)], "BankMstID int, DISBURSEMENTID string, LoanMstID long")
+    rows.write.parquet(f"{scratch_dir}/spelled/loan_accounts.parquet")
+    found = Sources.from_parquet(spark, f"{scratch_dir}/spelled")["loan_accounts"]
+    assert found.schema == LOAN_ACCOUNTS and found.where("loan_mst_id = 7").first().disbursement_id == "LN1"
+
+
+def test_deliveries_are_stored_once_and_refused_without_a_required_column(spark, scratch_dir):
+    store, first, second = f"{scratch_dir}/store", f"{scratch_dir}/first", f"{scratch_dir}/second"
+    names = [c for c in VOICE_CALLS.names if c != "disbursement_id"]
+    calls = spark.createDataFrame([tuple([i] + [None] * (len(VOICE_CALLS) - 1)) for i in (1, 1, 2)], VOICE_CALLS)
+    calls.select(*reversed(names)).toDF(*[c.replace("_", "").upper() for c in reversed(names)]).write.parquet(first)
+    calls.withColumnRenamed("deposition", "Disposition").write.parquet(second)
+    for location in (first, second, first):
+        load_delivery(spark, location, "voice_calls", store)
+    stored = stored_source(spark, "voice_calls", store)
+    assert stored.schema == VOICE_CALLS and sorted(r.voicebot_queue_id for r in stored.collect()) == [1, 1, 1, 1, 2, 2]
+    calls.drop("call_id", "recording").write.parquet(f"{scratch_dir}/short")
+    with pytest.raises(MissingColumnError, match="voice_calls .* lacks call_id, recording"):
+        load_delivery(spark, f"{scratch_dir}/short", "voice_calls", store)
