@@ -36,9 +36,9 @@ FEATURES = ["length", "digits", "capitals", "changes", "vowels", "variety", "dic
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """doc_id, start, end, value, before and after of every candidate in whole texts."""
+    """Every candidate in whole texts: doc_id, text_key (a hash of the text), place (its number in the text), start, end, value, before and after."""
     spans = find_spans(F.col("text"), CANDIDATES, context=32)
-    return documents.select("doc_id", F.explode(spans).alias("s")).select("doc_id", "s.*")
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(spans).alias("place", "s")).select("doc_id", "text_key", "place", "s.*")
 
 
 def _share(value: Column, removed: str) -> Column:
@@ -115,14 +115,26 @@ def find_secrets(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     documents without any, with null or empty texts have no rows, repeated rows have theirs each.
     Other columns are ignored.
     """
+    return _secrets(documents, threshold).select("doc_id", "start", "end", "value", "score")
+
+
+def _secrets(documents: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that are judged to be secrets."""
     found = scratch_table(certain_labels(with_features(candidates(documents))), "secrets")
-    return judge(found, fit(found)).where(F.col("score") >= threshold).select("doc_id", "start", "end", "value", "score")
+    return judge(found, fit(found)).where(F.col("score") >= threshold)
 
 
-def mask_secrets(documents: DataFrame) -> DataFrame:
-    """The documents with every secret found in their text replaced by ``[secret]``; all rows and columns stay."""
-    secrets = find_secrets(documents).groupBy(F.col("doc_id").alias("_secret_doc")).agg(F.collect_set("value").alias("_secrets"))
-    longest_first = F.sort_array(F.transform("_secrets", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False)
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, s: F.replace(text, s["v"], F.lit(MASK)))
-    joined = documents.join(scratch_table(secrets, "secrets"), documents["doc_id"].eqNullSafe(F.col("_secret_doc")), "left")
-    return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)).select(*documents.columns)
+def mask_secrets(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The documents with every secret in their text replaced by ``[secret]`` where it stands; all rows and columns stay.
+
+    The same word elsewhere in a text stays, and rows that share a doc_id are masked by their own texts.
+    """
+    secrets = _secrets(documents, threshold).groupBy(F.col("doc_id").alias("_secret_doc"), F.col("text_key").alias("_secret_text"))
+    secrets = scratch_table(secrets.agg(F.collect_set("place").alias("_secrets")), "secrets")
+    found = F.regexp_extract_all("text", F.lit(CANDIDATES), F.lit(0))
+    shown = F.transform(found, lambda value, place: F.when(F.array_contains("_secrets", place), MASK).otherwise(value))
+    # The text between the candidates, each piece followed by its candidate.
+    pieces = F.zip_with(F.split("text", CANDIDATES, -1), shown, lambda between, value: F.concat(F.coalesce(between, F.lit("")), F.coalesce(value, F.lit(""))))
+    own = documents["doc_id"].eqNullSafe(F.col("_secret_doc")) & (F.xxhash64(documents["text"]) == F.col("_secret_text"))
+    masked = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
+    return documents.join(secrets, own, "left").withColumn("text", masked).select(*documents.columns)
