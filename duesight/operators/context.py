@@ -25,7 +25,7 @@ class ReportContext:
     """
 
     def __init__(self, sources, request: ReportRequest, persist: bool = False, cascade: bool = False,
-                 materialize: bool = False):
+                 materialize: bool = False, stand_in: bool = True):
         self.sources = sources
         self.request = request
         self.persist = persist
@@ -35,6 +35,8 @@ class ReportContext:
         self.materialize = materialize
         # With ``cascade``, attempts also carry the keyword-cascade labels (``dispo_*``) the report shows.
         self.cascade = cascade
+        # With ``stand_in``, they carry the labels that come from looking up their own text.
+        self.stand_in = stand_in
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame, name: str = "stage") -> DataFrame:
@@ -71,9 +73,11 @@ class ReportContext:
 
     @cached_property
     def all_attempts(self) -> DataFrame:
-        """Period attempts of any loan with lookup-only labels, including voice calls
-        without a call id (``logged`` false), which only the voice summary counts."""
-        labelled = at.with_stand_in_labels(at.period_attempts(self.sources, self.request, with_unlogged=True), self.rules)
+        """Period attempts of any loan with the labels that this run needs, including voice
+        calls without a call id (``logged`` false), which only the voice summary counts."""
+        labelled = at.period_attempts(self.sources, self.request, with_unlogged=True)
+        if self.stand_in:
+            labelled = at.with_stand_in_labels(labelled, self.rules)
         if self.cascade:
             from duesight.operators.classify import with_cascade_labels
 

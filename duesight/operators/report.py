@@ -28,8 +28,8 @@ from duesight.operators.responses import latest_response
 DISPO = dict(label="dispo_label", rank="dispo_rank_val", category="dispo_category")
 
 
-def report_context(sources, request: ReportRequest, persist: bool = False, materialize: bool = False) -> ReportContext:
-    return ReportContext(sources, request, persist=persist, cascade=True, materialize=materialize)
+def report_context(sources, request: ReportRequest, persist: bool = False, materialize: bool = False, stand_in: bool = False) -> ReportContext:
+    return ReportContext(sources, request, persist=persist, cascade=True, materialize=materialize, stand_in=stand_in)
 
 
 def channel_dispositions(ctx: ReportContext, channel: str) -> DataFrame:

@@ -355,7 +355,8 @@ def daily_channel_activity(spark, root, request=None) -> DataFrame:
 
 
 def campaign_performance(spark, root, request=None) -> DataFrame:
-    return ops.campaign_performance(_ctx(spark, root, request))
+    """Per campaign: attempts, connections, loans and promises; cohort and attempts are stored once for all figures."""
+    return ops.campaign_performance(ReportContext(Sources.from_parquet(spark, root), request or JUNE_2026, materialize=True, stand_in=False))
 
 
 def dnd_contact_violations(spark, root, request=None) -> DataFrame:
@@ -412,10 +413,10 @@ def report_column_widths(spark, root, request=None) -> DataFrame:
 # The report ----------------------------------------------------------------------
 
 
-def _report_ctx(spark, root, request, materialize: bool = False) -> ReportContext:
+def _report_ctx(spark, root, request, materialize: bool = False, stand_in: bool = False) -> ReportContext:
     from duesight.operators.report import report_context
 
-    return report_context(Sources.from_parquet(spark, root), request or JUNE_2026, materialize=materialize)
+    return report_context(Sources.from_parquet(spark, root), request or JUNE_2026, materialize=materialize, stand_in=stand_in)
 
 
 def voice_dispositions(spark, root, request=None) -> DataFrame:
@@ -500,7 +501,7 @@ def invariant_checks(spark, root, request=None) -> DataFrame:
     """Row-count and key-uniqueness checks over the report stages; fails when any check fails."""
     from duesight.operators.report import daily_call_timeline
 
-    ctx = _report_ctx(spark, root, request, materialize=True)
+    ctx = _report_ctx(spark, root, request, materialize=True, stand_in=True)
     stages = {
         "cohort": (ctx.cohort, "disbursement_id"),
         "invalid": (_invalid_mobiles(ctx.cohort, ctx.request), "disbursement_id"),
