@@ -17,6 +17,7 @@ from duesight.operators import features as ft
 from duesight.operators import operations as ops
 from duesight.operators import outcomes as oc
 from duesight.operators import payments as pay
+from duesight.operators import propensity as pr
 from duesight.operators import quality as qa
 from duesight.operators.attempts import ATTEMPT_LOG_COLUMNS, VOICE, WHATSAPP
 from duesight.operators.attempts import lookback_attempts as _lookback_attempts
@@ -332,6 +333,12 @@ def pool_migration(spark, root, request=None) -> DataFrame:
     return oc.pool_migration(ctx.sources["allocations"], ctx.sources["allocation_backup"], ctx.request)
 
 
+def payment_propensity(spark, root, request=None) -> DataFrame:
+    """Each cohort account's chance of paying in the period, from what was known before it, to order the next dialling round."""
+    ctx = _ctx(spark, root, request)
+    return pr.payment_propensity(ctx.cohort, ctx.sources, ctx.request)
+
+
 def promise_fulfilment(spark, root, request=None) -> DataFrame:
     ctx = _ctx(spark, root, request)
     return oc.promise_fulfilment(ctx, _cohort_payments(ctx))
