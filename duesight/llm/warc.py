@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duesight.llm.graph import scratch_table
+
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _SCHEMA = "record_id long, url string, record_type string, digest string, payload_bytes long, refers_to long, payload binary"
@@ -39,24 +41,28 @@ def resolve_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     a payload of at least ``least_bytes``, the one with the smallest record_id becomes the response
     and the others revisit it; equal rows with that id are all responses. Smaller payloads are all
     responses. A record without payload revisits that response too, or else what it referred to
-    before. Only digests that occur more than once are joined.
+    before.
+
+    Only headers are brought together by digest, so a payload that very many pages share is no
+    heavier than others. Payloads are read again afterwards, for responses alone; ``records`` must
+    give the same rows each time.
     """
+    held = F.col("payload").isNotNull()
+    heads = scratch_table(records.select("record_id", "url", "digest", "payload_bytes", "refers_to", held.alias("held")), "warc_headers")
     large = F.col("payload_bytes") >= least_bytes
-    held = F.when(F.col("payload").isNotNull(), F.col("record_id"))
-    groups = records.where(large & F.col("digest").isNotNull()).groupBy("digest").agg(F.min(held).alias("original"), F.count("*").alias("copies"))
+    groups = heads.where(large & F.col("digest").isNotNull()).groupBy("digest").agg(F.min(F.when(F.col("held"), F.col("record_id"))).alias("original"), F.count("*").alias("copies"))
     repeated = groups.where("copies > 1 and original is not null").select(F.col("digest").alias("repeated_digest"), "original")
-    joined = records.join(repeated, large & (F.col("digest") == F.col("repeated_digest")), "left")
+    joined = heads.join(repeated, large & (F.col("digest") == F.col("repeated_digest")), "left")
     other = F.col("original").isNotNull() & ~F.col("record_id").eqNullSafe(F.col("original"))
-    revisit = F.col("payload").isNull() | other
-    return joined.select(
-        "record_id",
-        "url",
-        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        "digest",
-        "payload_bytes",
-        F.when(revisit, F.coalesce("original", "refers_to")).alias("refers_to"),
-        F.when(~revisit, F.col("payload")).alias("payload"),
-    )
+    revisits = scratch_table(joined.where(~F.col("held") | other).withColumn("refers_to", F.coalesce("original", "refers_to")), "warc_revisits")
+
+    # A record is told by its id and digest: rows with both in common share their fate, if they hold a payload.
+    copies = revisits.where("held").select(F.col("record_id").alias("copy_id"), F.col("digest").alias("copy_digest")).distinct()
+    is_copy = F.col("record_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest"))
+    responses = records.where(held).join(copies, is_copy, "left_anti")
+    columns = lambda kind, refers_to, payload: ["record_id", "url", F.lit(kind).alias("record_type"), "digest", "payload_bytes", refers_to, payload]
+    without = F.lit(None).cast("binary").alias("payload")
+    return responses.select(*columns("response", F.lit(None).cast("long").alias("refers_to"), "payload")).union(revisits.select(*columns("revisit", "refers_to", without)))
 
 
 def _record(date: Column) -> Column:
