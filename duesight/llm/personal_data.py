@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by thei
 seeds. The two words before a seed are a lexical pattern. Patterns and the identifier-like values
 that follow them make up a graph, which is scored in rounds: a pattern is as reliable as the values
 seen after it, and an unknown value as credible as its patterns. Reliable patterns then tell which
-further values are identifiers, whatever their form.
+further values are identifiers, whatever their form. These are seeds in turn and lead to new patterns,
+until no more are found.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from duesight.llm.graph import scratch_table
 from duesight.llm.spans import find_spans
+from duesight.sources.sinks import Scratch
 
 #: Matches are greedy and never retried, so possessive repeats give the same ones in linear time. A
 #: match starts at the start of a run of its characters, or where the match before it ended.
@@ -47,33 +49,35 @@ def base_spans(text: Column) -> dict[str, Column]:
     part = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
     count = lambda s: F.length(_digits(s["value"]))
     found = {
-        "email": find_spans(text, EMAIL, _CONTEXT, maybe=F.contains(text, F.lit("@"))),
-        "ip": F.filter(find_spans(text, IP, _CONTEXT), lambda s: s["value"].rlike(rf"^{part}(?:\.{part}){{3}}$")),
-        "card": F.filter(find_spans(text, CARD, _CONTEXT), lambda s: (count(s) <= 19) & passes_luhn(_digits(s["value"]))),
-        "phone": F.filter(find_spans(text, PHONE, _CONTEXT, maybe=F.contains(text, F.lit("+"))), lambda s: count(s).between(9, 15)),
+        "email": find_spans(text, EMAIL, _CONTEXT + 1, maybe=F.contains(text, F.lit("@"))),
+        "ip": F.filter(find_spans(text, IP, _CONTEXT + 1), lambda s: s["value"].rlike(rf"^{part}(?:\.{part}){{3}}$")),
+        "card": F.filter(find_spans(text, CARD, _CONTEXT + 1), lambda s: (count(s) <= 19) & passes_luhn(_digits(s["value"]))),
+        "phone": F.filter(find_spans(text, PHONE, _CONTEXT + 1, maybe=F.contains(text, F.lit("+"))), lambda s: count(s).between(9, 15)),
     }
     return {kind: F.transform(spans, _instance) for kind, spans in found.items()}
 
 
 def _instance(span: Column) -> Column:
-    """What the graph needs of a span: its place, the two words before it, and a hash of its value."""
-    pattern = F.regexp_extract(F.lower(span["before"]), r"([^\s]+\s+[^\s]+)[\s\"'(=:]*$", 1)
+    """What the graph needs of a span: its place, the two whole words before it, and a hash of its value."""
+    # One character more than the context tells that the first word may be cut.
+    before = F.when(F.length(span["before"]) > _CONTEXT, F.regexp_replace(span["before"], r"^\S+", "")).otherwise(span["before"])
+    pattern = F.regexp_extract(F.lower(before), r"([^\s]+\s+[^\s]+)[\s\"'(=:]*$", 1)
     return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.nullif(pattern, F.lit("")).alias("pattern"), F.xxhash64(F.lower(span["value"])).alias("value"))
 
 
-def score_patterns(links: DataFrame, rounds: int = 3) -> DataFrame:
-    """Reliability of patterns from a graph of distinct (pattern, value, seed) rows.
+def score_patterns(links: DataFrame, stored: Scratch, rounds: int = 3) -> DataFrame:
+    """Reliability of patterns from a graph of distinct (pattern, value) rows; ``known`` is 1 for seeds and 0 for other values.
 
-    A value that is a seed anywhere has credibility 1. A pattern's reliability is the credibility
-    of its values, added up, over their number plus one. Other values get the chance that at least
-    one of their patterns is right. Returns pattern, reliability and seeds, how many of the values are seeds.
+    A seed has credibility 1. A pattern's reliability is the credibility of its values, added up,
+    over their number plus one. Other values get the chance that at least one of their patterns is
+    right. Returns pattern, reliability and seeds, how many of the values are seeds.
     """
-    seeds = links.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("known"))
-    links = scratch_table(links.select("pattern", "value").distinct().join(seeds, "value"), "personal_data")
-    credible = links.withColumn("credibility", F.col("known"))
+    credible, patterns = links.withColumn("credibility", F.col("known")), None
     for step in range(rounds):
-        patterns = credible.groupBy("pattern").agg((F.sum("credibility") / (F.count("*") + 1)).alias("reliability"), F.sum("known").alias("seeds"))
-        patterns = scratch_table(patterns, "personal_data")
+        before = patterns
+        patterns = stored.table(credible.groupBy("pattern").agg((F.sum("credibility") / (F.count("*") + 1)).alias("reliability"), F.sum("known").alias("seeds")))
+        if before is not None:
+            stored.drop(before)
         if step < rounds - 1:
             doubt = F.sum(F.log1p(-F.col("reliability")))
             values = links.where("known = 0").join(patterns, "pattern").groupBy("value").agg((1 - F.exp(doubt)).alias("inferred"))
@@ -81,18 +85,40 @@ def score_patterns(links: DataFrame, rounds: int = 3) -> DataFrame:
     return patterns
 
 
+def learn_patterns(links: DataFrame, least_seeds: int, reliable: float) -> DataFrame:
+    """Patterns after which identifiers stand, from (pattern, value, seed) rows.
+
+    A pattern is learned if at least ``least_seeds`` different seeds followed it and it is at least
+    ``reliable``. All values after learned patterns are seeds of the next search, which ends when
+    it has no new ones.
+    """
+    with Scratch(links.sparkSession, "personal_data") as stored:
+        seeds = links.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("known"))
+        graph = stored.table(links.select("pattern", "value").distinct().join(seeds, "value"))
+        while True:
+            scored = score_patterns(graph, stored)
+            learned = scored.where((F.col("seeds") >= least_seeds) & (F.col("reliability") >= reliable)).select("pattern")
+            new = stored.table(graph.where("known = 0").join(learned, "pattern").select("value").distinct())
+            if new.isEmpty():
+                return scratch_table(learned, "personal_data")
+            grown = graph.join(new.withColumn("new", F.lit(1.0)), "value", "left")
+            after = stored.table(grown.select("pattern", "value", F.coalesce("new", "known").alias("known")))
+            stored.drop(graph, scored, new)
+            graph = after
+
+
 def find_personal_data(documents: DataFrame, least_seeds: int = 3, reliable: float = 0.75) -> DataFrame:
     """Personal data in whole texts of documents (doc_id, text).
 
     Returns per input row: doc_id; n_email, n_ip, n_card, n_phone and n_context, the numbers of
     spans; base_sha256, the SHA-256 of the spans of the four fixed forms written as
     kind:start:end, by kind, then start, joined by commas (code points, end exclusive); and spans,
-    all spans written likewise, with those found by context last. These follow a pattern that at
-    least ``least_seeds`` different seeds followed and that is at least ``reliable``. A null text
-    counts as empty. Other columns are ignored.
+    all spans written likewise, with those found by context last. These follow a pattern that
+    ``learn_patterns`` learned. A null text counts as empty, an empty table gives an empty result.
+    Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    written = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), *[s.alias(k) for k, s in base_spans(text).items()], find_spans(text, IDENTIFIER, _CONTEXT).alias("possible"))
+    written = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), *[s.alias(k) for k, s in base_spans(text).items()], find_spans(text, IDENTIFIER, _CONTEXT + 1).alias("possible"))
     meets = lambda s: reduce(lambda a, b: a | b, [F.exists(k, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) for k in KINDS])
     unknown = F.transform(F.filter("possible", lambda s: ~meets(s)), _instance)
     table = scratch_table(written.withColumn("possible", unknown), "personal_data")
@@ -100,8 +126,7 @@ def find_personal_data(documents: DataFrame, least_seeds: int = 3, reliable: flo
     seeds = table.select(F.explode(F.concat(*KINDS)).alias("s")).select("s.pattern", "s.value", F.lit(True).alias("seed"))
     found = table.select("row", F.explode("possible").alias("s")).select("row", "s.*").where("pattern is not null")
     links = seeds.where("pattern is not null").union(found.select("pattern", "value", F.lit(False)))
-    patterns = score_patterns(links.distinct())
-    patterns = patterns.where((F.col("seeds") >= least_seeds) & (F.col("reliability") >= reliable)).select("pattern")
+    patterns = learn_patterns(links, least_seeds, reliable)
     further = found.join(patterns, "pattern").groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("context"))
 
     joined = table.drop("possible").join(further, "row", "left").withColumn("context", F.coalesce("context", F.array().cast("array<struct<start:int,end:int>>")))

@@ -122,6 +122,18 @@ def test_contexts_of_known_data_reveal_more(spark):
     assert found[12] == 1 and found[13] == found[0] == 0
 
 
+def test_identifiers_found_by_context_lead_to_new_contexts(spark):
+    texts = [f"write my number +1 (555) 010-{i:04d} down" for i in range(1000, 1020)]
+    for i in range(4):  # these values stand in a known context once, and in a new one
+        texts += [f"write my number 0555-7788{i} down", f"they reached him under 0555-7788{i} today"]
+    texts += ["they reached him under 0666-12345 today", "parcel weighs about 0777-12345 grams"]
+    # The context of the second value is cut inside a long word, which is not part of the pattern.
+    texts += ["write " + "x" * 60 + "my number 0888-12345 down"]
+    found = {r.doc_id: r.n_context for r in find_personal_data(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(20, 31)] == [1] * 9 + [0, 0]
+    assert find_personal_data(documents(spark, texts).limit(0)).count() == 0
+
+
 def test_secrets_are_found_and_masked(spark):
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
     texts = [f'set token = "{key(i)}" here' for i in range(30)] + [f"commit {key(i)} and order 48021{i:011d}" for i in range(30, 60)] + [None, "", "no secrets"]
