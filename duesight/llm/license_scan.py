@@ -1,15 +1,17 @@
 """Finding license notices with a positional index of rare words.
 
-Template notices are indexed by word and position. For each text, the template words that are
-rarest in the corpus are looked up, so many that enough are left in any notice that may count.
-Every hit says where the notice would begin; places on which
-several hits agree are compared with the template word by word, and the template's key phrase must
-stand there in full, followed by the version that the label names, if any. Short base phrases are found wherever their words stand in a row.
+Every text is asked which license words it has. A template that lacks too many of its words there is
+out; of the others, the words that the text has and that are rarest in the corpus are looked up, so
+many that enough are left in any notice that may count. Every hit says where the notice would begin;
+places on which several hits agree are compared with the template word by word, and the template's
+key phrase must stand there in full, followed by the version that the label names, if any. Short base
+phrases are found wherever their words stand in a row.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,9 +107,10 @@ def scan_licenses(documents: DataFrame, templates: Templates | None = None, agre
     """License notices in whole texts of documents (doc_id, text).
 
     A notice counts where a template's key phrase is there, with the version if its label names one,
-    and a share of ``least`` of its words stand in their place. Each template is looked up by its words of highest inverse document
-    frequency in these documents: as many as may be missing and ``agreement`` more, so that at least
-    ``agreement`` of them point to the start of every such notice.
+    and a share of ``least`` of its words stand in their place. Each text is searched for a template by
+    those of the template's words that it has, highest inverse document frequency in these documents
+    first: as many as may still be missing and ``agreement`` more, so that at least ``agreement`` of
+    them point to the start of every such notice.
 
     Returns doc_id, n_words, n_base (places of base phrases), first_word and last_word (smallest and
     largest start of those, null if none), base_labels, labels (base and template labels, distinct,
@@ -117,16 +120,29 @@ def scan_licenses(documents: DataFrame, templates: Templates | None = None, agre
     t = templates or Templates()
     frequency = word_frequencies(documents.select("text"), t.vocabulary)
     idf = np.log((frequency[-1] + 1) / (frequency[:-1] + 1))
-    # Postings of the rarest words: word, template, position in it.
-    postings = []
-    for number, notice in enumerate(t.words):
-        order = np.argsort(-idf[np.searchsorted(t.vocabulary, notice)], kind="stable")
-        missing = int((1 - least) * len(notice) + 1e-9)
-        postings += [(notice[position], number, position) for position in order[: missing + agreement]]
-    postings.sort()
-    posted = np.array([word for word, _, _ in postings], np.uint64)
-    template, position = (np.array([x[i] for x in postings], np.int64) for i in (1, 2))
-    looked_up, begin_of, count_of = np.unique(posted, return_index=True, return_counts=True)
+    places = [np.searchsorted(t.vocabulary, notice) for notice in t.words]
+    rarest = [np.argsort(-idf[place], kind="stable") for place in places]
+
+    def begins(w, rows: int) -> Iterator[tuple[int, int]]:
+        """Templates and word indexes at which they may begin in a block of texts."""
+        place = np.minimum(np.searchsorted(t.vocabulary, w.hash), len(t.vocabulary) - 1)
+        hits = np.flatnonzero(t.vocabulary[place] == w.hash)
+        hits = hits[np.argsort(place[hits], kind="stable")]
+        first_hit = np.searchsorted(place[hits], np.arange(len(t.vocabulary) + 1))
+        present = np.zeros((rows, len(t.vocabulary)), bool)
+        present[w.row[hits], place[hits]] = True
+        for number, order in enumerate(rarest):
+            there = present[:, places[number][order]]
+            spare = int((1 - least) * len(order) + 1e-9) - (~there).sum(1)
+            asked = there & (there.cumsum(1) <= spare[:, None] + agreement) & (spare >= 0)[:, None]
+            votes = []
+            for k in np.flatnonzero(asked.any(0)):
+                word = places[number][order[k]]
+                at = hits[first_hit[word] : first_hit[word + 1]]
+                votes.append(at[asked[w.row[at], k]] - order[k])
+            if votes:
+                start, count = np.unique(np.concatenate(votes), return_counts=True)
+                yield from ((number, int(x)) for x in start[count >= agreement])
 
     def scan(column: pa.Array) -> pa.Array:
         size = len(column)
@@ -150,14 +166,7 @@ def scan_licenses(documents: DataFrame, templates: Templates | None = None, agre
                     n_base[i] += 1
                     base[i].add(label)
                     score[i] = 1.0
-            # Rare words vote for where a template would begin.
-            place = np.minimum(np.searchsorted(looked_up, w.hash), len(looked_up) - 1)
-            hits = np.flatnonzero(looked_up[place] == w.hash)
-            times = count_of[place[hits]]
-            posting = np.repeat(begin_of[place[hits]] - np.cumsum(times) + times, times) + np.arange(times.sum())
-            votes, count = np.unique((np.repeat(hits, times) - position[posting]) * len(t.words) + template[posting], return_counts=True)
-            for vote in votes[count >= agreement]:
-                start, number = divmod(int(vote), len(t.words))
+            for number, start in begins(w, rows):
                 notice, key = t.words[number], t.keys[number]
                 if start + key.start < 0 or start + key.stop > len(w.hash):
                     continue

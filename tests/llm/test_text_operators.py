@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from duesight.llm.language_id import UNDETERMINED, codewords, identify_languages, keep_identified
-from duesight.llm.license_scan import BASE_PHRASES, scan_licenses
+from duesight.llm.license_scan import BASE_PHRASES, Templates, scan_licenses
 from duesight.llm.near_text import drop_near_copies, near_text_components
 from duesight.llm.personal_data import KINDS, find_personal_data
 from duesight.llm.piece_sampling import Vocabulary, decode_pieces, sample_segmentations
@@ -268,3 +268,30 @@ def test_license_labels_name_the_stated_version(spark):
     }
     found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, list(labels))).collect()}
     assert [found[i] for i in range(len(labels))] == list(labels.values())
+
+
+def test_license_templates_against_comparison_at_every_word(spark):
+    """Notices of few different words, so that every word is frequent somewhere, in texts that hold none, parts or several."""
+    rng = random.Random(9)
+    notices = [("first", "you may copy this work and you may change this work", "change this"), ("second", "this work may change", "may change"), ("third", "copy and change and copy this rare work", "rare work")]
+    texts = [None, "", "work"]
+    for _ in range(300):
+        words = []
+        for _ in range(rng.randrange(1, 6)):
+            words += [rng.choice("you may copy this work and change rare other".split()) if rng.random() < 0.1 else word for word in rng.choice(notices)[1].split()[rng.randrange(2) :]]
+        texts.append(" ".join(words))
+    texts.append(" ".join(texts[3:]))
+
+    def plain(text):
+        words = (text or "").split()
+        for label, notice, key in notices:
+            notice = notice.split()
+            at = next(k for k in range(len(notice)) if notice[k : k + 2] == key.split())
+            for start in range(-at, len(words) - at - 1):
+                same = [0 <= start + k < len(words) and words[start + k] == word for k, word in enumerate(notice)]
+                if same[at] and same[at + 1] and sum(same) >= 0.8 * len(notice):
+                    yield label
+
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts), Templates(notices, {"all rights reserved": "reserved"})).collect()}
+    assert [found[i] for i in range(len(texts))] == [",".join(sorted(set(plain(text)))) for text in texts]
+    assert scan_licenses(documents(spark, texts).limit(0)).count() == 0
