@@ -17,7 +17,7 @@ from duesight.llm.license_scan import BASE_PHRASES, Templates, scan_licenses
 from duesight.llm.near_text import drop_near_copies, near_text_components
 from duesight.llm.personal_data import KINDS, find_personal_data
 from duesight.llm.piece_sampling import Vocabulary, decode_pieces, sample_segmentations
-from duesight.llm.secret_scan import find_secrets, mask_secrets
+from duesight.llm.secret_scan import find_secrets, learn_language, mask_secrets, with_features
 from duesight.llm.source_mixing import mix_documents, take_mix
 
 WORDS = "the of and river stone light under paper walk green open seven quiet bridge".split()
@@ -295,3 +295,32 @@ def test_license_templates_against_comparison_at_every_word(spark):
     found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts), Templates(notices, {"all rights reserved": "reserved"})).collect()}
     assert [found[i] for i in range(len(texts))] == [",".join(sorted(set(plain(text)))) for text in texts]
     assert scan_licenses(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_secret_features_against_a_plain_version(spark):
+    texts = ["the river and the stone; the river (and stone) the", "stone river and X9 and9 =the", None, ""]
+    language = learn_language(documents(spark, texts))
+    counts = collections.Counter({"the": 4, "river": 3, "and": 3, "stone": 3})
+    assert {r.word for r in language.words.collect()} == set(counts)
+    pairs = collections.Counter((a, b) for w, n in counts.items() for a, b in zip("`" + w, w + "`") for _ in range(n))
+    chance = lambda a, b: math.log((pairs[a, b] + 1) / (sum(n for (x, _), n in pairs.items() if x == a) + 27))
+    values = {"theRiver_77xq": 8, "stone": 5, "q" * 50_000: 0, "9": 0}  # with the letters that are words
+    found = spark.createDataFrame([(v, "", "") for v in values], "value string, before string, after string")
+    for r in with_features(found, language).collect():
+        plain = re.sub("[^a-z]", "`", r.value.lower())
+        assert abs(r.transitions - sum(map(chance, "`" + plain, plain)) / len(plain)) < 1e-9
+        assert abs(r.dictionary - values[r.value] / len(r.value)) < 1e-12
+
+
+def test_secrets_follow_labelled_findings(spark):
+    """The labels (made up) say the opposite of what forms suggest: phrases of words are secrets, random keys are none."""
+    rng = random.Random(12)
+    phrase = lambda: "-".join(rng.choice(WORDS[3:]) for _ in range(4)) + f"-{rng.randrange(10, 99)}"
+    key = lambda: hashlib.sha1(str(rng.random()).encode()).hexdigest()[:26] + "7"
+    labelled = [(phrase(), "see ", " there", 1.0) for _ in range(60)] + [(key(), "see ", " there", 0.0) for _ in range(60)]
+    labelled = spark.createDataFrame(labelled + [(None, None, None, 1.0), ("x", None, None, None)], "value string, before string, after string, label double")
+    texts = [f"see {phrase()} there" for _ in range(30)] + [f"see {key()} there" for _ in range(30)] + [" ".join(WORDS)] * 5
+    docs = documents(spark, texts)
+    assert {r.doc_id for r in find_secrets(docs, labelled=labelled).collect()} == set(range(30))
+    assert not set(range(30)) & {r.doc_id for r in find_secrets(docs).collect()}
+    assert find_secrets(docs.limit(0), labelled=labelled).count() == 0
