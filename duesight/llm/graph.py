@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", "low"), F.struct(F.col("b").alias("a"), "low"))).alias("e"))
         small = small.select(F.col("e.a").alias("a"), F.col("e.low").alias("b")).where("a > b").distinct()
         after = steps.table(small)
-        changed = after.exceptAll(pairs).limit(1).count() or pairs.exceptAll(after).limit(1).count()
+        # Neither table repeats a pair, so one that is there once is in only one of them.
+        changed = after.union(pairs).groupBy("a", "b").count().where("count = 1").limit(1).count()
         steps.drop(pairs)
         pairs = after
         if not changed:

@@ -61,10 +61,16 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64((1 << _ORDER_BITS) - 1)).astype(np.int64)
 
 
-def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How many sets hold the shingles of each of 2^22 slots, over all rows: a table of fixed size.
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Counts as single bytes that keep their order: exact below 64, then five steps for each doubling."""
+    return np.minimum(np.where(counts < 64, counts, 64 + 5 * np.log2(np.maximum(counts, 64) / 64)), 255).astype(np.uint8)
 
-    Counts only order the shingles, so that shared slots cost time but never a link.
+
+def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
+    """How common the shingles of each of 2^22 slots are, over all rows: a table of 4 MB, whatever the input.
+
+    Levels only order the shingles, so that shared slots and levels cost time but never a link. Tasks
+    turn counts into levels, as the table passes through the driver to every executor.
     """
     parts, per_part = 64, (1 << _ORDER_BITS) // 64
 
@@ -84,13 +90,13 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for wide, counts in zip(batch.column("wide").to_pylist(), batch.column("counts")):
                 total += np.frombuffer(counts.as_buffer(), np.int32 if wide else np.uint16)
-        yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([_levels(total).tobytes()], pa.binary())})
 
     counted = texts.mapInArrow(count, "part int, wide boolean, counts binary")
-    summed = np.zeros((parts, per_part), np.int32)
-    for r in counted.groupBy("part").applyInArrow(add, "part int, counts binary").toLocalIterator():
-        summed[r["part"]] = np.frombuffer(r["counts"], np.int32)
-    return summed.reshape(-1)
+    levels = np.zeros((parts, per_part), np.uint8)
+    for r in counted.groupBy("part").applyInArrow(add, "part int, levels binary").toLocalIterator():
+        levels[r["part"]] = np.frombuffer(r["levels"], np.uint8)
+    return levels.reshape(-1)
 
 
 def prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
@@ -110,9 +116,9 @@ def _set_sums(hashes: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.where((size > 0)[:, None], np.add.reduceat(both, start, axis=0), np.uint64(0))
 
 
-def set_summary(text: Column, counts: np.ndarray, width: int, percent: int, spark) -> Column:
+def set_summary(text: Column, levels: np.ndarray, width: int, percent: int, spark) -> Column:
     """For each text: the size of its set, two 64-bit sums that tell sets apart, its prefix, how many shingles fall in each of 64 buckets, and whether those in each of 256 are odd in number."""
-    order = spark.sparkContext.broadcast(np.minimum(counts, 2**31 - 1))
+    order = spark.sparkContext.broadcast(levels)
 
     def summarise(column: pa.Array) -> pa.Array:
         sizes, lengths, prefixes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
@@ -123,7 +129,7 @@ def set_summary(text: Column, counts: np.ndarray, width: int, percent: int, spar
             start = np.concatenate([[0], np.cumsum(size)])
             sums.append(_set_sums(hashes, size))
             # Rarest first, ties by hash: the hash is already ascending within a row.
-            rank = np.argsort((row.astype(np.int64) << 32) | order.value[_slot(hashes)], kind="stable")
+            rank = np.argsort((row.astype(np.int64) << 8) | order.value[_slot(hashes)], kind="stable")
             length = np.where(size > 0, prefix_length(size, percent), 0)
             place = np.arange(len(hashes)) - start[row]
             prefixes.append(hashes[rank[place < length[row]]])
@@ -225,8 +231,8 @@ def near_text_components(documents: DataFrame, width: int = 5, percent: int = 80
 def _components(documents: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counts = shingle_counts(texts.select("text"), width)
-    summary = texts.select("doc_id", set_summary(F.col("text"), counts, width, percent, spark).alias("s")).select("doc_id", "s.*")
+    levels = shingle_levels(texts.select("text"), width)
+    summary = texts.select("doc_id", set_summary(F.col("text"), levels, width, percent, spark).alias("s")).select("doc_id", "s.*")
     summary = scratch.table(summary)
 
     # One node per distinct set, named by its smallest document; nodes of one size and prefix form a group.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from duesight.llm.language_id import UNDETERMINED, codewords, identify_languages, keep_identified
 from duesight.llm.license_scan import BASE_PHRASES, Templates, scan_licenses
-from duesight.llm.near_text import drop_near_copies, near_text_components
+from duesight.llm.near_text import drop_near_copies, near_text_components, shingle_levels
 from duesight.llm.personal_data import KINDS, find_personal_data
 from duesight.llm.piece_sampling import Vocabulary, decode_pieces, sample_segmentations
 from duesight.llm.secret_scan import find_secrets, learn_language, mask_secrets, with_features
@@ -68,6 +68,13 @@ def test_near_text_finds_every_link(spark, width, percent):
     assert {tuple(r) for r in found} == plain_components([(r.doc_id, r.text) for r in docs.collect()], width, percent)
 
 
+def test_shingles_are_ordered_by_a_table_of_one_byte_each(spark):
+    texts = spark.createDataFrame([("one two three",)] * 300 + [("four five six",)] * 70 + [("seven eight nine",)] + [(None,)], "text string")
+    levels = shingle_levels(texts, 3)
+    assert levels.nbytes == 1 << 22
+    assert sorted(levels[levels > 0]) == [1, 64, 75]
+
+
 def test_near_text_with_repeated_and_missing_ids(spark):
     rows = [(5, "a b c d e f"), (5, "u v w x y z"), (7, "a b c d e f"), (3, "u v w x y z"), (None, "a b c d e f"), (9, "a b c d e f"), (9, "a b c d e f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
